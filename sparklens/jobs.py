@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .operators import ml
+from .plans import market as M
+from .plans import product as P
 from .plans import sales as S
 from .session import output_dir
 
@@ -137,3 +140,275 @@ def dim_hcp(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End-to-end sales study; writes the sales marts and returns scripts by month, region and product."""
     return S.sales_study(spark, tables_dir, output_dir(spark, "sales_study", tables_dir))
+
+
+# ----------------------------------------------------------------- product
+
+
+def _product(spark, tables_dir):
+    return P.ProductTables(spark, tables_dir)
+
+
+def clean_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned installs: repeats dropped, platform unified, install time parsed, gaps filled."""
+    return _product(spark, tables_dir).players
+
+
+def clean_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned sessions: repeats dropped, times parsed, negative durations nulled."""
+    return _product(spark, tables_dir).sessions
+
+
+def clean_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned matches: repeats dropped, item names unified, time parsed."""
+    return _product(spark, tables_dir).matches
+
+
+def clean_coin_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned coin ledger: repeats dropped, time parsed."""
+    return _product(spark, tables_dir).ledger
+
+
+def clean_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned purchases: repeats dropped, bundle names unified, time parsed."""
+    return _product(spark, tables_dir).purchases
+
+
+def product_cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows touched by each telemetry cleaning rule."""
+    t = _product(spark, tables_dir)
+    return P.product_cleaning_audit(*(t.raw(n) for n in ("players", "sessions", "matches", "coin_txns", "purchases", "gear")))
+
+
+def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct players per day with the peak day flagged."""
+    return P.daily_active_users(_product(spark, tables_dir).sessions)
+
+
+def currency_flow_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-ledger faucet, sink, net, recovery and regime."""
+    return P.currency_flow_balance(_product(spark, tables_dir).ledger)
+
+
+def wallet_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median per-player net coins and share of growing wallets."""
+    return P.wallet_pressure(_product(spark, tables_dir).ledger)
+
+
+def wallet_pressure_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median per-player net coins for very large ledgers."""
+    return P.wallet_pressure_approx(_product(spark, tables_dir).ledger)
+
+
+def item_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-item pick and win rates, Wilson interval, p-value and verdict."""
+    return _product(spark, tables_dir).balance
+
+
+def item_win_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items ranked by win rate."""
+    return P.item_win_rank(_product(spark, tables_dir).matches)
+
+
+def premium_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Premium against free win rate and the pay-to-win verdict."""
+    return P.premium_gap(_product(spark, tables_dir).balance)
+
+
+def dim_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item dimension of the product mart."""
+    return P.dim_item(_product(spark, tables_dir).balance)
+
+
+def retention_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact-day retention, days 0..30."""
+    t = _product(spark, tables_dir)
+    return P.retention_curve(t.players, t.sessions)
+
+
+def rolling_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of players active on day 1 or later, and on day 7 or later."""
+    return P.rolling_retention(_product(spark, tables_dir).dim_player)
+
+
+def install_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Installed, played, returned D1, paid, as percent of installs."""
+    t = _product(spark, tables_dir)
+    return P.install_funnel(t.players, t.sessions, t.matches, t.purchases)
+
+
+def early_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Early behaviour per player with the payer flag."""
+    return _product(spark, tables_dir).features
+
+
+def player_active_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted active days per player."""
+    return P.player_active_days(_product(spark, tables_dir).sessions)
+
+
+def payer_cohort_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Early behaviour of spenders against non-spenders."""
+    return P.payer_cohort_comparison(_product(spark, tables_dir).features)
+
+
+def monetization_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payer rate, revenue, ARPU and ARPPU."""
+    t = _product(spark, tables_dir)
+    return P.monetization_summary(t.players, t.purchases)
+
+
+def early_signal_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact ROC AUC of each early feature for becoming a payer."""
+    return P.early_signal_auc(_product(spark, tables_dir).features)
+
+
+def payer_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out payer probabilities from the class-balanced logistic model."""
+    scored, _, _ = P.payer_model(_product(spark, tables_dir).features)
+    return scored
+
+
+def payer_odds_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Odds ratio per raw feature unit of the payer model."""
+    _, model, names = P.payer_model(_product(spark, tables_dir).features)
+    return ml.odds_ratios(spark, model, names)
+
+
+def payer_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out accuracy, base rate, AUC and confusion counts of the payer model."""
+    scored, _, _ = P.payer_model(_product(spark, tables_dir).features)
+    return P.payer_model_evaluation(scored)
+
+
+def running_wallet_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running coin balance after every ledger entry."""
+    return P.running_wallet_balance(_product(spark, tables_dir).ledger)
+
+
+def wallet_balance_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight largest closing wallets with entry count and peak balance."""
+    return P.wallet_balance_summary(_product(spark, tables_dir).ledger)
+
+
+def dim_player(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Player dimension of the product mart."""
+    return _product(spark, tables_dir).dim_player
+
+
+def product_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline game measures from the product marts."""
+    t = _product(spark, tables_dir)
+    return P.product_kpis(t.dim_player, t.daily, t.balance)
+
+
+def session_length_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, median, min and max session minutes."""
+    return P.session_length_summary(_product(spark, tables_dir).sessions)
+
+
+def daily_txn_type_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily coin amounts by transaction type."""
+    return P.daily_txn_type_pivot(_product(spark, tables_dir).ledger)
+
+
+def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar dimension over the dates of the daily economy table."""
+    return P.dim_date(_product(spark, tables_dir).daily)
+
+
+def player_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players by platform and by channel."""
+    return P.player_mix(_product(spark, tables_dir).players)
+
+
+def product_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """End-to-end game study; writes the product marts and returns the daily economy table."""
+    return P.product_study(spark, tables_dir, output_dir(spark, "product_study", tables_dir))
+
+
+# ----------------------------------------------------------------- market
+
+
+def _market(spark, tables_dir):
+    return M.MarketTables(spark, tables_dir)
+
+
+def clean_index_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly index table with parsed months and placeholder zeros as missing."""
+    return _market(spark, tables_dir).monthly
+
+
+def vol_monthly_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volatility gauge resampled to month-start means."""
+    return _market(spark, tables_dir).vix
+
+
+def market_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly analysis table: aligned levels, returns, volatility, drawdown."""
+    return _market(spark, tables_dir).features
+
+
+def fact_market_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rounded monthly market fact with year and decade."""
+    return _market(spark, tables_dir).fact
+
+
+def risk_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current risk read-out per index."""
+    return M.risk_snapshot(_market(spark, tables_dir).features)
+
+
+def forward_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-year forward real return beside the starting valuation."""
+    return M.forward_returns(_market(spark, tables_dir).features)
+
+
+def valuation_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Naive, Newey-West and non-overlapping valuation regressions with forecasts."""
+    return M.valuation_study(_market(spark, tables_dir).features)
+
+
+def market_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """End-to-end market study; writes the market marts and returns the yearly summary."""
+    return M.market_study(spark, tables_dir, output_dir(spark, "market_study", tables_dir))
+
+
+def annual_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar-year nominal returns since 1928."""
+    return M.annual_returns(_market(spark, tables_dir).monthly)
+
+
+def best_worst_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five best and five worst years per index."""
+    return M.best_worst_years(M.annual_returns(_market(spark, tables_dir).monthly))
+
+
+def latest_valuation_percentile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percentile of the latest valuation and gauge in their own history."""
+    return M.latest_valuation_percentile(_market(spark, tables_dir).features)
+
+
+def real_growth_cagr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long-run compound growth of the real price."""
+    return M.real_growth_cagr(_market(spark, tables_dir).monthly)
+
+
+def market_correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlations of stock returns, rate changes and gauge changes since 1990."""
+    return M.market_correlation_matrix(_market(spark, tables_dir).features)
+
+
+def market_kpis_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard market measures per index and decade."""
+    return M.market_kpis_by_decade(_market(spark, tables_dir).fact)
+
+
+def latest_valid_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest reported month and value of every measure."""
+    return M.latest_valid_values(_market(spark, tables_dir).monthly)
+
+
+def monthly_return_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """60-bin histogram of monthly returns per index."""
+    return M.monthly_return_histogram(_market(spark, tables_dir).features)

@@ -12,10 +12,9 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .order import rank_within
@@ -51,60 +50,180 @@ def nearest_centre(features: Sequence[str], centres: Sequence[Sequence[float]])
     return (F.array_position(d, best) - 1).cast("int"), best
 
 
-def _lloyd(points: DataFrame, features: Sequence[str], centres: list[list[float]], max_iter: int = 100):
-    """Refine centres until the partition is a fixed point: every point is nearest its own segment's mean.
+_MASK64 = (1 << 64) - 1
 
-    Each iteration is one aggregation over the points: the means under the
-    current assignment, the number of points whose segment changed since the
-    previous centres, and the sum of squared distances to the nearest centre.
-    When nothing changed, the centres are exactly the means of the partition
-    they induce, so that sum is the partition's within-segment sum of
-    squares.  Returns (centres, wcss, converged).
+
+def _mix64(x: np.ndarray) -> np.ndarray:
+    """SplitMix64 finaliser on uint64 arrays: a fast, well-spread integer hash."""
+    with np.errstate(over="ignore"):
+        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        return x ^ (x >> np.uint64(31))
+
+
+def _uniforms(h: np.ndarray, seed: int, step: int) -> np.ndarray:
+    """Seeded uniforms in (0, 1] per row from the row's key hash ``h``, one stream per (seed, step)."""
+    salt = np.uint64((seed * 0x9E3779B97F4A7C15 + step * 0xD1B54A32D192ED03 + 1) & _MASK64)
+    x = _mix64(h.astype(np.uint64) ^ salt)
+    return ((x >> np.uint64(11)).astype(np.float64) + 1.0) / float(1 << 53)
+
+
+def _kmeans_pp(points: DataFrame, key: str, features: Sequence[str], k: int, seeds: Sequence[int]):
+    """k-means++ starting centres for every seed at once, one distributed pass per chosen centre.
+
+    The first centre is a uniform pick; each next centre is drawn with
+    probability proportional to the squared distance to the nearest centre so
+    far, as the row with the least ``-log(u) / d²`` (weighted sampling by
+    exponential keys).  Each task returns only its best candidate per seed.
+    """
+    feats = list(features)
+    d = len(feats)
+    base = points.select(F.xxhash64(F.col(key).cast("string")).alias("__h"), *feats)
+    centres = {s: [] for s in seeds}
+    schema = "start int, score double, " + ", ".join(f"c{j} double" for j in range(d))
+    for step in range(k):
+        chosen = {s: np.array(centres[s], dtype=float).reshape(-1, d) for s in seeds}
+
+        def pick(batches, chosen=chosen, step=step):
+            best = {}
+            for pdf in batches:
+                if pdf.empty:
+                    continue
+                x = pdf[feats].to_numpy(dtype=float)
+                h = pdf["__h"].to_numpy().astype(np.int64).view(np.uint64)
+                for s in seeds:
+                    u = _uniforms(h, s, step)
+                    if step == 0:
+                        score = -np.log(u)
+                    else:
+                        d2 = ((x[:, None, :] - chosen[s][None, :, :]) ** 2).sum(axis=2).min(axis=1)
+                        with np.errstate(divide="ignore"):
+                            score = np.where(d2 > 0, -np.log(u) / d2, np.inf)
+                    i = int(np.argmin(score))
+                    if np.isfinite(score[i]) and (s not in best or score[i] < best[s][0]):
+                        best[s] = (float(score[i]), x[i])
+            rows = [(s, sc, *map(float, v)) for s, (sc, v) in best.items()]
+            yield pd.DataFrame(rows, columns=["start", "score"] + [f"c{j}" for j in range(d)])
+
+        cand = base.mapInPandas(pick, schema)
+        got = {
+            r["start"]: r["c"]
+            for r in cand.groupBy("start").agg(F.min_by(F.array(*[f"c{j}" for j in range(d)]), "score").alias("c")).collect()
+        }
+        for s in seeds:
+            c = got.get(s)
+            if c is None:
+                # Fewer distinct points than k: repeat the last centre.
+                c = centres[s][-1]
+            centres[s].append([float(v) for v in c])
+    return centres
+
+
+def _segment_stats(points: DataFrame, features: Sequence[str], centres: dict, prev: dict):
+    """One distributed pass: per (start, segment) size, coordinate sums, squared distances, changed points."""
+    feats = list(features)
+    seeds = list(centres)
+    d = len(feats)
+    cur = np.array([centres[s] for s in seeds], dtype=float)
+    old = np.array([prev[s] for s in seeds], dtype=float)
+    k = cur.shape[1]
+    schema = "start int, seg int, n long, ss double, changed long, " + ", ".join(f"s{j} double" for j in range(d))
+
+    def partial(batches):
+        acc = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[feats].to_numpy(dtype=float)
+            d2 = ((x[:, None, None, :] - cur[None]) ** 2).sum(axis=3)
+            lab = d2.argmin(axis=2)
+            dist = d2.min(axis=2)
+            was = ((x[:, None, None, :] - old[None]) ** 2).sum(axis=3).argmin(axis=2)
+            for si in range(len(seeds)):
+                for g in range(k):
+                    m = lab[:, si] == g
+                    if not m.any():
+                        continue
+                    a = acc.setdefault((si, g), [0, 0.0, 0, np.zeros(d)])
+                    a[0] += int(m.sum())
+                    a[1] += float(dist[m, si].sum())
+                    a[2] += int((was[m, si] != g).sum())
+                    a[3] += x[m].sum(axis=0)
+        rows = [(seeds[si], g, a[0], a[1], a[2], *map(float, a[3])) for (si, g), a in acc.items()]
+        yield pd.DataFrame(rows, columns=["start", "seg", "n", "ss", "changed"] + [f"s{j}" for j in range(d)])
+
+    agg = points.select(*feats).mapInPandas(partial, schema).groupBy("start", "seg").agg(
+        F.sum("n").alias("n"), F.sum("ss").alias("ss"), F.sum("changed").alias("changed"),
+        *[F.sum(f"s{j}").alias(f"s{j}") for j in range(d)],
+    )
+    return agg.collect()
+
+
+def _lloyd_all(points: DataFrame, features: Sequence[str], centres: dict, max_iter: int = 300):
+    """Lloyd iterations for many starts at once until each partition is a fixed point.
+
+    Each iteration is one distributed pass (:func:`_segment_stats`).  A start
+    is done when no point changed segment: its centres are then exactly the
+    means of the partition they induce, so the pass's sum of squared
+    distances is that partition's within-segment sum of squares.
+    Returns {seed: (centres, wcss, converged)}.
     """
-    prev = None
-    wcss = None
+    d = len(features)
+    active = {s: [list(c) for c in cs] for s, cs in centres.items()}
+    prev = {s: [list(c) for c in cs] for s, cs in centres.items()}
+    first = True
+    done = {}
     for _ in range(max_iter):
-        label, dist = nearest_centre(features, centres)
-        aggs = [F.sum(dist).alias("ss")] + [F.avg(f).alias(f) for f in features]
-        if prev is not None:
-            old_label, _ = nearest_centre(features, prev)
-            aggs.append(F.count_if(old_label != label).alias("changed"))
-        rows = points.groupBy(label.alias("seg")).agg(*aggs).collect()
-        wcss = float(sum(r["ss"] for r in rows))
-        if prev is not None and sum(r["changed"] for r in rows) == 0:
-            return centres, wcss, True
-        # A segment left empty keeps its centre, so k stays fixed.
-        means = [list(c) for c in centres]
-        for r in rows:
-            means[r["seg"]] = [float(r[f]) for f in features]
-        prev, centres = centres, means
-    return centres, wcss, False
+        if not active:
+            break
+        stats = _segment_stats(points, features, active, prev)
+        by_start = {s: [] for s in active}
+        for r in stats:
+            by_start[r["start"]].append(r)
+        for s in list(active):
+            rs = by_start[s]
+            ss = float(sum(r["ss"] for r in rs))
+            if not first and sum(r["changed"] for r in rs) == 0:
+                done[s] = (active.pop(s), ss, True)
+                prev.pop(s)
+                continue
+            means = [list(c) for c in active[s]]
+            for r in rs:
+                means[r["seg"]] = [float(r[f"s{j}"]) / r["n"] for j in range(d)]
+            prev[s], active[s] = active[s], means
+        first = False
+    for s, cs in active.items():
+        done[s] = (cs, _wcss(points, features, cs), False)
+    return done
+
+
+def _wcss(points: DataFrame, features: Sequence[str], centres) -> float:
+    _, dist = nearest_centre(features, centres)
+    return float(points.agg(F.sum(dist)).first()[0] or 0.0)
 
 
 def kmeans_segments(
-    df: DataFrame, key: str, features: Sequence[str], k: int = 4, starts: int = 10, seed: int = 42, max_iter: int = 40
+    df: DataFrame, key: str, features: Sequence[str], k: int = 4, starts: int = 10, seed: int = 42, max_iter: int = 300
 ) -> tuple[DataFrame, dict]:
-    """k-means in Euclidean distance, keeping the least within-segment sum of squares of ``starts`` seeded starts.
-
-    Each start is an MLlib k-means|| fit, refined by Lloyd steps until no
-    point changes segment, so the result is a converged partition whose
-    ``wcss`` equals the value recomputed from the labels.  Returns the labels
-    (``key``, features, ``segment``, ``wcss``) and a summary.
+    """k-means in Euclidean distance: the least within-segment sum of squares over ``starts`` seeded starts.
+
+    Starts use k-means++ seeding (seeds ``seed .. seed + starts - 1``) and run
+    Lloyd iterations together, each iteration one distributed aggregation.
+    The result is a converged partition: every point is nearest to its own
+    segment's mean (ties to the lower segment), and ``wcss`` equals the sum
+    recomputed from the labels.  Returns the labels (``key``, features,
+    ``segment``, ``wcss``) and a summary.
     """
     features = list(features)
     points = df.select(key, *[F.col(f).cast("double").alias(f) for f in features]).persist()
-    vec = VectorAssembler(inputCols=features, outputCol="__vec").transform(points)
-    best = None
-    for s in range(starts):
-        model = KMeans(k=k, seed=seed + s, featuresCol="__vec", maxIter=max_iter, tol=1e-9).fit(vec)
-        centres = [list(map(float, c)) for c in model.clusterCenters()]
-        centres, wcss, converged = _lloyd(points, features, centres)
-        if best is None or wcss < best[1] - 1e-12:
-            best = (centres, wcss, converged, seed + s)
-    centres, wcss, converged, used_seed = best
+    seeds = list(range(seed, seed + starts))
+    init = _kmeans_pp(points, key, features, k, seeds)
+    fits = _lloyd_all(points, features, init, max_iter)
+    best_seed = min(seeds, key=lambda s: (fits[s][1], s))
+    centres, wcss, converged = fits[best_seed]
     label, _ = nearest_centre(features, centres)
     labels = points.select(key, *features, label.alias("segment"), F.lit(wcss).alias("wcss"))
-    return labels, {"centres": centres, "wcss": wcss, "converged": converged, "seed": used_seed}
+    return labels, {"centres": centres, "wcss": wcss, "converged": converged, "seed": best_seed}
 
 
 def silhouette(labels: DataFrame, key: str, features: Sequence[str], segment: str, block_rows: int = 2000):
@@ -125,16 +244,20 @@ def silhouette(labels: DataFrame, key: str, features: Sequence[str], segment: st
     pts = pts.withColumn("__blk", F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(blocks)).cast("int"))
     others = F.sequence(F.lit(0), F.lit(blocks - 1))
     left = pts.select("*", F.col("__blk").alias("__lb"), F.explode(others).alias("__rb"))
-    right = pts.select("*", F.col("__blk").alias("__rb"), F.explode(others).alias("__lb"))
+    right = pts.select(
+        F.col(key).alias("__rkey"), F.col("__seg").alias("__rseg"),
+        *[F.col(f).alias(f"__r{j}") for j, f in enumerate(features)],
+        F.col("__blk").alias("__rb"), F.explode(others).alias("__lb"),
+    )
     key_type = labels.schema[key].dataType.simpleString()
 
     def block_pair(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
         if lp.empty or rp.empty:
             return pd.DataFrame({key: [], "__seg": [], "dsum": [], "cnt": []})
         a = lp[features].to_numpy(dtype=float)
-        b = rp[features].to_numpy(dtype=float)
+        b = rp[[f"__r{j}" for j in range(len(features))]].to_numpy(dtype=float)
         dist = np.sqrt(np.maximum(((a[:, None, :] - b[None, :, :]) ** 2).sum(axis=2), 0.0))
-        segs = rp["__seg"].to_numpy()
+        segs = rp["__rseg"].to_numpy()
         out = []
         for sv in np.unique(segs):
             m = segs == sv
@@ -170,24 +293,27 @@ def silhouette(labels: DataFrame, key: str, features: Sequence[str], segment: st
     return float(row["s"])
 
 
-def one_hot(df: DataFrame, columns: Sequence[str], drop_first: bool = True) -> tuple[DataFrame, list[str]]:
-    """0/1 indicator per level of each categorical column, named ``<column>_<level>``.
+def one_hot(df: DataFrame, columns: Sequence[str], drop_first: bool = True) -> tuple[DataFrame, list[str], list[str]]:
+    """0/1 indicator per level of each categorical column, displayed as ``<column>_<level>``.
 
     Levels are the sorted distinct non-null values (a small categorical
     domain, gathered with one distinct aggregation); the first is dropped
-    when ``drop_first``.  Returns the encoded DataFrame and the new names.
+    when ``drop_first``.  Indicator columns get safe internal names, because
+    levels may hold any characters.  Returns the encoded DataFrame, the
+    internal column names and the display names, in the same order.
     """
-    names = []
-    out = df
+    cols, names = [], []
+    exprs = {}
     for c in columns:
         levels = [r[0] for r in df.select(c).where(F.col(c).isNotNull()).distinct().orderBy(c).collect()]
         if drop_first:
             levels = levels[1:]
         for lv in levels:
-            name = f"{c}_{lv}"
-            out = out.withColumn(name, (F.col(c) == F.lit(lv)).cast("double"))
-            names.append(name)
-    return out, names
+            internal = f"__oh{len(cols)}"
+            exprs[internal] = F.coalesce((F.col(c) == F.lit(lv)).cast("double"), F.lit(0.0))
+            cols.append(internal)
+            names.append(f"{c}_{lv}")
+    return (df.withColumns(exprs) if exprs else df), cols, names
 
 
 def stratified_split(df: DataFrame, label: str, key: str, test: float = 0.3, seed: int = 42, out: str = "is_test") -> DataFrame:
@@ -247,12 +373,10 @@ def score_logistic(model, df: DataFrame, features: Sequence[str], threshold: flo
     ).drop("__features", "__prob", "__pred", "__raw")
 
 
-def odds_ratios(spark, model, features: Sequence[str]) -> DataFrame:
+def odds_ratios(spark, model, names: Sequence[str]) -> DataFrame:
     """Coefficient per raw feature unit and its odds ratio, ranked largest first (ties by name)."""
     coefs = [float(v) for v in model.coefficients.toArray()]
-    rows = [(f, c, math.exp(c)) for f, c in zip(features, coefs)]
+    rows = [(f, c, math.exp(c)) for f, c in zip(names, coefs)]
     df = spark.createDataFrame(rows, "feature string, coefficient double, odds_ratio double")
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("odds_ratio").desc(), F.col("feature").asc())
     return df.withColumn("rank", F.row_number().over(w).cast("int"))
