@@ -14,7 +14,9 @@ from .operators import ml
 from .plans import market as M
 from .plans import product as P
 from .plans import sales as S
+from . import streaming as ST
 from .session import output_dir
+from .sources import table_path
 
 # ----------------------------------------------------------------- sales
 
@@ -412,3 +414,18 @@ def latest_valid_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_return_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """60-bin histogram of monthly returns per index."""
     return M.monthly_return_histogram(_market(spark, tables_dir).features)
+
+
+# ----------------------------------------------------------------- streams
+
+
+def ledger_stream_daily_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily coin flow kept current by a file stream over the ledger, upserted per changed day."""
+    source = table_path(tables_dir, "coin_txns")
+    return ST.ledger_stream_daily_flow(spark, source, output_dir(spark, "ledger_stream_daily_flow", source))
+
+
+def session_stream_daily_active(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily active players kept current by a file stream over sessions, upserted per changed day."""
+    source = table_path(tables_dir, "sessions")
+    return ST.session_stream_daily_active(spark, source, output_dir(spark, "session_stream_daily_active", source))
