@@ -15,8 +15,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-_vec_erfc = np.vectorize(math.erfc, otypes=[float])
-_vec_lgamma = np.vectorize(math.lgamma, otypes=[float])
+
+
+def _vec_erfc(x: np.ndarray) -> np.ndarray:
+    return np.array([math.erfc(v) for v in np.ravel(x)], dtype=float).reshape(np.shape(x))
+
+
+def _vec_lgamma(x: np.ndarray) -> np.ndarray:
+    return np.array([math.lgamma(v) for v in np.ravel(x)], dtype=float).reshape(np.shape(x))
 
 
 def normal_two_sided(z: np.ndarray) -> np.ndarray:

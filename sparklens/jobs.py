@@ -9,14 +9,16 @@ named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .operators import ml
+from .operators import profile as PR
 from .plans import market as M
 from .plans import product as P
 from .plans import sales as S
 from . import streaming as ST
 from .session import output_dir
-from .sources import table_path
+from .sources import RAW_TABLES, read_tables, table_path
 
 # ----------------------------------------------------------------- sales
 
@@ -429,3 +431,70 @@ def session_stream_daily_active(spark: SparkSession, tables_dir: str) -> DataFra
     """Daily active players kept current by a file stream over sessions, upserted per changed day."""
     source = table_path(tables_dir, "sessions")
     return ST.session_stream_daily_active(spark, source, output_dir(spark, "session_stream_daily_active", source))
+
+
+# ----------------------------------------------------------------- profiling
+
+# The first column of each raw table is its key, except for sessions, which has none.
+_KEYLESS = {"sessions"}
+# Inclusive business bounds of the checked numeric columns (None: open).
+_BOUNDS = {
+    ("calls", "duration_min"): (0, 120),
+    ("hcps", "potential_score"): (0, 100),
+    ("prescriptions", "script_count"): (0, 150),
+    ("sessions", "duration_min"): (0, None),
+    ("matches", "won"): (0, 1),
+    ("purchases", "usd_amount"): (0, None),
+}
+_CATEGORIES = [
+    ("calls", "call_type"), ("hcps", "specialty"), ("players", "platform"), ("players", "country"),
+    ("players", "acquisition_channel"), ("matches", "item_equipped"), ("purchases", "item_name"),
+    ("purchases", "payment_type"), ("coin_txns", "txn_type"), ("coin_txns", "flow"),
+]
+
+
+def _raw(spark, tables_dir, names=RAW_TABLES):
+    return read_tables(spark, tables_dir, names)
+
+
+def table_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count, column count and column names of every raw table."""
+    return PR.table_shapes(_raw(spark, tables_dir))
+
+
+def duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact repeated rows and repeated first-column keys of every raw table."""
+    frames = []
+    for name, df in _raw(spark, tables_dir).items():
+        key = None if name in _KEYLESS else df.columns[0]
+        frames.append(PR.duplicate_count(df, key).select(F.lit(name).alias("table_name"), "*"))
+    return PR.union_all(frames)
+
+
+def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nulls and blank strings per column of every raw table."""
+    return PR.union_all([PR.null_profile(n, df) for n, df in _raw(spark, tables_dir).items()])
+
+
+def range_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Min, max and impossible-value count of the numeric columns with business bounds."""
+    raw = _raw(spark, tables_dir, sorted({t for t, _ in _BOUNDS} | {"coin_txns"}))
+    frames = []
+    for (table, column), (lo, hi) in _BOUNDS.items():
+        c = F.col(column)
+        bad = F.lit(False)
+        if lo is not None:
+            bad = bad | (c < lo)
+        if hi is not None:
+            bad = bad | (c > hi)
+        frames.append(PR.range_profile(table, raw[table], column, bad))
+    amount = F.col("amount")
+    wrong_sign = ((F.col("flow") == "source") & (amount < 0)) | ((F.col("flow") == "sink") & (amount > 0))
+    frames.append(PR.range_profile("coin_txns", raw["coin_txns"], "amount", wrong_sign))
+    return PR.union_all(frames)
+
+
+def category_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every exact raw spelling of the categorical columns with its row count."""
+    raw = _raw(spark, tables_dir, sorted({t for t, _ in _CATEGORIES}))
+    return PR.union_all([PR.distinct_values(t, raw[t], c) for t, c in _CATEGORIES])
