@@ -51,6 +51,7 @@ def nearest_centre(features: Sequence[str], centres: Sequence[Sequence[float]])
 
 
 _MASK64 = (1 << 64) - 1
+ROWS_PER_PARTITION = 250_000
 
 
 def _mix64(x: np.ndarray) -> np.ndarray:
@@ -68,41 +69,44 @@ def _uniforms(h: np.ndarray, seed: int, step: int) -> np.ndarray:
     return ((x >> np.uint64(11)).astype(np.float64) + 1.0) / float(1 << 53)
 
 
-def _kmeans_pp(points: DataFrame, key: str, features: Sequence[str], k: int, seeds: Sequence[int]):
-    """k-means++ starting centres for every seed at once, one distributed pass per chosen centre.
+def _kmeans_pp(points: DataFrame, key: str, features: Sequence[str], starts: dict):
+    """k-means++ starting centres for many starts at once, one distributed pass per centre drawn.
 
-    The first centre is a uniform pick; each next centre is drawn with
-    probability proportional to the squared distance to the nearest centre so
-    far, as the row with the least ``-log(u) / d²`` (weighted sampling by
-    exponential keys).  Each task returns only its best candidate per seed.
+    ``starts`` maps a start id to its (k, seed).  The first centre is a
+    uniform pick; each next one is drawn with probability proportional to the
+    squared distance to the nearest centre so far, as the row with the least
+    ``-log(u) / d²`` (weighted sampling by exponential keys).  The draws of a
+    seed do not depend on the other starts.  Each task returns only its best
+    candidate per start.
     """
     feats = list(features)
     d = len(feats)
     base = points.select(F.xxhash64(F.col(key).cast("string")).alias("__h"), *feats)
-    centres = {s: [] for s in seeds}
+    centres = {sid: [] for sid in starts}
     schema = "start int, score double, " + ", ".join(f"c{j} double" for j in range(d))
-    for step in range(k):
-        chosen = {s: np.array(centres[s], dtype=float).reshape(-1, d) for s in seeds}
+    for step in range(max(k for k, _ in starts.values())):
+        todo = {sid: (k, sd) for sid, (k, sd) in starts.items() if step < k}
+        chosen = {sid: np.array(centres[sid], dtype=float).reshape(-1, d) for sid in todo}
 
-        def pick(batches, chosen=chosen, step=step):
+        def pick(batches, chosen=chosen, step=step, todo=todo):
             best = {}
             for pdf in batches:
                 if pdf.empty:
                     continue
                 x = pdf[feats].to_numpy(dtype=float)
                 h = pdf["__h"].to_numpy().astype(np.int64).view(np.uint64)
-                for s in seeds:
-                    u = _uniforms(h, s, step)
+                for sid, (_, sd) in todo.items():
+                    u = _uniforms(h, sd, step)
                     if step == 0:
                         score = -np.log(u)
                     else:
-                        d2 = ((x[:, None, :] - chosen[s][None, :, :]) ** 2).sum(axis=2).min(axis=1)
+                        d2 = ((x[:, None, :] - chosen[sid][None, :, :]) ** 2).sum(axis=2).min(axis=1)
                         with np.errstate(divide="ignore"):
                             score = np.where(d2 > 0, -np.log(u) / d2, np.inf)
                     i = int(np.argmin(score))
-                    if np.isfinite(score[i]) and (s not in best or score[i] < best[s][0]):
-                        best[s] = (float(score[i]), x[i])
-            rows = [(s, sc, *map(float, v)) for s, (sc, v) in best.items()]
+                    if np.isfinite(score[i]) and (sid not in best or score[i] < best[sid][0]):
+                        best[sid] = (float(score[i]), x[i])
+            rows = [(sid, sc, *map(float, v)) for sid, (sc, v) in best.items()]
             yield pd.DataFrame(rows, columns=["start", "score"] + [f"c{j}" for j in range(d)])
 
         cand = base.mapInPandas(pick, schema)
@@ -110,22 +114,30 @@ def _kmeans_pp(points: DataFrame, key: str, features: Sequence[str], k: int, see
             r["start"]: r["c"]
             for r in cand.groupBy("start").agg(F.min_by(F.array(*[f"c{j}" for j in range(d)]), "score").alias("c")).collect()
         }
-        for s in seeds:
-            c = got.get(s)
+        for sid in todo:
+            c = got.get(sid)
             if c is None:
                 # Fewer distinct points than k: repeat the last centre.
-                c = centres[s][-1]
-            centres[s].append([float(v) for v in c])
+                c = centres[sid][-1]
+            centres[sid].append([float(v) for v in c])
     return centres
 
 
+def _padded(centres: dict, ids: Sequence[int], d: int) -> np.ndarray:
+    """Stack per-start centres into one array; missing centres sit at infinity and are never nearest."""
+    k = max(len(centres[i]) for i in ids)
+    out = np.full((len(ids), k, d), np.inf)
+    for n, i in enumerate(ids):
+        out[n, : len(centres[i])] = centres[i]
+    return out
+
+
 def _segment_stats(points: DataFrame, features: Sequence[str], centres: dict, prev: dict):
     """One distributed pass: per (start, segment) size, coordinate sums, squared distances, changed points."""
     feats = list(features)
-    seeds = list(centres)
+    ids = list(centres)
     d = len(feats)
-    cur = np.array([centres[s] for s in seeds], dtype=float)
-    old = np.array([prev[s] for s in seeds], dtype=float)
+    cur, old = _padded(centres, ids, d), _padded(prev, ids, d)
     k = cur.shape[1]
     schema = "start int, seg int, n long, ss double, changed long, " + ", ".join(f"s{j} double" for j in range(d))
 
@@ -135,11 +147,12 @@ def _segment_stats(points: DataFrame, features: Sequence[str], centres: dict, pr
             if pdf.empty:
                 continue
             x = pdf[feats].to_numpy(dtype=float)
-            d2 = ((x[:, None, None, :] - cur[None]) ** 2).sum(axis=3)
+            with np.errstate(invalid="ignore"):
+                d2 = ((x[:, None, None, :] - cur[None]) ** 2).sum(axis=3)
+                was = ((x[:, None, None, :] - old[None]) ** 2).sum(axis=3).argmin(axis=2)
             lab = d2.argmin(axis=2)
             dist = d2.min(axis=2)
-            was = ((x[:, None, None, :] - old[None]) ** 2).sum(axis=3).argmin(axis=2)
-            for si in range(len(seeds)):
+            for si in range(len(ids)):
                 for g in range(k):
                     m = lab[:, si] == g
                     if not m.any():
@@ -149,7 +162,7 @@ def _segment_stats(points: DataFrame, features: Sequence[str], centres: dict, pr
                     a[1] += float(dist[m, si].sum())
                     a[2] += int((was[m, si] != g).sum())
                     a[3] += x[m].sum(axis=0)
-        rows = [(seeds[si], g, a[0], a[1], a[2], *map(float, a[3])) for (si, g), a in acc.items()]
+        rows = [(ids[si], g, a[0], a[1], a[2], *map(float, a[3])) for (si, g), a in acc.items()]
         yield pd.DataFrame(rows, columns=["start", "seg", "n", "ss", "changed"] + [f"s{j}" for j in range(d)])
 
     agg = points.select(*feats).mapInPandas(partial, schema).groupBy("start", "seg").agg(
@@ -166,7 +179,7 @@ def _lloyd_all(points: DataFrame, features: Sequence[str], centres: dict, max_it
     is done when no point changed segment: its centres are then exactly the
     means of the partition they induce, so the pass's sum of squared
     distances is that partition's within-segment sum of squares.
-    Returns {seed: (centres, wcss, converged)}.
+    Returns {start id: (centres, wcss, converged)}.
     """
     d = len(features)
     active = {s: [list(c) for c in cs] for s, cs in centres.items()}
@@ -202,28 +215,59 @@ def _wcss(points: DataFrame, features: Sequence[str], centres) -> float:
     return float(points.agg(F.sum(dist)).first()[0] or 0.0)
 
 
+def _cached_points(df: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
+    points = df.select(key, *[F.col(f).cast("double").alias(f) for f in features]).persist()
+    # Every Lloyd step is a pass over the cached points: size the partitions
+    # by rows, so small inputs do not pay for idle tasks and large ones stay spread.
+    n = points.count()
+    parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
+    if parts < points.rdd.getNumPartitions():
+        cached = points
+        points = points.coalesce(parts).persist()
+        points.count()
+        cached.unpersist()
+    return points
+
+
+def kmeans_sweep(
+    df: DataFrame, key: str, features: Sequence[str], ks: Sequence[int], starts: int = 10, seed: int = 42, max_iter: int = 300
+) -> dict[int, tuple[DataFrame, dict]]:
+    """k-means for several k at once: per k, the least within-segment sum of squares over ``starts`` seeded starts.
+
+    Starts use k-means++ seeding (seeds ``seed .. seed + starts - 1``, the same
+    for every k) and run their Lloyd iterations in shared distributed passes.
+    Each result is a converged partition: every point is nearest to its own
+    segment's mean (ties to the lower segment), and ``wcss`` equals the sum
+    recomputed from the labels.  Returns, per k, the labels (``key``,
+    features, ``segment``, ``wcss``) and a summary.
+    """
+    features = list(features)
+    points = _cached_points(df, key, features)
+    plan = {}
+    for k in ks:
+        for sd in range(seed, seed + starts):
+            plan[len(plan)] = (int(k), sd)
+    init = _kmeans_pp(points, key, features, plan)
+    fits = _lloyd_all(points, features, init, max_iter)
+    out = {}
+    for k in ks:
+        ids = [sid for sid, (kk, _) in plan.items() if kk == k]
+        best = min(ids, key=lambda sid: (fits[sid][1], plan[sid][1]))
+        centres, wcss, converged = fits[best]
+        label, _ = nearest_centre(features, centres)
+        labels = points.select(key, *features, label.alias("segment"), F.lit(wcss).alias("wcss"))
+        out[int(k)] = (labels, {"centres": centres, "wcss": wcss, "converged": converged, "seed": plan[best][1]})
+    return out
+
+
 def kmeans_segments(
     df: DataFrame, key: str, features: Sequence[str], k: int = 4, starts: int = 10, seed: int = 42, max_iter: int = 300
 ) -> tuple[DataFrame, dict]:
     """k-means in Euclidean distance: the least within-segment sum of squares over ``starts`` seeded starts.
 
-    Starts use k-means++ seeding (seeds ``seed .. seed + starts - 1``) and run
-    Lloyd iterations together, each iteration one distributed aggregation.
-    The result is a converged partition: every point is nearest to its own
-    segment's mean (ties to the lower segment), and ``wcss`` equals the sum
-    recomputed from the labels.  Returns the labels (``key``, features,
-    ``segment``, ``wcss``) and a summary.
+    See :func:`kmeans_sweep`; this is the single-k case.
     """
-    features = list(features)
-    points = df.select(key, *[F.col(f).cast("double").alias(f) for f in features]).persist()
-    seeds = list(range(seed, seed + starts))
-    init = _kmeans_pp(points, key, features, k, seeds)
-    fits = _lloyd_all(points, features, init, max_iter)
-    best_seed = min(seeds, key=lambda s: (fits[s][1], s))
-    centres, wcss, converged = fits[best_seed]
-    label, _ = nearest_centre(features, centres)
-    labels = points.select(key, *features, label.alias("segment"), F.lit(wcss).alias("wcss"))
-    return labels, {"centres": centres, "wcss": wcss, "converged": converged, "seed": best_seed}
+    return kmeans_sweep(df, key, features, [k], starts, seed, max_iter)[int(k)]
 
 
 def silhouette(labels: DataFrame, key: str, features: Sequence[str], segment: str, block_rows: int = 2000):
@@ -355,7 +399,7 @@ def fit_logistic(
         total_w = float(n)
     lr = LogisticRegression(
         featuresCol="__features", labelCol=label, weightCol="__w", regParam=1.0 / (c * total_w),
-        elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=max_iter, tol=1e-10,
+        elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=max_iter, tol=1e-7,
     )
     model = lr.fit(d.withColumn(label, F.col(label).cast("double")))
     return model, features

@@ -320,15 +320,10 @@ def hcp_segments(features: DataFrame, k: int = 4, starts: int = 10, seed: int =
 
 
 def silhouette_sweep(features: DataFrame, ks=range(2, 7), starts: int = 10, seed: int = 42) -> DataFrame:
-    """Mean Euclidean silhouette of the best segmentation for each k, and the best-separated k."""
+    """Mean Euclidean silhouette of the best segmentation for each k, and the best-separated k (smaller on ties)."""
     spark = features.sparkSession
-    feats = features.persist()
-    rows = []
-    for k in ks:
-        labels, _ = ml.kmeans_segments(feats, "hcp_id", list(FEATURES), k=k, starts=starts, seed=seed)
-        s = ml.silhouette(labels, "hcp_id", list(FEATURES), "segment")
-        rows.append((int(k), s))
-    feats.unpersist()
+    fits = ml.kmeans_sweep(features, "hcp_id", list(FEATURES), list(ks), starts=starts, seed=seed)
+    rows = [(int(k), ml.silhouette(labels, "hcp_id", list(FEATURES), "segment")) for k, (labels, _) in fits.items()]
     df = spark.createDataFrame(rows, "k int, silhouette double")
     best = min((r for r in rows if r[1] is not None), key=lambda r: (-r[1], r[0]), default=(None, None))[0]
     return df.withColumn("is_best", F.col("k") == F.lit(best))
