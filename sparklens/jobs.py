@@ -77,12 +77,12 @@ def fact_scripts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline sales measures by doctor region and overall."""
     t = S.SalesTables(spark, tables_dir)
-    return S.sales_kpis(t.raw("hcps"), t.calls, t.facts)
+    return S.sales_kpis(t.raw("hcps"), t.call_rows, t.facts)
 
 
 def monthly_call_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calls per month and call type."""
-    return S.monthly_call_volume(S.SalesTables(spark, tables_dir).calls)
+    return S.monthly_call_volume(S.SalesTables(spark, tables_dir).call_rows)
 
 
 def rep_top_bottom(spark: SparkSession, tables_dir: str) -> DataFrame:

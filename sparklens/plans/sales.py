@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_half_even, round_half_up, safe_ratio
@@ -81,6 +81,18 @@ def clean_calls(calls: DataFrame) -> DataFrame:
     )
 
 
+def call_rows(calls: DataFrame) -> DataFrame:
+    """The rows :func:`clean_calls` keeps, without durations.
+
+    Imputing durations never adds or drops a row, so attribution and counts
+    read this lighter plan and skip the median work.
+    """
+    return _call_steps(calls).where("__in_period").select(
+        "call_id", "rep_id", "hcp_id", F.col("__date").alias("call_date"),
+        F.trunc("__date", "month").alias("call_month"), F.col("__type_clean").alias("call_type"),
+    )
+
+
 def clean_prescriptions(prescriptions: DataFrame) -> DataFrame:
     """One row per script id; impossible counts dropped (nulls kept); month parsed to a date."""
     lo, hi = SCRIPT_COUNT_BOUNDS
@@ -190,14 +202,16 @@ def rep_leaderboard(primary: DataFrame, rollup: DataFrame, reps: DataFrame) -> D
 
 
 def regional_leaders(leaderboard: DataFrame) -> DataFrame:
-    """Every rep tied for the most scripts in its region, with the region's mean scripts per rep."""
-    w = Window.partitionBy("region_id")
-    d = leaderboard.select(
-        "region_id", "rep_id", "rep_name", "scripts",
-        F.max("scripts").over(w).alias("__max"),
-        round_half_up(F.avg("scripts").over(w), 0).alias("region_avg_scripts"),
+    """Every rep tied for the most scripts in its region, with the region's mean scripts per rep.
+
+    The region summary is a partial aggregate (one row per region, null
+    region included) joined back, so no task holds a whole region's reps.
+    """
+    per_region = leaderboard.groupBy("region_id").agg(
+        F.max("scripts").alias("__max"), round_half_up(F.avg("scripts"), 0).alias("region_avg_scripts")
     )
-    return d.where(F.col("scripts") == F.col("__max")).drop("__max")
+    d = join_null_safe(leaderboard.select("region_id", "rep_id", "rep_name", "scripts"), per_region, ["region_id"])
+    return d.where(F.col("scripts") == F.col("__max")).select("region_id", "rep_id", "rep_name", "scripts", "region_avg_scripts")
 
 
 def rep_top_bottom(leaderboard: DataFrame, k: int = 5) -> DataFrame:
@@ -397,6 +411,10 @@ class SalesTables:
     def calls(self) -> DataFrame:
         return clean_calls(self.raw("calls"))
 
+    @cached_property
+    def call_rows(self) -> DataFrame:
+        return call_rows(self.raw("calls"))
+
     @cached_property
     def prescriptions(self) -> DataFrame:
         return clean_prescriptions(self.raw("prescriptions"))
@@ -411,11 +429,11 @@ class SalesTables:
 
     @cached_property
     def rollup(self) -> DataFrame:
-        return hcp_activity_rollup(self.hcps, self.calls, self.prescriptions)
+        return hcp_activity_rollup(self.hcps, self.call_rows, self.prescriptions)
 
     @cached_property
     def primary(self) -> DataFrame:
-        return primary_rep(self.calls)
+        return primary_rep(self.call_rows)
 
     @cached_property
     def leaderboard(self) -> DataFrame:

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparklens import jobs
-from sparklens.operators import ml
 from sparklens.plans import sales as S
 
 
