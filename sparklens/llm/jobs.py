@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import lines, packing, secrets, simhash, token_files
+from . import lines, packing, secrets, simhash, token_files, transducer
 from .store import WorkFolder
 from .tokens import tokenizer_json
 
@@ -50,3 +50,12 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("found", lambda x: x["kind"] == kind)).cast("long")
     known = F.filter("found", lambda x: x["kind"] < 3)
     return found.select("doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"), F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+
+
+def stream_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document as a stream and decode it again; digests of the ids and of the decoded text."""
+    definition = tokenizer_json()
+    tokens = transducer.encode_documents(_documents(spark, tables_dir), definition)
+    digest = F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256)
+    decoded = transducer.decode_documents(tokens.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), digest.alias("ids_sha256"), "tokens"), definition)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))

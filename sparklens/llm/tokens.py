@@ -6,6 +6,7 @@ import os
 from array import array
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 
 #: Texts are handled in groups of about this many characters, to bound a task's memory.
@@ -38,8 +39,9 @@ class PieceEncoder:
 
     The split pattern of byte-level vocabularies always starts a new unit at a
     space that a visible character follows.  So a text can be cut there, and
-    each different piece goes through the tokenizer once.  Texts with other
-    white space after a space, or with a special token, are encoded whole.
+    each different piece goes through the tokenizer once, many of them at a
+    time.  Texts with other white space after a space, or with the string of a
+    special token, are encoded whole.
     """
 
     def __init__(self, definition: str, max_pieces: int = 400_000):
@@ -50,38 +52,46 @@ class PieceEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._ids: dict[str, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
+        self._bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._bytes[list(vocabulary.values())] = [*map(len, vocabulary)]  # one character stands for each byte
+        self._known: dict[str, bytes] = {}
         self._max = max_pieces
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces as one text with a space before each, and cut its ids at the pieces' ends."""
+        for at in range(0, len(pieces), 2000):
+            some = pieces[at : at + 2000]
+            ids = self._encode([" " + " ".join(some)])[0]
+            ends = np.cumsum([len(p.encode()) + 1 for p in some])
+            cuts = 4 * np.searchsorted(np.cumsum(self._bytes[np.frombuffer(ids, np.uint32)]), ends, "left") + 4
+            self._known.update((p, ids[a:b]) for p, a, b in zip(some, [0, *cuts.tolist()], cuts.tolist()))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null is an empty text."""
-        if len(self._ids) > self._max:
-            self._ids.clear()
-        pieces: list[list[str] | None] = []
-        new: set[str] = set()
+        if len(self._known) > self._max:
+            self._known.clear()
+        known, rows, new = self._known, [], set()
         for text in texts:
             if not text or any(s in text for s in self._special):
-                pieces.append(None)
+                rows.append((text or "", None, None))
                 continue
-            head, *rest = text.split(" ")
-            new.update(rest)
-            pieces.append([head, *rest])
-        new -= self._ids.keys()
-        unsafe = {p for p in new if not p or p[0].isspace()}
-        new -= unsafe
-        ordered = list(new)
-        self._ids.update(zip(ordered, self._encode([f" {p}" for p in ordered])))
+            head, *parts = text.split(" ")
+            found = [*map(known.get, parts)]
+            if None in found:
+                new.update([p for p, ids in zip(parts, found) if ids is None])
+            rows.append((head, parts, found))
+        self._learn([p for p in new if p and not p[0].isspace()])
         out = []
-        heads = self._encode([p[0] if p else "" for p in pieces])
-        for text, parts, head in zip(texts, pieces, heads):
-            try:
-                if parts is None:
-                    raise KeyError
-                out.append(head + b"".join(map(self._ids.__getitem__, parts[1:])))
-            except KeyError:
-                out.append(self._encode([text])[0] if text else b"")
+        for text, (head, parts, found), ids in zip(texts, rows, self._encode([r[0] for r in rows])):
+            if parts:
+                try:
+                    ids += b"".join([x or known[p] for x, p in zip(found, parts)])
+                except KeyError:  # white space after a space belongs to what comes before
+                    ids = self._encode([text])[0]
+            out.append(ids)
         return out
