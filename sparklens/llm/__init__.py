@@ -5,7 +5,7 @@ Each module holds one operator over DataFrames of documents or vectors:
 * ``langid``        language identification by summing over all segmentations
 * ``lines``         removal of lines that a site repeats on many of its pages
 * ``simhash``       near-duplicate groups from 64-bit fingerprints and BK-trees
-* ``secrets``       credential patterns and a randomness test battery
+* ``credentials``   credential patterns and a randomness test battery
 * ``packing``       training sequences packed over several context sizes
 * ``token_files``   token ids in ORC files with indexes and Bloom filters
 * ``transducer``    streaming byte-pair encoding and decoding

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import lines, packing, secrets, simhash, token_files, transducer
+from . import credentials, kneser_ney, langid, lines, packing, simhash, token_files, transducer
 from .store import WorkFolder
 from .tokens import tokenizer_json
 
@@ -44,8 +44,8 @@ def site_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of every document: counts of the known forms, a digest of their places, and all places."""
     docs = _documents(spark, tables_dir)
-    found = docs.select("doc_id", secrets.secret_spans(F.col("text"), secrets.dismissal_levels(docs)).alias("found"))
-    names = F.array(*map(F.lit, secrets.KINDS))
+    found = docs.select("doc_id", credentials.secret_spans(F.col("text"), credentials.dismissal_levels(docs)).alias("found"))
+    names = F.array(*map(F.lit, credentials.KINDS))
     joined = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", F.element_at(names, x["kind"] + 1), x["start"], x["end"])), ",")
     count = lambda kind: F.size(F.filter("found", lambda x: x["kind"] == kind)).cast("long")
     known = F.filter("found", lambda x: x["kind"] < 3)
@@ -59,3 +59,19 @@ def stream_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     digest = F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256)
     decoded = transducer.decode_documents(tokens.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), digest.alias("ids_sha256"), "tokens"), definition)
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document with a word-pair model learned from four fifths of them; the rest are held out."""
+    docs, held_out = _documents(spark, tables_dir), langid.fold(F.col("doc_id"), 5) == 1
+    model = kneser_ney.train(docs.where(~held_out))
+    scored = kneser_ney.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict the language of every document after learning from three quarters of them; the rest are held out."""
+    docs, held_out = _documents(spark, tables_dir), langid.fold(F.col("doc_id"), 4) == 2
+    keys = langid.vocabulary_keys()
+    languages, shares = langid.fit_languages(docs.where(~held_out), keys)
+    return langid.identify(docs, keys, languages, shares).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

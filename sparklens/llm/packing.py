@@ -99,7 +99,7 @@ def pack_documents(docs: DataFrame, definition: str, tiers: tuple[int, ...] = TI
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, first = PieceEncoder(shared.value), TaskContext.get().partitionId() << 40
+        encoder, first = PieceEncoder.of_worker(shared.value), TaskContext.get().partitionId() << 40
         state = {"sequence": first, "step": first}
 
         def emit(names: list[int | None], ids: list[bytes]) -> Iterator[pa.RecordBatch]:

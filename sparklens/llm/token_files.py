@@ -38,7 +38,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, shards: int |
     rows = rows.repartitionByRange(*count, F.col("doc_id").asc_nulls_first()).sortWithinPartitions("doc_id", "text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, start = PieceEncoder(shared.value), TaskContext.get().partitionId(), 0
+        encoder, shard, start = PieceEncoder.of_worker(shared.value), TaskContext.get().partitionId(), 0
         for group in text_groups(batches):
             ids = [x + END for x in encoder.encode(group.column("text").to_pylist())]
             counts = np.array([len(x) // 4 for x in ids], np.int64)
@@ -66,7 +66,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = rows.groupBy("shard").agg(F.sum("n_tokens").alias("total"))  # one row per file
     shards = shards.select("shard", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("shard_base"))
-    return rows.join(shards, "shard").select("doc_id", (F.col("shard_base") + F.col("shard_start")).alias("start"), "n_tokens", "tokens")
+    return rows.join(F.broadcast(shards), "shard").select("doc_id", (F.col("shard_base") + F.col("shard_start")).alias("start"), "n_tokens", "tokens")
 
 
 def token_checksums(tokens: DataFrame) -> DataFrame:

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import sys
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from types import ModuleType
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +15,7 @@ import pyarrow as pa
 #: Texts are handled in groups of about this many characters, to bound a task's memory.
 GROUP_CHARS = 4_000_000
 TOKENIZER_FILE = "byte_bpe_50k.json"
+T = TypeVar("T")
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -34,6 +38,14 @@ def text_groups(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterat
             yield batch.slice(first)
 
 
+def kept_in_worker(key: object, make: Callable[[], T]) -> T:
+    """The object that ``make`` gave in this Python worker for ``key``; Spark reuses a worker for many tasks."""
+    state = vars(sys.modules.setdefault("_sparklens_worker", ModuleType("_sparklens_worker")))
+    if key not in state:
+        state[key] = make()
+    return state[key]
+
+
 class PieceEncoder:
     """Encodes texts piece by piece and remembers the ids of pieces it has seen.
 
@@ -44,7 +56,7 @@ class PieceEncoder:
     special token, are encoded whole.
     """
 
-    def __init__(self, definition: str, max_pieces: int = 400_000):
+    def __init__(self, definition: str, max_pieces: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 
@@ -58,6 +70,11 @@ class PieceEncoder:
         self._known: dict[str, bytes] = {}
         self._max = max_pieces
 
+    @classmethod
+    def of_worker(cls, definition: str) -> PieceEncoder:
+        """The encoder of this Python worker, with the pieces that earlier tasks met."""
+        return kept_in_worker((cls.__name__, hash(definition)), lambda: cls(definition))
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from .tokens import text_groups
+from .tokens import kept_in_worker, text_groups
 
 #: How byte-level vocabularies split a text before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -285,7 +285,7 @@ def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(Vocabulary(shared.value))
+        encoder = kept_in_worker(("encoder", hash(shared.value)), lambda: Encoder(Vocabulary(shared.value)))
         for group in text_groups(batches):
             tokens = [b"".join(encoder.encode(t or "")) for t in group.column("text").to_pylist()]
             offsets = np.cumsum([0, *map(len, tokens)]) // 4
@@ -305,7 +305,7 @@ def decode_documents(tokens: DataFrame, definition: str) -> DataFrame:
     others = [f for f in tokens.schema if f.name != "tokens"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = Decoder(Vocabulary(shared.value))
+        decoder = kept_in_worker(("decoder", hash(shared.value)), lambda: Decoder(Vocabulary(shared.value)))
         for batch in batches:
             lists = batch.column("tokens")
             texts = [decoder.feed(lists[i].values.to_numpy().tolist() if lists[i].is_valid else ()) + decoder.finish() for i in range(len(lists))]
