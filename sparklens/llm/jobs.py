@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import credentials, kneser_ney, langid, lines, packing, simhash, token_files, transducer
+from . import credentials, kneser_ney, langid, lines, neighbours, packing, pivot_index, simhash, token_files, transducer
 from .store import WorkFolder
 from .tokens import tokenizer_json
+from .vectors import usable
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,3 +76,19 @@ def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys = langid.vocabulary_keys()
     languages, shares = langid.fit_languages(docs.where(~held_out), keys)
     return langid.identify(docs, keys, languages, shares).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def _vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir}/embeddings.parquet").select("vec_id", F.col("embedding").alias("vector"))
+
+
+def graph_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About the 20 nearest vectors of every twentieth one, by greedy search in a neighbour graph."""
+    return neighbours.approximate_neighbours(_vectors(spark, tables_dir), F.col("vec_id") % 20 == 0, k=20)
+
+
+def exact_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth one, exactly, after rounding down to steps of 1/1024."""
+    vectors = _vectors(spark, tables_dir).where(usable(F.col("vector")))
+    steps = F.transform("vector", lambda x: F.floor(x.cast("double") * 1024))
+    return pivot_index.top_products(vectors.select("vec_id", steps.alias("vector")), F.col("vec_id") % 100 == 0, k=10)
