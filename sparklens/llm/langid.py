@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -17,6 +17,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from .tokens import text_groups
 
@@ -136,13 +137,13 @@ def fit_languages(docs: DataFrame, keys: np.ndarray, sample_docs: int = 400, rou
     return [r["lang"] for r in fitted], np.stack([np.frombuffer(r["share"], "<f8") for r in fitted], axis=1) if fitted else np.zeros((len(keys), 0))
 
 
-def identify(docs: DataFrame, keys: np.ndarray, languages: list[str], shares: np.ndarray) -> DataFrame:
-    """doc_id, lang_pred and score of every row of ``docs`` (doc_id, text); only the text is looked at.
+def identify(docs: DataFrame, keys: np.ndarray, languages: list[str], shares: np.ndarray, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep``, lang_pred and score of every row of ``docs``; only the column text is looked at.
 
     The score is the language's share of the probability of the whole text, all
     languages being equally likely beforehand.  A text that is null or has no
     letter is ``und`` with score 0, and so is every text if nothing was learned.
-    Repeated rows and null ids are kept; other columns are ignored.
+    Repeated rows and nulls in other columns are kept.
     """
     shared = docs.sparkSession.sparkContext.broadcast((keys, shares))
 
@@ -160,12 +161,12 @@ def identify(docs: DataFrame, keys: np.ndarray, languages: list[str], shares: np
             score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
             names = [languages[b] if t else UNKNOWN for t, b in zip(texts, best)]
             yield pa.RecordBatch.from_arrays(
-                [group.column("doc_id"), pa.array(names, pa.string()), pa.array([s if t else 0.0 for t, s in zip(texts, score.tolist())], pa.float64())],
-                names=["doc_id", "lang_pred", "score"],
+                [*[group.column(c) for c in keep], pa.array(names, pa.string()), pa.array([s if t else 0.0 for t, s in zip(texts, score.tolist())], pa.float64())],
+                names=[*keep, "lang_pred", "score"],
             )
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, lang_pred string, score double")
+    kept = docs.select(*keep).schema.fields
+    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(run, StructType([*kept, StructField("lang_pred", StringType()), StructField("score", DoubleType())]))
 
 
 def fold(doc_id: Column, folds: int) -> Column:
