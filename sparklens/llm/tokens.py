@@ -46,11 +46,23 @@ def kept_in_worker(key: object, make: Callable[[], T]) -> T:
     return state[key]
 
 
+def text_pieces(text: str) -> list[str]:
+    """``text`` cut at every space, which is left out, and before every line feed, which is kept."""
+    return text.replace("\n", " \n").split(" ")
+
+
+def piece_text(piece: str) -> str | None:
+    """What a piece after the first stands for; None if more white space follows, since that belongs together."""
+    if piece[:1] == "\n":
+        return piece if piece[1:] and not piece[1].isspace() else None
+    return " " + piece if piece and not piece[0].isspace() else None
+
+
 class PieceEncoder:
     """Encodes texts piece by piece and remembers the ids of pieces it has seen.
 
-    The split pattern of byte-level vocabularies always starts a new unit at a
-    space that a visible character follows.  So a text can be cut there, and
+    The split pattern of byte-level vocabularies always starts a new unit at
+    white space that a visible character follows.  So a text can be cut there, and
     each different piece goes through the tokenizer once, many of them at a
     time.  Texts with other white space after a space, or with the string of a
     special token, are encoded whole.
@@ -69,6 +81,7 @@ class PieceEncoder:
         self._bytes[list(vocabulary.values())] = [*map(len, vocabulary)]  # one character stands for each byte
         self._known: dict[str, bytes] = {}
         self._max = max_pieces
+        self._marks = dict(zip(".,", self._encode([".", ","])))
 
     @classmethod
     def of_worker(cls, definition: str) -> PieceEncoder:
@@ -79,12 +92,14 @@ class PieceEncoder:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces as one text with a space before each, and cut its ids at the pieces' ends."""
-        for at in range(0, len(pieces), 2000):
-            some = pieces[at : at + 2000]
-            ids = self._encode([" " + " ".join(some)])[0]
-            ends = np.cumsum([len(p.encode()) + 1 for p in some])
+    def _learn(self, pieces: dict[str, str]) -> None:
+        """Encode new pieces as one text, and cut its ids at the pieces' ends."""
+        names = list(pieces)
+        for at in range(0, len(names), 2000):
+            some = names[at : at + 2000]
+            texts = [pieces[p] for p in some]
+            ids = self._encode(["".join(texts)])[0]
+            ends = np.cumsum([len(t.encode()) for t in texts])
             cuts = 4 * np.searchsorted(np.cumsum(self._bytes[np.frombuffer(ids, np.uint32)]), ends, "left") + 4
             self._known.update((p, ids[a:b]) for p, a, b in zip(some, [0, *cuts.tolist()], cuts.tolist()))
 
@@ -97,18 +112,22 @@ class PieceEncoder:
             if not text or any(s in text for s in self._special):
                 rows.append((text or "", None, None))
                 continue
-            head, *parts = text.split(" ")
+            head, *parts = text_pieces(text)
             found = [*map(known.get, parts)]
             if None in found:
                 new.update([p for p, ids in zip(parts, found) if ids is None])
             rows.append((head, parts, found))
-        self._learn([p for p in new if p and not p[0].isspace()])
+        ended = [p for p in new if p[-1:] in self._marks and p[-2:-1].isalnum()]  # a mark after a word is a unit of its own
+        new.difference_update(ended)
+        new.update(base for p in ended if (base := p[:-1]) not in known)
+        self._learn({p: t for p in new if (t := piece_text(p))})
+        known.update((p, known[p[:-1]] + self._marks[p[-1]]) for p in ended if p[:-1] in known)
         out = []
         for text, (head, parts, found), ids in zip(texts, rows, self._encode([r[0] for r in rows])):
             if parts:
                 try:
                     ids += b"".join([x or known[p] for x, p in zip(found, parts)])
-                except KeyError:  # white space after a space belongs to what comes before
+                except KeyError:  # white space that belongs together was cut
                     ids = self._encode([text])[0]
             out.append(ids)
         return out

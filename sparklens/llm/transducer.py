@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from .tokens import kept_in_worker, text_groups
+from .tokens import kept_in_worker, piece_text, text_groups, text_pieces
 
 #: How byte-level vocabularies split a text before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -129,16 +129,17 @@ class Vocabulary:
 
 
 class _Pieces(dict):
-    """Tokens, as bytes of 32-bit integers, of texts that follow a space; a new one is encoded when first asked for."""
+    """Tokens, as bytes of 32-bit integers, of the pieces of texts; a new one is encoded when first asked for."""
 
     def __init__(self, encode):
         super().__init__()
         self._encode = encode
 
     def __missing__(self, piece: str) -> bytes:
-        if not piece or piece[0].isspace():
-            raise KeyError(piece)  # white space after a space belongs to what comes before
-        tokens = self._encode(" " + piece)
+        text = piece_text(piece)
+        if text is None:
+            raise KeyError(piece)
+        tokens = self._encode(text)
         if len(piece) <= 64:
             self[piece] = tokens
         return tokens
@@ -191,7 +192,7 @@ class Encoder:
         """Tokens of a text that ends where a unit ends."""
         if len(self._known) > self._max:
             self._known.clear()
-        head, *parts = text.split(" ")
+        head, *parts = text_pieces(text)
         try:
             return self._units(head) + b"".join(map(self._known.__getitem__, parts))
         except KeyError:
