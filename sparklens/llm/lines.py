@@ -33,7 +33,8 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", max_ratio: float = 0
 
     Blank lines stay.  A null text stays null, and a text without a host is left
     as it is; both have no line dropped.  A text whose every line is boilerplate
-    becomes empty.  Repeated rows and further columns are kept.
+    becomes empty.  Repeated rows and further columns are kept,
+    but for an earlier lines_dropped.
 
     A host's lines over the ratio are at most its mean lines per page divided by
     ``max_ratio``, so they fit in one row each.
@@ -46,4 +47,4 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", max_ratio: float = 0
     rows = rows.withColumn("__kept", F.when(F.col("__keys").isNotNull() & F.col("text").isNotNull(), F.transform(kept, lambda x: x["line"])))
     dropped = F.when(F.col("__kept").isNull(), 0).otherwise(F.size(F.split("text", "\n")) - F.size("__kept"))
     text = F.when(F.col("__kept").isNull(), F.col("text")).otherwise(F.array_join("__kept", "\n"))
-    return rows.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns], dropped.alias("lines_dropped"))
+    return rows.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "lines_dropped"], dropped.alias("lines_dropped"))
