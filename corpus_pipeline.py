@@ -31,8 +31,9 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     languages, shares = langid.fit_languages(docs, keys)
     if not languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = langid.identify(docs, keys, languages, shares, keep=docs.columns)
-    return found.where((F.col("lang_pred") != langid.UNKNOWN) & (F.col("score") >= 0.5)).select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("document"), "text")  # no column of the documents can clash with the result's
+    found = langid.identify(whole, keys, languages, shares, keep=["document"])
+    return found.where((F.col("lang_pred") != langid.UNKNOWN) & (F.col("score") >= 0.5)).select("document.*")
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from .plans import product as P
 from .plans import sales as S
 from . import streaming as ST
 from .session import output_dir
-from .sources import RAW_TABLES, read_tables, table_path
+from .sources import RAW_TABLES, read_table, read_tables, table_path
 
 # ----------------------------------------------------------------- sales
 
@@ -92,12 +92,12 @@ def rep_top_bottom(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def calls_scripts_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson r of calls and scripts over doctors."""
-    return S.calls_scripts_correlation(S.SalesTables(spark, tables_dir).rollup)
+    return S.calls_scripts_correlation(S.SalesTables(spark, tables_dir).activity)
 
 
 def calls_scripts_ols(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Simple regression of scripts on calls."""
-    return S.calls_scripts_ols(S.SalesTables(spark, tables_dir).rollup)
+    return S.calls_scripts_ols(S.SalesTables(spark, tables_dir).activity)
 
 
 def calls_scripts_ols_controlled(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,12 +107,12 @@ def calls_scripts_ols_controlled(spark: SparkSession, tables_dir: str) -> DataFr
 
 def script_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of scripts written by the top fifth of doctors."""
-    return S.script_concentration(S.SalesTables(spark, tables_dir).rollup)
+    return S.script_concentration(S.SalesTables(spark, tables_dir).activity)
 
 
 def script_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Doctors per 40 equal-width bins of total scripts."""
-    return S.script_histogram(S.SalesTables(spark, tables_dir).rollup)
+    return S.script_histogram(S.SalesTables(spark, tables_dir).activity)
 
 
 def standardized_hcp_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -498,3 +498,60 @@ def category_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every exact raw spelling of the categorical columns with its row count."""
     raw = _raw(spark, tables_dir, sorted({t for t, _ in _CATEGORIES}))
     return PR.union_all([PR.distinct_values(t, raw[t], c) for t, c in _CATEGORIES])
+
+
+# ----------------------------------------------------- further read-outs
+
+
+def sales_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scripts, share and prescribing doctors per product."""
+    return S.sales_by_product(S.SalesTables(spark, tables_dir).prescriptions)
+
+
+def rep_call_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each credited doctor's calls made by the primary rep."""
+    t = S.SalesTables(spark, tables_dir)
+    return S.rep_call_share(t.primary, t.call_rows)
+
+
+def call_territory_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls between the regions of reps and doctors, by SQL over the cleaned tables."""
+    return S.call_territory_matrix(S.SalesTables(spark, tables_dir))
+
+
+def item_balance_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gear win rates and verdicts per platform."""
+    t = P.ProductTables(spark, tables_dir)
+    return P.item_balance_by_platform(t.matches, t.players)
+
+
+def player_activity_readout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and peak daily players per month and overall."""
+    return P.player_activity_readout(P.ProductTables(spark, tables_dir).sessions)
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact-day retention per install week, without players who installed too late to be seen."""
+    t = P.ProductTables(spark, tables_dir)
+    return P.cohort_retention(t.players, t.sessions)
+
+
+def coin_flow_by_player_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coins minted and drained per week since install."""
+    t = P.ProductTables(spark, tables_dir)
+    return P.coin_flow_by_player_age(t.ledger, t.players)
+
+
+def index_head_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last three months of each raw index series."""
+    return M.index_head_tail(read_table(spark, tables_dir, "index_monthly"))
+
+
+def total_return_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Real total-return index with dividends reinvested, beside the price index."""
+    return M.total_return_index(M.clean_index_monthly(read_table(spark, tables_dir, "index_monthly")))
+
+
+def underwater_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches below the earlier real peak, with depth and recovery."""
+    return M.underwater_periods(M.clean_index_monthly(read_table(spark, tables_dir, "index_monthly")))

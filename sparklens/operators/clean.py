@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_text
-from .common import as_list, col, join_null_safe
+from .common import as_list, col, join_group_values
 from .order import exact_median
 
 
@@ -64,12 +64,12 @@ def impute_group_median(df: DataFrame, column: str, by: Sequence[str], out: str
     """Fill nulls of ``column`` with the exact median of its group's non-null values.
 
     A group with no value keeps its nulls.  The medians (one row per group)
-    are joined back on the group key; null keys match each other.
+    are joined back to groups spread over many tasks; null keys match each other.
     """
     by = as_list(by)
     out = out or column
     med = exact_median(df, column, by, out="__median")
-    joined = join_null_safe(df, med, by, "left")
+    joined = join_group_values(df, med, by, "left")
     return joined.withColumn(out, F.coalesce(F.col(column), F.col("__median"))).drop("__median")
 
 

@@ -51,7 +51,6 @@ def nearest_centre(features: Sequence[str], centres: Sequence[Sequence[float]])
 
 
 _MASK64 = (1 << 64) - 1
-ROWS_PER_PARTITION = 250_000
 
 
 def _mix64(x: np.ndarray) -> np.ndarray:
@@ -172,65 +171,51 @@ def _segment_stats(points: DataFrame, features: Sequence[str], centres: dict, pr
     return agg.collect()
 
 
-def _lloyd_all(points: DataFrame, features: Sequence[str], centres: dict, max_iter: int = 300):
+def _lloyd_all(points: DataFrame, features: Sequence[str], centres: dict):
     """Lloyd iterations for many starts at once until each partition is a fixed point.
 
-    Each iteration is one distributed pass (:func:`_segment_stats`).  A start
-    is done when no point changed segment: its centres are then exactly the
-    means of the partition they induce, so the pass's sum of squared
-    distances is that partition's within-segment sum of squares.
-    Returns {start id: (centres, wcss, converged)}.
+    Each iteration is one distributed pass (:func:`_segment_stats`).  A segment
+    that has lost all its points starts again at the point farthest from its
+    centre, unless every point lies on one.  A start is done when no point
+    changed segment: its centres are then exactly the means of the partition
+    they induce, so the pass's sum of squared distances is that partition's
+    within-segment sum of squares.  Returns {start id: (centres, wcss)}.
     """
     d = len(features)
     active = {s: [list(c) for c in cs] for s, cs in centres.items()}
     prev = {s: [list(c) for c in cs] for s, cs in centres.items()}
     first = True
     done = {}
-    for _ in range(max_iter):
-        if not active:
-            break
-        stats = _segment_stats(points, features, active, prev)
+    while active:
         by_start = {s: [] for s in active}
-        for r in stats:
+        for r in _segment_stats(points, features, active, prev):
             by_start[r["start"]].append(r)
         for s in list(active):
             rs = by_start[s]
             ss = float(sum(r["ss"] for r in rs))
-            if not first and sum(r["changed"] for r in rs) == 0:
-                done[s] = (active.pop(s), ss, True)
+            empty = sorted(set(range(len(active[s]))) - {r["seg"] for r in rs}) if ss > 0 else []
+            if not first and not empty and sum(r["changed"] for r in rs) == 0:
+                done[s] = (active.pop(s), ss)
                 prev.pop(s)
                 continue
             means = [list(c) for c in active[s]]
             for r in rs:
                 means[r["seg"]] = [float(r[f"s{j}"]) / r["n"] for j in range(d)]
+            if empty:
+                means[empty[0]] = _farthest(points, features, active[s])
             prev[s], active[s] = active[s], means
         first = False
-    for s, cs in active.items():
-        done[s] = (cs, _wcss(points, features, cs), False)
     return done
 
 
-def _wcss(points: DataFrame, features: Sequence[str], centres) -> float:
+def _farthest(points: DataFrame, features: Sequence[str], centres) -> list[float]:
+    """The point with the largest distance to its nearest centre."""
     _, dist = nearest_centre(features, centres)
-    return float(points.agg(F.sum(dist)).first()[0] or 0.0)
-
-
-def _cached_points(df: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
-    points = df.select(key, *[F.col(f).cast("double").alias(f) for f in features]).persist()
-    # Every Lloyd step is a pass over the cached points: size the partitions
-    # by rows, so small inputs do not pay for idle tasks and large ones stay spread.
-    n = points.count()
-    parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
-    if parts < points.rdd.getNumPartitions():
-        cached = points
-        points = points.coalesce(parts).persist()
-        points.count()
-        cached.unpersist()
-    return points
+    return [float(v) for v in points.agg(F.max_by(F.array(*features), F.struct(dist, *features))).first()[0]]
 
 
 def kmeans_sweep(
-    df: DataFrame, key: str, features: Sequence[str], ks: Sequence[int], starts: int = 10, seed: int = 42, max_iter: int = 300
+    df: DataFrame, key: str, features: Sequence[str], ks: Sequence[int], starts: int = 10, seed: int = 42
 ) -> dict[int, tuple[DataFrame, dict]]:
     """k-means for several k at once: per k, the least within-segment sum of squares over ``starts`` seeded starts.
 
@@ -242,88 +227,90 @@ def kmeans_sweep(
     features, ``segment``, ``wcss``) and a summary.
     """
     features = list(features)
-    points = _cached_points(df, key, features)
+    points = df.select(key, *[F.col(f).cast("double").alias(f) for f in features]).persist()
     plan = {}
     for k in ks:
         for sd in range(seed, seed + starts):
             plan[len(plan)] = (int(k), sd)
     init = _kmeans_pp(points, key, features, plan)
-    fits = _lloyd_all(points, features, init, max_iter)
+    fits = _lloyd_all(points, features, init)
+    points.unpersist()
     out = {}
     for k in ks:
         ids = [sid for sid, (kk, _) in plan.items() if kk == k]
         best = min(ids, key=lambda sid: (fits[sid][1], plan[sid][1]))
-        centres, wcss, converged = fits[best]
+        centres, wcss = fits[best]
         label, _ = nearest_centre(features, centres)
         labels = points.select(key, *features, label.alias("segment"), F.lit(wcss).alias("wcss"))
-        out[int(k)] = (labels, {"centres": centres, "wcss": wcss, "converged": converged, "seed": plan[best][1]})
+        out[int(k)] = (labels, {"centres": centres, "wcss": wcss, "seed": plan[best][1]})
     return out
 
 
 def kmeans_segments(
-    df: DataFrame, key: str, features: Sequence[str], k: int = 4, starts: int = 10, seed: int = 42, max_iter: int = 300
+    df: DataFrame, key: str, features: Sequence[str], k: int = 4, starts: int = 10, seed: int = 42
 ) -> tuple[DataFrame, dict]:
     """k-means in Euclidean distance: the least within-segment sum of squares over ``starts`` seeded starts.
 
     See :func:`kmeans_sweep`; this is the single-k case.
     """
-    return kmeans_sweep(df, key, features, [k], starts, seed, max_iter)[int(k)]
+    return kmeans_sweep(df, key, features, [k], starts, seed)[int(k)]
 
 
 def silhouette(labels: DataFrame, key: str, features: Sequence[str], segment: str, block_rows: int = 2000):
-    """Exact mean Euclidean silhouette of a labelling (a lone member scores 0).
+    """Exact mean Euclidean silhouette of one labelling; see :func:`silhouettes`."""
+    return silhouettes(labels, key, features, [segment], block_rows)[segment]
+
+
+def silhouettes(labels: DataFrame, key: str, features: Sequence[str], segments: Sequence[str], block_rows: int = 2000) -> dict:
+    """Exact mean Euclidean silhouette of several labellings of the same points (a lone member scores 0).
 
     Points are hashed into blocks of about ``block_rows``; each task receives
-    one (left block, right block) pair through a cogroup and returns, per
-    left point and right segment, the sum and count of distances.  No pair of
-    points is ever written out, and no task holds more than two blocks.
-    Returns None when fewer than two segments are non-empty.
+    one pair of blocks through a cogroup.  Every distance is computed once, for
+    both of its points and all labellings, and only sums per point, labelling
+    and segment are returned.  A labelling with fewer than two non-empty
+    segments has None.
     """
-    features = list(features)
-    pts = labels.select(key, F.col(segment).cast("int").alias("__seg"), *[F.col(f).cast("double").alias(f) for f in features])
-    n = pts.count()
-    if n == 0:
-        return None
-    blocks = max(1, math.ceil(n / block_rows))
-    pts = pts.withColumn("__blk", F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(blocks)).cast("int"))
-    others = F.sequence(F.lit(0), F.lit(blocks - 1))
-    left = pts.select("*", F.col("__blk").alias("__lb"), F.explode(others).alias("__rb"))
-    right = pts.select(
-        F.col(key).alias("__rkey"), F.col("__seg").alias("__rseg"),
-        *[F.col(f).alias(f"__r{j}") for j, f in enumerate(features)],
-        F.col("__blk").alias("__rb"), F.explode(others).alias("__lb"),
+    features, segments = list(features), list(segments)
+    pts = labels.select(
+        F.col(key).alias("__key"), *[F.col(s).cast("int").alias(f"__s{i}") for i, s in enumerate(segments)],
+        *[F.col(f).cast("double").alias(f"__x{j}") for j, f in enumerate(features)],
     )
+    blocks = max(1, math.ceil(pts.count() / block_rows))
+    pts = pts.withColumn("__blk", F.pmod(F.xxhash64(F.col("__key").cast("string")), F.lit(blocks)).cast("int"))
+    left = pts.withColumn("__lb", F.col("__blk")).withColumn("__rb", F.explode(F.sequence("__blk", F.lit(blocks - 1))))
+    right = pts.select(*[F.col(c).alias(c) for c in pts.columns]).withColumn("__rb", F.col("__blk")).withColumn("__lb", F.explode(F.sequence(F.lit(0), F.col("__blk"))))
     key_type = labels.schema[key].dataType.simpleString()
 
+    def sums(points: pd.DataFrame, others: pd.DataFrame, dist: np.ndarray) -> list[pd.DataFrame]:
+        out = []
+        for i in range(len(segments)):
+            own, segs = points[f"__s{i}"].to_numpy(), others[f"__s{i}"].to_numpy()
+            for sv in np.unique(segs):
+                m = segs == sv
+                out.append(pd.DataFrame({"__key": points["__key"].to_numpy(), "which": i, "own": own, "seg": int(sv), "dsum": dist[:, m].sum(axis=1), "cnt": int(m.sum())}))
+        return out
+
     def block_pair(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
         if lp.empty or rp.empty:
-            return pd.DataFrame({key: [], "__seg": [], "dsum": [], "cnt": []})
-        a = lp[features].to_numpy(dtype=float)
-        b = rp[[f"__r{j}" for j in range(len(features))]].to_numpy(dtype=float)
-        dist = np.sqrt(np.maximum(((a[:, None, :] - b[None, :, :]) ** 2).sum(axis=2), 0.0))
-        segs = rp["__rseg"].to_numpy()
-        out = []
-        for sv in np.unique(segs):
-            m = segs == sv
-            out.append(
-                pd.DataFrame(
-                    {key: lp[key].to_numpy(), "__seg": int(sv), "dsum": dist[:, m].sum(axis=1), "cnt": int(m.sum())}
-                )
-            )
+            return pd.DataFrame({c: [] for c in ("__key", "which", "own", "seg", "dsum", "cnt")})
+        a, b = (p[[f"__x{j}" for j in range(len(features))]].to_numpy(dtype=float) for p in (lp, rp))
+        dist = np.sqrt(((a[:, None, :] - b[None, :, :]) ** 2).sum(axis=2))
+        out = sums(lp, rp, dist)
+        if lp["__lb"].iloc[0] != lp["__rb"].iloc[0]:
+            out += sums(rp, lp, dist.T)
         return pd.concat(out, ignore_index=True)
 
-    sums = (
+    per = (
         left.groupBy("__lb", "__rb")
         .cogroup(right.groupBy("__lb", "__rb"))
-        .applyInPandas(block_pair, f"{key} {key_type}, __seg int, dsum double, cnt long")
+        .applyInPandas(block_pair, f"__key {key_type}, which int, own int, seg int, dsum double, cnt long")
+        .groupBy("__key", "which", "own", "seg").agg(F.sum("dsum").alias("dsum"), F.sum("cnt").alias("cnt"))
     )
-    per = sums.groupBy(key, "__seg").agg(F.sum("dsum").alias("dsum"), F.sum("cnt").alias("cnt"))
-    own = pts.select(key, F.col("__seg").alias("__own"))
-    j = per.join(own, key)
-    per_point = j.groupBy(key).agg(
-        F.max(F.when(F.col("__seg") == F.col("__own"), F.col("dsum"))).alias("__a_sum"),
-        F.max(F.when(F.col("__seg") == F.col("__own"), F.col("cnt"))).alias("__a_cnt"),
-        F.min(F.when(F.col("__seg") != F.col("__own"), F.col("dsum") / F.col("cnt"))).alias("b"),
+    inside = F.col("seg") == F.col("own")
+    per_point = per.groupBy("__key", "which").agg(
+        F.max(F.when(inside, F.col("dsum"))).alias("__a_sum"),
+        F.max(F.when(inside, F.col("cnt"))).alias("__a_cnt"),
+        F.min(F.when(~inside, F.col("dsum") / F.col("cnt"))).alias("b"),
     )
     a = F.try_divide(F.col("__a_sum"), (F.col("__a_cnt") - 1).cast("double"))
     s = (
@@ -331,10 +318,8 @@ def silhouette(labels: DataFrame, key: str, features: Sequence[str], segment: st
         .when(F.greatest(a, F.col("b")) > 0, (F.col("b") - a) / F.greatest(a, F.col("b")))
         .otherwise(F.lit(0.0))
     )
-    row = per_point.agg(F.avg(s).alias("s"), F.count("b").alias("has_other")).first()
-    if not row["has_other"]:
-        return None
-    return float(row["s"])
+    found = {r["which"]: r for r in per_point.groupBy("which").agg(F.avg(s).alias("s"), F.count("b").alias("others")).collect()}
+    return {name: float(found[i]["s"]) if i in found and found[i]["others"] else None for i, name in enumerate(segments)}
 
 
 def one_hot(df: DataFrame, columns: Sequence[str], drop_first: bool = True) -> tuple[DataFrame, list[str], list[str]]:

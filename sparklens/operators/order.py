@@ -17,9 +17,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import as_list, col, join_null_safe
+from .common import as_list, col, join_group_values, join_null_safe
 
-DEFAULT_BUCKETS = 256
+LEAST_BUCKETS = 256
 
 
 def running_totals(
@@ -28,22 +28,25 @@ def running_totals(
     sums: Mapping[str, Column | str],
     by: Sequence[str] = (),
     tiebreak: Sequence = (),
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Inclusive running sums (ROWS frame) of ``sums`` in ascending ``key`` order within ``by``.
 
     ``key`` must be numeric or a date/timestamp and non-null; ``tiebreak``
     columns complete the order when keys repeat.  Adds one column per entry of
-    ``sums``, named by its key.
+    ``sums``, named by its key.  ``buckets`` is the number of value ranges of a
+    group, by default at least Spark's number of shuffle partitions; results do
+    not depend on it.
     """
     by = as_list(by)
+    buckets = buckets or max(LEAST_BUCKETS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     d = df.withColumn("__key", col(key))
     for name, expr in sums.items():
         d = d.withColumn(f"__v_{name}", col(expr))
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = d.groupBy(*by).agg(F.percentile_approx("__key", fractions, 10000).alias("__bounds"))
     if by:
-        d = join_null_safe(d, bounds, by)
+        d = join_group_values(d, bounds, by)
     else:
         # A global aggregate: one row of ``buckets - 1`` boundaries.
         d = d.crossJoin(F.broadcast(bounds))
@@ -87,7 +90,7 @@ def exact_median(df: DataFrame, value, by: Sequence[str] = (), out: str = "media
     by = as_list(by)
     ranked = value_counts_ranked(df, value, by)
     totals = ranked.groupBy(*by).agg(F.sum("__n").alias("__total"))
-    r = join_null_safe(ranked, totals, by) if by else ranked.crossJoin(F.broadcast(totals))
+    r = join_group_values(ranked, totals, by) if by else ranked.crossJoin(F.broadcast(totals))
     lo = F.floor((F.col("__total") - 1) / 2)
     hi = F.floor(F.col("__total") / 2)
     start = F.col("__cum") - F.col("__n")

@@ -46,11 +46,15 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], by: Sequence[str]
     """Pearson r for every ordered pair of ``columns`` after dropping rows with any null.
 
     Long form: ``x``, ``y``, ``n``, ``r``; the diagonal is 1 unless a column is constant.
+    A group without a complete row has n = 0 and null r.
     """
     by = as_list(by)
     cols = list(columns)
-    d = df.dropna(subset=cols)
-    aggs = [F.count(F.lit(1)).alias("n")]
+    complete = F.lit(True)
+    for c in cols:
+        complete = complete & F.col(c).isNotNull()
+    d = df.withColumns({c: F.when(complete, F.col(c)) for c in cols})
+    aggs = [F.count(cols[0]).alias("n")]
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
             if j < i:
@@ -148,7 +152,8 @@ def ols(df: DataFrame, y: str, xs: Sequence[str]) -> tuple[dict, DataFrame]:
         syy = s(y, y)
         means = np.array([row[f"m_{a}"] for a in xs], dtype=float)
         try:
-            cond = np.linalg.cond(sxx)
+            scale = np.sqrt(np.diag(sxx))
+            cond = np.linalg.cond(sxx / np.outer(scale, scale)) if scale.all() else np.inf  # units don't matter
             if not np.isfinite(cond) or cond > 1e12:
                 raise np.linalg.LinAlgError("singular design")
             inv = np.linalg.inv(sxx)

@@ -135,8 +135,7 @@ def valuation_study(features: DataFrame, horizon: int = HORIZON) -> DataFrame:
     ).join(means, KEY, "left")
 
     nw = newey_west_slope(fr, "fwd_10y", "cape", "month", [KEY], lags=horizon)
-    r2 = ols_simple(fr, "fwd_10y", "cape", [KEY]).select(KEY, "r2")
-    nw = nw.join(r2, KEY).select(
+    nw = nw.join(naive.select(KEY, "r2"), KEY).select(
         KEY, F.lit("newey_west").alias("test"), "n",
         F.when(F.col("n") >= 3, F.col("slope")).alias("slope"),
         F.when(F.col("n") >= 3, F.col("intercept")).alias("intercept"),
@@ -219,10 +218,48 @@ def market_correlation_matrix(features: DataFrame, start: str = CORRELATION_STAR
         (F.col("rate_10y") - F.lag("rate_10y").over(_by_month())).alias("rates"),
         (safe_ratio("vix", F.lag("vix").over(_by_month())) - 1).alias("vol"),
     )
-    d = d.where(F.col("month") >= F.lit(start).cast("date"))
+    since = F.col("month") >= F.lit(start).cast("date")
+    d = d.withColumns({c: F.when(since, F.col(c)) for c in ("stocks", "rates", "vol")})  # an index without such months stays
     return correlation_matrix(d, ["stocks", "rates", "vol"], [KEY]).select(KEY, "x", "y", "n", "r")
 
 
+def index_head_tail(index_monthly: DataFrame, rows: int = 3) -> DataFrame:
+    """The first and last months of each raw series, as read, in ascending order within each part."""
+    columns = ["sp500", "dividend", "earnings", "consumer_price_index", "long_interest_rate", "real_price", "pe10"]
+    by_date = Window.partitionBy(KEY)
+    first = index_monthly.withColumn("position", F.row_number().over(by_date.orderBy("date"))).where(F.col("position") <= rows)
+    last = index_monthly.withColumn("__back", F.row_number().over(by_date.orderBy(F.desc("date")))).where(F.col("__back") <= rows)
+    last = last.withColumn("position", F.row_number().over(by_date.orderBy("date"))).drop("__back")
+    both = first.withColumn("part", F.lit("first")).unionByName(last.withColumn("part", F.lit("last")))
+    return both.select(KEY, "part", F.col("position").cast("int").alias("position"), "date", *columns)
+
+
+def total_return_index(monthly: DataFrame) -> DataFrame:
+    """Real return with dividends reinvested, its index and drawdown, beside the price-only index."""
+    d = monthly.where(F.col("month").isNotNull() & F.col("real_price").isNotNull() & F.col("real_dividend").isNotNull())
+    paid = (F.col("real_price") + F.col("real_dividend") / 12) / F.lag("real_price").over(_by_month()) - 1
+    d = d.withColumn("total_return", paid).withColumn("price_index", F.col("real_price") / F.first("real_price").over(_running()))
+    d = d.withColumn("total_index", F.product(F.coalesce(1 + F.col("total_return"), F.lit(1.0))).over(_running()))
+    return d.select(KEY, "month", "total_return", "total_index", "price_index", (F.col("total_index") / F.max("total_index").over(_running()) - 1).alias("drawdown"))
+
+
+def underwater_periods(monthly: DataFrame) -> DataFrame:
+    """Every unbroken run of months below the earlier real peak: depth, length and recovery."""
+    d = monthly.where(F.col("month").isNotNull() & F.col("real_price").isNotNull()).select(KEY, "month", "real_price")
+    highest = F.max("real_price").over(_by_month().rowsBetween(Window.unboundedPreceding, -1))
+    d = d.select("*", F.coalesce(F.col("real_price") < highest, F.lit(False)).alias("__under"), F.lead("month").over(_by_month()).alias("__next"))
+    d = d.withColumn("__peak", F.count_if(~F.col("__under")).over(_running()))  # a run follows its peak
+    under, price = F.col("__under"), F.col("real_price")
+    runs = d.groupBy(KEY, "__peak").agg(
+        F.max(F.when(~under, F.col("month"))).alias("peak_month"), F.max(F.when(~under, price)).alias("peak_price"),
+        F.min_by("month", F.when(under, F.struct("real_price", "month"))).alias("trough_month"),
+        F.max_by("__next", "month").alias("recovery_month"), F.min(F.when(under, price)).alias("__low"), F.count_if(under).alias("months_under"),
+    )
+    return runs.where("months_under > 0").select(
+        KEY, "peak_month", "peak_price", "trough_month", "recovery_month", (F.col("__low") / F.col("peak_price") - 1).alias("depth"), "months_under"
+    )
+
+
 def market_kpis_by_decade(fact: DataFrame) -> DataFrame:
     """Per index and decade (and 'ALL'): valuation of the latest month, worst drawdown and mean volatility in percent."""
     long = fact.select("*", F.explode(F.array(F.col("decade"), F.lit("ALL"))).alias("__group"))

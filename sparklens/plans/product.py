@@ -244,20 +244,26 @@ def daily_txn_type_pivot(ledger: DataFrame) -> DataFrame:
     return d.groupBy("date").agg(*aggs, F.sum("amount").cast("long").alias("total"))
 
 
+def coin_flow_by_player_age(ledger: DataFrame, players: DataFrame) -> DataFrame:
+    """Coins minted and drained per week since install; entries of unknown players share one row."""
+    d = _timed_ledger(ledger).join(players.select("player_id", "install_date"), "player_id", "left")
+    flow = lambda side: F.coalesce(F.sum(F.when(F.col("flow") == side, F.col("amount"))), F.lit(0)).cast("long")
+    d = d.groupBy(F.floor(elapsed_days("install_date", "txn_time") / 7).alias("age_week")).agg(
+        F.count_distinct("player_id").alias("players"), flow("source").alias("faucet_coins"), flow("sink").alias("sink_coins"),
+        F.sum("amount").cast("long").alias("net_coins"),
+    )
+    return d.select("*", safe_ratio("net_coins", "players").alias("net_per_player"), safe_ratio(F.abs("sink_coins"), "faucet_coins").alias("recovery_ratio"))
+
+
 # ---------------------------------------------------------------- gear balance
 
 
-def item_balance(matches: DataFrame, gear: DataFrame) -> DataFrame:
-    """Per item: pick rate, win rate, Wilson 95% interval, z-test p-value against 50%, verdict, attributes."""
-    per = matches.groupBy(F.col("item_equipped").alias("item_name")).agg(
-        F.count(F.lit(1)).alias("matches"), F.sum("won").cast("long").alias("wins")
-    )
-    total = matches.agg(F.count(F.lit(1)).alias("__all"))
-    d = per.crossJoin(F.broadcast(total))
+def _win_rates(d: DataFrame, keys: tuple[str, ...] = ("item_name",)) -> DataFrame:
+    """Pick rate (of ``__all`` matches), win rate, Wilson interval, p-value and verdict of counted items."""
     wil = wilson_interval("wins", "matches")
     zt = proportion_ztest("wins", "matches", 0.5)
     d = d.select(
-        "item_name", "matches", "wins",
+        *keys, "matches", "wins",
         (F.col("matches") / F.col("__all")).alias("pick_rate"),
         (F.col("wins") / F.col("matches")).alias("win_rate"),
         wil["ci_low"].alias("ci_low"), wil["ci_high"].alias("ci_high"),
@@ -271,7 +277,33 @@ def item_balance(matches: DataFrame, gear: DataFrame) -> DataFrame:
         ],
         "balanced",
     )
-    d = d.withColumn("verdict", verdict)
+    return d.withColumn("verdict", verdict)
+
+
+def item_balance_by_platform(matches: DataFrame, players: DataFrame) -> DataFrame:
+    """Win rates and verdicts per platform, and whether an item is overpowered on every known platform.
+
+    Matches are counted per player before they meet the platforms, so a busy
+    account brings one row per item.
+    """
+    per = matches.groupBy("player_id", F.col("item_equipped").alias("item_name")).agg(F.count(F.lit(1)).alias("__n"), F.sum("won").alias("__w"))
+    per = per.join(players.select("player_id", "platform"), "player_id", "left").groupBy("platform", "item_name").agg(
+        F.sum("__n").alias("matches"), F.sum("__w").cast("long").alias("wins")
+    )
+    # One row per platform and item of the catalogue: small windows.
+    d = _win_rates(per.withColumn("__all", F.sum("matches").over(Window.partitionBy("platform"))), ("platform", "item_name"))
+    strong = F.when(F.col("platform").isNotNull(), F.col("verdict") == OVERPOWERED)
+    return d.withColumn("overpowered_everywhere", F.coalesce(F.min(strong).over(Window.partitionBy("item_name")), F.lit(False)))
+
+
+def item_balance(matches: DataFrame, gear: DataFrame) -> DataFrame:
+    """Per item: pick rate, win rate, Wilson 95% interval, z-test p-value against 50%, verdict, attributes."""
+    per = matches.groupBy(F.col("item_equipped").alias("item_name")).agg(
+        F.count(F.lit(1)).alias("matches"), F.sum("won").cast("long").alias("wins")
+    )
+    total = matches.agg(F.count(F.lit(1)).alias("__all"))
+    d = per.crossJoin(F.broadcast(total))
+    d = _win_rates(d)
     # The catalogue is a fixed table of a few rows.
     return d.join(F.broadcast(first_gear_rows(gear)), "item_name", "left").select(
         "item_name", "matches", "wins", "pick_rate", "win_rate", "ci_low", "ci_high", "p_value", "verdict",
@@ -331,6 +363,33 @@ def daily_active_users(sessions: DataFrame) -> DataFrame:
     return daily.crossJoin(F.broadcast(peak)).select("date", "dau", (F.col("date") == F.col("__peak")).alias("is_peak"))
 
 
+def player_activity_readout(sessions: DataFrame) -> DataFrame:
+    """Mean and peak daily players, and the share of a period's players seen on a typical day, per month and overall."""
+    seen = sessions.where(F.col("session_time").isNotNull()).select("player_id", F.to_date("session_time").alias("date")).distinct()
+    periods = F.explode(F.array(F.date_format("date", "yyyy-MM"), F.lit("ALL"))).alias("period")
+    daily = seen.groupBy("date").agg(F.count("player_id").alias("__dau")).select("date", "__dau", periods)
+    days = daily.groupBy("period").agg(
+        F.count(F.lit(1)).alias("active_days"), F.avg("__dau").alias("mean_dau"), F.max("__dau").alias("peak_dau"),
+        F.min_by("date", F.struct(-F.col("__dau"), F.col("date"))).alias("peak_date"),
+    )
+    people = seen.select("player_id", periods).distinct().groupBy("period").agg(F.count("player_id").alias("active_players"))
+    return days.join(people, "period").withColumn("stickiness", safe_ratio("mean_dau", "active_players"))
+
+
+def cohort_retention(players: DataFrame, sessions: DataFrame, days: int = RETENTION_DAYS) -> DataFrame:
+    """Exact-day retention per install week, over the players installed early enough to be seen on that day."""
+    installs = players.where(F.col("install_date").isNotNull()).select("player_id", F.to_date("install_date").alias("__date"))
+    last = sessions.agg(F.to_date(F.max("session_time")).alias("__last"))
+    week = F.trunc("__date", "week").alias("cohort_week")
+    in_time = F.date_add("__date", F.col("day")) <= F.col("__last")
+    eligible = installs.groupBy("__date").agg(F.count(F.lit(1)).alias("__n")).withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days))))
+    eligible = eligible.crossJoin(F.broadcast(last)).where(in_time).groupBy(week, "day").agg(F.sum("__n").alias("eligible"))
+    active = sessions.where(F.col("day_since_install").between(0, days)).select("player_id", F.col("day_since_install").cast("int").alias("day")).distinct()
+    active = active.join(installs, "player_id").crossJoin(F.broadcast(last)).where(in_time).groupBy(week, "day").agg(F.count(F.lit(1)).alias("active"))
+    d = eligible.join(active, ["cohort_week", "day"], "left").withColumn("active", F.coalesce("active", F.lit(0)).cast("long"))
+    return d.select("cohort_week", "day", "eligible", "active", (F.col("active") / F.col("eligible")).alias("retention"))
+
+
 def retention_curve(players: DataFrame, sessions: DataFrame, days: int = RETENTION_DAYS) -> DataFrame:
     """Share of all installs active on exactly day d since install, d = 0..days (no censoring)."""
     spark = players.sparkSession
@@ -381,18 +440,23 @@ def early_features(players, sessions, matches, purchases, days: int = EARLY_DAYS
     """Per installed player: sessions, minutes and matches in the first ``days`` days, and the payer flag.
 
     Session days count up to ``days`` with no lower bound; match age is
-    whole elapsed 24-hour periods since install.  The match-to-install join
-    is a fact-to-dimension join on ``player_id``; adaptive execution splits
-    the hot account's partition.
+    whole elapsed 24-hour periods since install.  Matches are counted per
+    player and hour before they meet installs.  Only those in the hour in which
+    a player's early time ends are compared one by one, by player and hour, so
+    no task holds all matches of a busy account.  Minutes are added as
+    decimals, so equal totals are equal in any row order.
     """
     sess = sessions.where(F.col("day_since_install") <= days).groupBy("player_id").agg(
-        F.count(F.lit(1)).alias("early_sessions"), F.sum("duration_min").alias("early_playmin")
+        F.count(F.lit(1)).alias("early_sessions"), _money("duration_min").alias("early_playmin")
     )
     installs = players.select("player_id", "install_date").where(F.col("install_date").isNotNull())
-    m = matches.where(F.col("match_time").isNotNull()).select("player_id", "match_time").join(installs, "player_id")
-    m = m.where(elapsed_days("install_date", "match_time") <= days).groupBy("player_id").agg(
-        F.count(F.lit(1)).alias("early_matches")
-    )
+    end = F.timestamp_add("DAY", F.lit(days + 1), F.col("install_date"))
+    installs = installs.select("player_id", end.alias("__end"), F.date_trunc("hour", end).alias("__end_hour"))
+    timed = matches.where(F.col("match_time").isNotNull()).select("player_id", "match_time", F.date_trunc("hour", "match_time").alias("__hour"))
+    hourly = timed.groupBy("player_id", "__hour").agg(F.count(F.lit(1)).alias("__n"))
+    whole = hourly.join(installs, "player_id").where(F.col("__hour") < F.col("__end_hour")).select("player_id", "__n")
+    last = timed.join(installs.withColumnRenamed("__end_hour", "__hour"), ["player_id", "__hour"]).where(F.col("match_time") < F.col("__end"))
+    m = whole.unionByName(last.select("player_id", F.lit(1).cast("long").alias("__n"))).groupBy("player_id").agg(F.sum("__n").alias("early_matches"))
     d = players.select("player_id", "platform", "acquisition_channel").join(sess, "player_id", "left").join(m, "player_id", "left")
     d = flag_membership(d, purchases, "player_id", "is_payer")
     return d.select(

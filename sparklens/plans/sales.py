@@ -27,7 +27,7 @@ from ..operators.order import top_share
 from ..operators.profile import cleaning_audit
 from ..operators.relational import entity_rollup, histogram, primary_owner, top_bottom
 from ..operators.stats import correlation, ols, ols_simple
-from ..sources import read_table, write_tables
+from ..sources import read_table, run_sql, write_tables
 
 PERIOD_START, PERIOD_END = "2024-01-01", "2024-12-31"
 DURATION_BOUNDS = (0, 120)
@@ -161,7 +161,8 @@ def sales_cleaning_audit(calls: DataFrame, prescriptions: DataFrame, hcps: DataF
 
 def hcp_activity_rollup(hcps_clean: DataFrame, calls_clean: DataFrame, scripts_clean: DataFrame) -> DataFrame:
     """One row per doctor: calls received (any rep, any date) and scripts written, zero-filled."""
-    base = hcps_clean.select("hcp_id", "region_id", "potential_filled", "decile")
+    attributes = [c for c in ("region_id", "potential_filled", "decile") if c in hcps_clean.columns]
+    base = hcps_clean.select("hcp_id", *attributes)
     out = entity_rollup(
         base,
         "hcp_id",
@@ -171,7 +172,7 @@ def hcp_activity_rollup(hcps_clean: DataFrame, calls_clean: DataFrame, scripts_c
         ],
     )
     return out.select(
-        "hcp_id", "region_id", "potential_filled", "decile",
+        "hcp_id", *attributes,
         F.col("n_calls").cast("long").alias("n_calls"), F.col("total_scripts").cast("long").alias("total_scripts"),
     )
 
@@ -272,6 +273,54 @@ def monthly_scripts(scripts_clean: DataFrame, hcps: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_product(scripts_clean: DataFrame) -> DataFrame:
+    """Scripts, share of all scripts and prescribing doctors per product, plus an ``ALL`` row.
+
+    A doctor prescribes a product with at least one script of it.
+    """
+    per = scripts_clean.groupBy("product_id", "hcp_id").agg(F.sum("script_count").alias("__n"), F.max("script_count").alias("__most"))
+    doctor = F.when(F.col("__most") > 0, F.col("hcp_id"))
+
+    def measures(d):
+        return d.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("total_scripts"), F.count_distinct(doctor).alias("prescribers"))
+
+    total = measures(per)
+    rows = measures(per.groupBy("product_id")).unionByName(total.withColumn("product_id", F.lit("ALL")))
+    return rows.crossJoin(F.broadcast(total.select(F.col("total_scripts").alias("__all")))).select(
+        "product_id", "total_scripts", safe_ratio("total_scripts", "__all").alias("share"), "prescribers",
+        safe_ratio("total_scripts", "prescribers").alias("scripts_per_prescriber"),
+    )
+
+
+def rep_call_share(primary: DataFrame, calls_clean: DataFrame) -> DataFrame:
+    """How exclusive attribution is: the share of each credited doctor's calls made by the primary rep."""
+    per = calls_clean.groupBy("hcp_id", "rep_id").agg(F.count(F.lit(1)).alias("__n"))
+    per = per.groupBy("hcp_id").agg(F.sum("__n").alias("n_calls"), F.count("rep_id").alias("reps_calling"))
+    d = join_null_safe(primary.select("hcp_id", "rep_id", "calls_by_rep"), per, ["hcp_id"])
+    return d.select("*", (F.col("calls_by_rep") / F.col("n_calls")).alias("primary_share"))
+
+
+#: Calls between the regions of reps and doctors, and how much of a rep region's calling each pair holds.
+CALL_TERRITORY_SQL = """
+SELECT rep_region, hcp_region, calls, reps, doctors,
+       calls / sum(calls) OVER (PARTITION BY rep_region) AS share_of_rep_region,
+       coalesce(rep_region = hcp_region, false) AS home
+FROM (
+  SELECT r.region_id AS rep_region, h.region_id AS hcp_region, count(*) AS calls,
+         count(DISTINCT c.rep_id) AS reps, count(DISTINCT c.hcp_id) AS doctors
+  FROM {clean_calls} c
+  LEFT JOIN {dim_rep} r ON c.rep_id = r.rep_id
+  LEFT JOIN {clean_hcps} h ON c.hcp_id = h.hcp_id
+  GROUP BY r.region_id, h.region_id
+)
+"""
+
+
+def call_territory_matrix(tables: SalesTables) -> DataFrame:
+    """How much calling happens outside each rep's own region, answered in SQL over the cleaned tables."""
+    return run_sql(tables.spark, CALL_TERRITORY_SQL, clean_calls=tables.calls, clean_hcps=tables.hcps, dim_rep=dim_rep(tables.reps))
+
+
 # ------------------------------------------------------------ statistics
 
 
@@ -337,9 +386,11 @@ def silhouette_sweep(features: DataFrame, ks=range(2, 7), starts: int = 10, seed
     """Mean Euclidean silhouette of the best segmentation for each k, and the best-separated k (smaller on ties)."""
     spark = features.sparkSession
     fits = ml.kmeans_sweep(features, "hcp_id", list(FEATURES), list(ks), starts=starts, seed=seed)
-    rows = [(int(k), ml.silhouette(labels, "hcp_id", list(FEATURES), "segment")) for k, (labels, _) in fits.items()]
+    segments = {f"segment_{k}": ml.nearest_centre(list(FEATURES), info["centres"])[0] for k, (_, info) in fits.items()}
+    found = ml.silhouettes(features.withColumns(segments), "hcp_id", list(FEATURES), list(segments))
+    rows = [(int(k), found[f"segment_{k}"]) for k in fits]
     df = spark.createDataFrame(rows, "k int, silhouette double")
-    best = min((r for r in rows if r[1] is not None), key=lambda r: (-r[1], r[0]), default=(None, None))[0]
+    best = min((r for r in rows if r[1] is not None), key=lambda r: (-r[1], r[0]), default=min(rows))[0]
     return df.withColumn("is_best", F.col("k") == F.lit(best))
 
 
@@ -431,17 +482,22 @@ class SalesTables:
     def rollup(self) -> DataFrame:
         return hcp_activity_rollup(self.hcps, self.call_rows, self.prescriptions)
 
+    @cached_property
+    def activity(self) -> DataFrame:
+        """The roll-up without potential, for measures that don't need the doctors' median."""
+        return hcp_activity_rollup(self.raw("hcps"), self.call_rows, self.prescriptions)
+
     @cached_property
     def primary(self) -> DataFrame:
         return primary_rep(self.call_rows)
 
     @cached_property
     def leaderboard(self) -> DataFrame:
-        return rep_leaderboard(self.primary, self.rollup, self.reps)
+        return rep_leaderboard(self.primary, self.activity, self.reps)
 
     @cached_property
     def facts(self) -> DataFrame:
-        return fact_scripts(self.prescriptions, self.hcps, self.primary)
+        return fact_scripts(self.prescriptions, self.raw("hcps"), self.primary)
 
     @cached_property
     def features(self) -> DataFrame:
