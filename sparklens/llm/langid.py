@@ -120,6 +120,9 @@ def fit_languages(docs: DataFrame, keys: np.ndarray, sample_docs: int = 400, rou
     language.  Rows without text or lang teach nothing.
     """
     ids = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang")
+    # Only ids whose hash lies in the lowest part, which holds about twice the sample, are ranked.
+    sizes = ids.groupBy("lang").agg(F.count("*").alias("all"))
+    ids = ids.join(F.broadcast(sizes), "lang").where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= (2 * sample_docs + 100) / F.col("all"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = ids.withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_docs).select("doc_id", "lang")
     sample = docs.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").select("lang", "text")
