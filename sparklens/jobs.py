@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from .operators import ml
 from .operators import profile as PR
+from .plans import lifetime as L
 from .plans import market as M
 from .plans import product as P
 from .plans import sales as S
@@ -555,3 +556,52 @@ def total_return_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def underwater_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stretches below the earlier real peak, with depth and recovery."""
     return M.underwater_periods(M.clean_index_monthly(read_table(spark, tables_dir, "index_monthly")))
+
+
+def churn_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Survival curve of player lifetimes per platform, with players who may return as unfinished."""
+    t = _product(spark, tables_dir)
+    return L.churn_survival(t.players, t.sessions)
+
+
+def channel_ltv_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lifetime value per install by acquisition channel and day of age."""
+    t = _product(spark, tables_dir)
+    return L.channel_ltv_curve(t.players, t.sessions, t.purchases)
+
+
+def predicted_ltv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast of each held-out player's spend in the first 30 days."""
+    t = _product(spark, tables_dir)
+    return L.predicted_ltv(t.features, t.players, t.sessions, t.purchases)
+
+
+def item_control_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly win-rate control chart per gear item."""
+    return P.item_control_chart(_product(spark, tables_dir).matches)
+
+
+def skill_adjusted_item_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item win rates against the same players' results with other items."""
+    return P.skill_adjusted_item_balance(_product(spark, tables_dir).matches)
+
+
+def product_csv_exchange(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the product marts as CSV for other tools, and describe what reads back."""
+    return P.product_csv_exchange(spark, tables_dir, output_dir(spark, "product_csv_exchange", tables_dir))
+
+
+def call_response_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a doctor's scripts respond to calls, 0 to 3 months later."""
+    t = S.SalesTables(spark, tables_dir)
+    return S.call_response_lag(t.raw("hcps"), t.call_rows, t.prescriptions)
+
+
+def valuation_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Out-of-sample test of valuation as a forecast of the next decade's return."""
+    return M.valuation_backtest(_market(spark, tables_dir).monthly)
+
+
+def valuation_bootstrap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confidence band for the effect of valuation on the next decade's return."""
+    return M.valuation_bootstrap(M.forward_returns(_market(spark, tables_dir).features))

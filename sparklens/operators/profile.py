@@ -103,3 +103,20 @@ def _union(frames):
 
 
 union_all = _union
+
+
+def column_totals(name: str, df: DataFrame) -> DataFrame:
+    """One row per column of ``df``: its place, rows, missing values, and a total that shows whether the values are whole.
+
+    The total is the sum of numbers, the characters of texts and the number of
+    true values; dates and timestamps have none.  Null and empty text are missing.
+    """
+    aggs, rows = [F.count(F.lit(1)).alias("rows")], []
+    for i, field in enumerate(df.schema.fields):
+        c, kind = F.col(f"`{field.name}`"), field.dataType.typeName()
+        missing = c.isNull() | (c == "") if kind == "string" else c.isNull()
+        value = F.length(c) if kind == "string" else c.cast("int") if kind == "boolean" else c
+        total = F.lit(None) if kind in ("date", "timestamp", "timestamp_ntz") else F.coalesce(F.sum(value), F.lit(0))
+        aggs += [F.count_if(missing).alias(f"__m{i}"), total.cast("double").alias(f"__t{i}")]
+        rows.append(F.struct(F.lit(i + 1).alias("column_order"), F.lit(field.name).alias("column_name"), F.col("rows"), F.col(f"__m{i}").alias("missing"), F.col(f"__t{i}").alias("total")))
+    return df.agg(*aggs).select(F.lit(name).alias("mart"), F.inline(F.array(*rows)))

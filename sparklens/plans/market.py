@@ -9,8 +9,11 @@ before any derivation, and gaps are never padded.
 from __future__ import annotations
 
 import math
+import zlib
 from functools import cached_property
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -156,6 +159,56 @@ def valuation_study(features: DataFrame, horizon: int = HORIZON) -> DataFrame:
     )
 
 
+def valuation_backtest(monthly: DataFrame, horizon: int = HORIZON, least: int = 120) -> DataFrame:
+    """Out-of-sample error of forecasts from valuation, against those from the mean outcome so far.
+
+    Each month is forecast from the outcomes known by then only, at least ``least`` of them.
+    """
+    d = monthly.where(F.col("month").isNotNull() & F.col("pe10").isNotNull() & F.col("real_price").isNotNull())
+    outcome = F.pow(F.lead("real_price", horizon).over(_by_month()) / F.col("real_price"), 12.0 / horizon) - 1
+    d = d.select(KEY, "month", "pe10", outcome.alias("__y"))
+    known = _by_month().rowsBetween(Window.unboundedPreceding, -horizon)
+    d = d.select(
+        "*", F.count("__y").over(known).alias("__n"), F.avg("__y").over(known).alias("__mean"), F.avg("pe10").over(known).alias("__x"),
+        F.regr_slope("__y", "pe10").over(known).alias("__slope"), (F.min("pe10").over(known) < F.max("pe10").over(known)).alias("__varied"),
+    ).where(F.col("__y").isNotNull() & (F.col("__n") >= least) & F.col("__varied"))
+    forecast = F.col("__mean") + F.col("__slope") * (F.col("pe10") - F.col("__x"))
+    error = lambda guess: F.sqrt(F.avg(F.pow(F.col("__y") - guess, 2)))
+    d = d.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("forecasts"), F.min("month").alias("first_month"), F.max("month").alias("last_month"),
+        error(forecast).alias("rmse_valuation"), error(F.col("__mean")).alias("rmse_mean"),
+    )
+    d = monthly.select(KEY).distinct().join(d, KEY, "left").withColumn("forecasts", F.coalesce("forecasts", F.lit(0)).cast("long"))
+    return d.withColumn("oos_r2", 1 - F.pow(safe_ratio("rmse_valuation", "rmse_mean"), 2))
+
+
+def valuation_bootstrap(forward: DataFrame, block: int = HORIZON, resamples: int = 20_000) -> DataFrame:
+    """Slope of the forward return on valuation per index, with a 95% band from a moving-block bootstrap.
+
+    Blocks as long as the return's horizon keep the overlap between neighbouring
+    months.  A task holds the months of one index.  The draws depend on the
+    index code alone, so a repeated run gives the same band.
+    """
+
+    def band(key, months):
+        months = months.sort_values("month")
+        x, y, n = months["cape"].to_numpy(), months["fwd_10y"].to_numpy(), len(months)
+        x, y, varied = x - x.mean(), y - y.mean(), n >= 3 and np.ptp(x) > 0
+        slope = float(x @ y / (x @ x)) if varied else None
+        low = high = None
+        if n >= 2 * block and varied:
+            sums = np.concatenate([np.zeros((1, 4)), np.cumsum(np.stack([x, y, x * x, x * y], axis=1), axis=0)])
+            starts = np.random.default_rng(zlib.crc32(str(key[0]).encode())).integers(0, n - block + 1, (resamples, -(-n // block)))
+            lengths = np.full(starts.shape[1], block)
+            lengths[-1] = n - block * (len(lengths) - 1)  # the last block is cut to keep n rows
+            sx, sy, sxx, sxy = (sums[starts + lengths] - sums[starts]).sum(axis=1).T
+            spread = sxx - sx * sx / n
+            low, high = np.quantile(((sxy - sx * sy / n)[spread > 0] / spread[spread > 0]), [0.025, 0.975]).tolist()
+        return pd.DataFrame({KEY: [key[0]], "n": [n], "slope": [slope], "ci_low": [low], "ci_high": [high]})
+
+    return forward.select(KEY, "month", "cape", "fwd_10y").groupBy(KEY).applyInPandas(band, f"{KEY} string, n long, slope double, ci_low double, ci_high double")
+
+
 def annual_returns(monthly: DataFrame, since: int = SINCE_YEAR) -> DataFrame:
     """Year-end close against the previous year's, in percent to one place (halves away from zero)."""
     d = monthly.where(F.col("month").isNotNull())

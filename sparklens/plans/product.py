@@ -22,10 +22,10 @@ from ..functions.time import TIMESTAMP_FORMATS, calendar_parts, elapsed_days, pa
 from ..operators import ml
 from ..operators.clean import dedupe_rows
 from ..operators.order import exact_median, roc_auc
-from ..operators.profile import cleaning_audit
+from ..operators.profile import cleaning_audit, column_totals, union_all
 from ..operators.relational import flag_membership
 from ..operators.stats import accuracy, confusion_matrix, proportion_ztest, wilson_interval
-from ..sources import read_table, write_tables
+from ..sources import read_csv, read_table, write_tables
 
 ISO_TIME = ["yyyy-MM-dd HH:mm:ss"]
 # Ledger transaction types shown as their own columns in the daily pivot.
@@ -323,6 +323,38 @@ def item_win_rank(matches: DataFrame) -> DataFrame:
     )
 
 
+def item_control_chart(matches: DataFrame) -> DataFrame:
+    """Weekly win rate per item with three-sigma limits around the item's overall rate."""
+    week = F.to_date(F.date_trunc("week", "match_time")).alias("week")
+    d = matches.where(F.col("match_time").isNotNull()).groupBy(F.col("item_equipped").alias("item_name"), week).agg(
+        F.count(F.lit(1)).alias("matches"), F.sum("won").cast("long").alias("wins")
+    )
+    # One row per item and week: small windows.
+    item = Window.partitionBy("item_name")
+    d = d.select("*", (F.col("wins") / F.col("matches")).alias("win_rate"), (F.sum("wins").over(item) / F.sum("matches").over(item)).alias("center"))
+    reach = 3 * F.sqrt(F.col("center") * (1 - F.col("center")) / F.col("matches"))
+    d = d.select("*", F.greatest(F.col("center") - reach, F.lit(0.0)).alias("lower"), F.least(F.col("center") + reach, F.lit(1.0)).alias("upper"))
+    return d.withColumn("signal", case_label([(F.col("win_rate") > F.col("upper"), "above"), (F.col("win_rate") < F.col("lower"), "below")], "in control"))
+
+
+def skill_adjusted_item_balance(matches: DataFrame) -> DataFrame:
+    """Win rate per item against the rate that the same players reach with other items.
+
+    Matches are counted per player and item first, so a busy account brings one
+    row per item.  A match counts if its player also played with another item.
+    """
+    per = matches.groupBy("player_id", F.col("item_equipped").alias("item_name")).agg(F.count(F.lit(1)).alias("__n"), F.sum("won").alias("__w"))
+    player = Window.partitionBy("player_id")
+    per = per.withColumn("__others", F.sum("__n").over(player) - F.col("__n")).withColumn("__other_wins", F.sum("__w").over(player) - F.col("__w"))
+    fair = F.col("__others") > 0
+    d = per.groupBy("item_name").agg(
+        F.coalesce(F.sum(F.when(fair, F.col("__n"))), F.lit(0)).alias("matches"), F.sum(F.when(fair, F.col("__w"))).alias("__wins"),
+        F.sum(F.when(fair, F.col("__n") * F.col("__other_wins") / F.col("__others"))).alias("__expected"), (F.sum("__w") / F.sum("__n")).alias("raw_win_rate"),
+    )
+    rate, expected = safe_ratio("__wins", "matches"), safe_ratio("__expected", "matches")
+    return d.select("item_name", "matches", rate.alias("win_rate"), expected.alias("expected_rate"), (rate - expected).alias("skill_free_lift"), "raw_win_rate")
+
+
 def premium_gap(balance: DataFrame) -> DataFrame:
     """Unweighted mean win rate of premium against free items and a pay-to-win verdict."""
     d = balance.where(F.col("is_premium").isNotNull()).agg(
@@ -725,3 +757,20 @@ def product_study(spark: SparkSession, tables_dir: str, out_dir: str, fmt: str =
     daily = spark.read.parquet(paths["fact_daily_economy"])
     write_tables({"dim_item": dim_item(t.balance), "dim_player": t.dim_player, "dim_date": dim_date(daily)}, out_dir)
     return daily
+
+
+def product_csv_exchange(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Publish the product marts as CSV under ``out_dir``, and describe each column as read back from the files.
+
+    Each mart is replaced whole.  The calendar is made from the daily table as
+    read back.
+    """
+    t = ProductTables(spark, tables_dir)
+
+    def exchanged(name: str, mart: DataFrame) -> DataFrame:
+        return read_csv(spark, write_tables({name: mart}, out_dir, "csv")[name], mart.schema, multi_line=True)
+
+    read = {"fact_daily_economy": exchanged("fact_daily_economy", t.daily)}
+    for name, mart in {"dim_item": dim_item(t.balance), "dim_player": t.dim_player, "dim_date": dim_date(read["fact_daily_economy"])}.items():
+        read[name] = exchanged(name, mart)
+    return union_all([column_totals(name, df) for name, df in read.items()])

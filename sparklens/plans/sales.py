@@ -446,6 +446,32 @@ def dim_hcp(hcps_clean: DataFrame, rollup: DataFrame, segments: DataFrame, profi
     )
 
 
+def call_response_lag(hcps: DataFrame, calls: DataFrame, prescriptions: DataFrame, lags: int = 4) -> DataFrame:
+    """Extra scripts per extra call, 0 to ``lags - 1`` months after the call, comparing each doctor with itself.
+
+    Counts are whole numbers, so each doctor's spread is summed exactly, times
+    the number of its months.
+    """
+    months = F.sequence(F.lit(PERIOD_START).cast("date"), F.lit(PERIOD_END).cast("date"), F.expr("INTERVAL 1 MONTH"))
+    per = calls.groupBy("hcp_id", F.col("call_month").alias("month")).agg(F.count(F.lit(1)).alias("calls"), F.lit(0).cast("long").alias("scripts"))
+    per = per.unionByName(prescriptions.groupBy("hcp_id", "month").agg(F.lit(0).cast("long").alias("calls"), F.coalesce(F.sum("script_count"), F.lit(0)).alias("scripts")))
+    per = per.where(F.col("month").between(F.lit(PERIOD_START).cast("date"), F.lit(PERIOD_END).cast("date")))
+    in_month = lambda c: F.array(*[F.coalesce(F.sum(F.when(F.month("month") == m, F.col(c))), F.lit(0)) for m in range(1, 13)]).alias(c)
+    none = F.array_repeat(F.lit(0).cast("long"), 12)
+    d = hcps.select("hcp_id").join(per.groupBy("hcp_id").agg(in_month("calls"), in_month("scripts")), "hcp_id", "left")
+    d = d.select(F.coalesce("calls", none).alias("calls"), F.coalesce("scripts", none).alias("scripts"))
+    total = lambda a: F.aggregate(a, F.lit(0).cast("long"), lambda acc, v: acc + v)
+    spread = lambda a, b, n: F.coalesce(F.sum(n * total(F.zip_with(a, b, lambda u, v: u * v)) - total(a) * total(b)), F.lit(0))
+    aggs, rows = [F.count(F.lit(1)).alias("__doctors")], []
+    for lag in range(lags):
+        n = 12 - lag
+        x, y = F.slice("calls", 1, n), F.slice("scripts", lag + 1, n)
+        aggs += [spread(x, x, n).alias(f"__xx{lag}"), spread(x, y, n).alias(f"__xy{lag}"), spread(y, y, n).alias(f"__yy{lag}")]
+        xx, xy, yy = (F.col(f"__{s}{lag}").cast("double") for s in ("xx", "xy", "yy"))
+        rows.append(F.struct(F.lit(lag).alias("lag_months"), (F.col("__doctors") * n).alias("n"), safe_ratio(xy, xx).alias("slope"), safe_ratio(xy, F.sqrt(xx) * F.sqrt(yy)).alias("correlation")))
+    return d.agg(*aggs).select(F.inline(F.array(*rows)))
+
+
 # ------------------------------------------------------------ job inputs
 
 

@@ -18,7 +18,7 @@ def write_tables(
 ) -> dict[str, str]:
     """Write each DataFrame to ``<out_dir>/<name>``, replacing what was there.
 
-    CSV output carries a header row and quotes with ``"``.  Returns the path
+    CSV output carries a header row, quotes with ``"`` and keeps outer spaces.  Returns the path
     written for each table.
     """
     paths = {}
@@ -26,7 +26,8 @@ def write_tables(
         path = f"{out_dir.rstrip('/')}/{name}"
         writer = df.write.mode("overwrite").format(fmt)
         if fmt == "csv":
-            writer = writer.option("header", True).option("escape", '"')
+            writer = writer.option("header", True).option("escape", '"').option("quoteAll", True)
+            writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         writer.save(path)
         paths[name] = path
     return paths

@@ -20,17 +20,19 @@ def table_path(tables_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{tables_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema=None, multi_line: bool = False) -> DataFrame:
     """Read a header CSV.  Blank fields are missing; stray spaces are kept.
 
     Without a schema the column types are inferred, which costs a pass over
-    the file; production jobs pass the declared schema.
+    the file; production jobs pass the declared schema.  With ``multi_line``,
+    texts may hold line breaks, and each file is read by one task.
     """
     reader = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("multiLine", multi_line)
     )
     if schema is None:
         reader = reader.option("inferSchema", True)

@@ -1,14 +1,5 @@
 """Streaming versions of the daily ledger flow and the daily active players."""
 
-from .daily import (
-    daily_active_stream,
-    ledger_daily_flow_stream,
-    ledger_stream_daily_flow,
-    run_upserting,
-    session_stream_daily_active,
-)
+from .daily import ledger_stream_daily_flow, run_upserting, session_stream_daily_active
 
-__all__ = [
-    "daily_active_stream", "ledger_daily_flow_stream", "ledger_stream_daily_flow", "run_upserting",
-    "session_stream_daily_active",
-]
+__all__ = ["ledger_stream_daily_flow", "run_upserting", "session_stream_daily_active"]

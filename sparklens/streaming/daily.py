@@ -1,20 +1,25 @@
 """Incremental daily tables fed by a stream of landed files.
 
-Rows may arrive in any order, late by any amount, and repeated across
-files.  Repeats are removed in streaming state keyed by the record identity
-(no watermark, because no lateness bound exists), the per-day totals are
-kept in aggregation state, and each micro-batch upserts the days it changed
-into the output table: the table is partitioned by date and written with
-dynamic partition overwrite, so a batch replaces exactly the partitions of
-its days.  Replaying a batch after a failure rewrites the same values, and
-the checkpoint makes a restarted query resume where it stopped.
+Rows may arrive in any order, late by any amount, and repeated across files.
+Copies of a record are identical, so they share a date.  Each micro-batch
+therefore lands its rows in a table partitioned by date, and then recomputes
+only the days that it touched, from all rows landed for them.  Nothing is kept
+in streaming state, however long the history grows.
+
+A batch has partitions of its own in the landed table, and a recomputed day
+replaces that day's partition of the output.  Both are the same when a batch is
+repeated after a failure, and the checkpoint makes a restarted query resume
+where it stopped.  Landed files must not change: the source reads each path once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..functions.time import TIMESTAMP_FORMATS, parse_timestamp
 from ..sources.schemas import RAW_SCHEMAS
@@ -37,52 +42,55 @@ def _file_stream(spark: SparkSession, source: str, table: str, max_files_per_tri
     return reader.parquet(source)
 
 
-def _upsert_days(out_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date")
-            .parquet(out_path)
-        )
-
-    return write
-
-
-def ledger_daily_flow_stream(
-    spark: SparkSession, source: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Daily faucet, sink, net and distinct entries of the coin ledger, as a streaming DataFrame (update mode)."""
-    raw = _file_stream(spark, source, "coin_txns", max_files_per_trigger)
-    d = raw.select(
-        "txn_id", "flow", "amount", parse_timestamp("txn_time", ["yyyy-MM-dd HH:mm:ss"]).alias("txn_time")
-    ).where(F.col("txn_time").isNotNull())
-    # Copies of one entry share their txn_id; the first copy seen is kept.
-    d = d.dropDuplicates(["txn_id"])
-    return d.groupBy(F.to_date("txn_time").alias("date")).agg(
-        F.coalesce(F.sum(F.when(F.col("flow") == "source", F.col("amount"))), F.lit(0)).cast("long").alias("faucet_coins"),
-        F.coalesce(F.sum(F.when(F.col("flow") == "sink", F.col("amount"))), F.lit(0)).cast("long").alias("sink_coins"),
-        F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("net_coins"),
-        F.count(F.lit(1)).alias("entries"),
-    )
+def ledger_rows(raw: DataFrame) -> DataFrame:
+    """What the daily coin flow needs of each ledger entry with a valid time."""
+    date = F.to_date(parse_timestamp("txn_time", ["yyyy-MM-dd HH:mm:ss"]))
+    return raw.select("txn_id", "flow", "amount", date.alias("date")).where(F.col("date").isNotNull())
 
 
-def daily_active_stream(
-    spark: SparkSession, source: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Exact distinct players per calendar day of the session stream (update mode)."""
-    raw = _file_stream(spark, source, "sessions", max_files_per_trigger)
-    d = raw.select("player_id", F.to_date(parse_timestamp("session_time", TIMESTAMP_FORMATS)).alias("date")).where(
-        F.col("date").isNotNull()
+def ledger_days(rows: DataFrame) -> DataFrame:
+    """Daily faucet, sink, net and entries of the coin ledger; an entry counts once however often it was landed."""
+    coins = lambda side: F.coalesce(F.sum(F.when(F.col("flow") == side, F.col("amount"))), F.lit(0)).cast("long")
+    return rows.dropDuplicates(["date", "txn_id"]).groupBy("date").agg(
+        coins("source").alias("faucet_coins"), coins("sink").alias("sink_coins"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("net_coins"), F.count(F.lit(1)).alias("entries"),
     )
-    # One state entry per (day, player): a player counts once per day however often seen.
-    d = d.dropDuplicates(["date", "player_id"])
-    return d.groupBy("date").agg(F.count(F.lit(1)).alias("dau"))
 
 
-def run_upserting(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start ``stream`` with per-day upserts into ``out_path``; with ``available_now`` it stops when caught up."""
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_upsert_days(out_path))
+def session_rows(raw: DataFrame) -> DataFrame:
+    """The player and the date of each session with a valid time."""
+    date = F.to_date(parse_timestamp("session_time", TIMESTAMP_FORMATS))
+    return raw.select("player_id", date.alias("date")).where(F.col("date").isNotNull())
+
+
+def session_days(rows: DataFrame) -> DataFrame:
+    """Exact distinct players per day."""
+    return rows.groupBy("date").agg(F.count_distinct("player_id").alias("dau"))
+
+
+def _replace(df: DataFrame, path: str, *partitions: str) -> None:
+    """Write ``df``, replacing exactly the partitions that it has rows for."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
+
+
+def run_upserting(rows: DataFrame, totals: Callable[[DataFrame], DataFrame], work_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Start a query that keeps ``totals`` of all streamed ``rows`` current per ``date``, in ``<work_dir>/table``.
+
+    ``totals`` turns the distinct landed rows of whole days into one row per day.
+    With ``available_now`` the query stops when it has caught up.
+    """
+    landed, schema = f"{work_dir}/landed", StructType([*rows.schema.fields, StructField("batch", LongType())])
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        new = batch.distinct().withColumn("batch", F.lit(batch_id).cast("long"))
+        _replace(new.hint("rebalance", "date"), landed, "date", "batch")
+        stored = batch.sparkSession.read.schema(schema).parquet(landed)
+        # At most one value per calendar day; as literals they prune the partitions that are read.
+        days = [r["date"] for r in stored.where(F.col("batch") == batch_id).select("date").distinct().collect()]
+        if days:
+            _replace(totals(stored.where(F.col("date").isin(days)).drop("batch")), f"{work_dir}/table", "date")
+
+    writer = rows.writeStream.option("checkpointLocation", f"{work_dir}/checkpoint").foreachBatch(apply)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -101,15 +109,13 @@ def read_daily(spark: SparkSession, out_path: str, schema: str, columns) -> Data
 
 def ledger_stream_daily_flow(spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every ledger file available under ``source`` into the upserted daily table and return it."""
-    out, ckpt = f"{work_dir}/table", f"{work_dir}/checkpoint"
-    q = run_upserting(ledger_daily_flow_stream(spark, source, out, ckpt, max_files_per_trigger), out, ckpt)
-    q.awaitTermination()
-    return read_daily(spark, out, LEDGER_DAILY_SCHEMA, ["date", "faucet_coins", "sink_coins", "net_coins", "entries"])
+    rows = ledger_rows(_file_stream(spark, source, "coin_txns", max_files_per_trigger))
+    run_upserting(rows, ledger_days, work_dir).awaitTermination()
+    return read_daily(spark, f"{work_dir}/table", LEDGER_DAILY_SCHEMA, ["date", "faucet_coins", "sink_coins", "net_coins", "entries"])
 
 
 def session_stream_daily_active(spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every session file available under ``source`` into the upserted daily table and return it."""
-    out, ckpt = f"{work_dir}/table", f"{work_dir}/checkpoint"
-    q = run_upserting(daily_active_stream(spark, source, out, ckpt, max_files_per_trigger), out, ckpt)
-    q.awaitTermination()
-    return read_daily(spark, out, ACTIVE_DAILY_SCHEMA, ["date", "dau"])
+    rows = session_rows(_file_stream(spark, source, "sessions", max_files_per_trigger))
+    run_upserting(rows, session_days, work_dir).awaitTermination()
+    return read_daily(spark, f"{work_dir}/table", ACTIVE_DAILY_SCHEMA, ["date", "dau"])

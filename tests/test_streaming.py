@@ -7,9 +7,11 @@ from collections import defaultdict
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from sparklens.sources.schemas import RAW_SCHEMAS
-from sparklens.streaming import ledger_stream_daily_flow, session_stream_daily_active
+from sparklens.streaming import daily, ledger_stream_daily_flow, run_upserting, session_stream_daily_active
 
 
 def _land(spark, folder, name, rows, table):
@@ -70,3 +72,24 @@ def test_session_stream_counts_each_player_once_per_day(spark, tmp_path):
     _land(spark, src, "part-2", b, "sessions")
     out = {r["date"].isoformat(): r["dau"] for r in session_stream_daily_active(spark, src, work).collect()}
     assert out == {"2026-01-05": 2, "2026-01-04": 1}
+
+
+def test_a_batch_that_fails_after_landing_is_applied_once(spark, tmp_path):
+    src, work = str(tmp_path / "sessions"), str(tmp_path / "work")
+    _land(spark, src, "part-1", [(1, 0, 1.0, "2026-01-05 10:00:00"), (2, 0, 1.0, "2026-01-05 10:00:00")], "sessions")
+
+    def broken(rows):
+        raise RuntimeError("stopped between landing and recomputing")
+
+    with pytest.raises(StreamingQueryException):
+        run_upserting(daily.session_rows(daily._file_stream(spark, src, "sessions", None)), broken, work).awaitTermination()
+    assert os.listdir(f"{work}/landed")
+    _land(spark, src, "part-2", [(2, 0, 2.0, "2026-01-05 11:00:00"), (3, 0, 1.0, "2026-01-06 10:00:00")], "sessions")
+    out = {r["date"].isoformat(): r["dau"] for r in session_stream_daily_active(spark, src, work).collect()}
+    assert out == {"2026-01-05": 2, "2026-01-06": 1}
+
+
+def test_files_without_a_valid_time_leave_no_day(spark, tmp_path):
+    src = str(tmp_path / "sessions")
+    _land(spark, src, "part-1", [(1, 0, 1.0, "no time"), (2, 0, 1.0, None)], "sessions")
+    assert session_stream_daily_active(spark, src, str(tmp_path / "work")).collect() == []
