@@ -41,9 +41,3 @@ def case_label(rules: Sequence[tuple[Column, str]], default=None) -> Column:
     if out is None:
         return F.lit(default)
     return out.otherwise(F.lit(default))
-
-
-def nan_to_null(col) -> Column:
-    """Turn NaN into null so downstream comparisons and sorts behave."""
-    c = _c(col)
-    return F.when(~F.isnan(c), c)

@@ -86,8 +86,3 @@ def flag_missing(df: DataFrame, column: str, flag: str) -> DataFrame:
     """Boolean ``flag``: the value is null or empty after stripping white space."""
     c = F.col(column)
     return df.withColumn(flag, F.coalesce(strip_text(c) == F.lit(""), F.lit(True)))
-
-
-def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Drop rows with a null in any of ``columns``."""
-    return df.dropna(subset=list(columns))

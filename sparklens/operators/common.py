@@ -37,13 +37,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return out.drop(*[f"__r_{k}" for k in keys])
 
 
-def one_row_join(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a single-row DataFrame (a global aggregate) to every row.
-
-    The single row is broadcast; its size is one row by construction.
-    """
-    return df.crossJoin(F.broadcast(one_row))
-
 
 def join_group_values(rows: DataFrame, values: DataFrame, by: Sequence[str], how: str = "inner", salts: int = 64) -> DataFrame:
     """Attach one row of ``values`` per group to the ``rows`` of that group, where null matches null.

@@ -115,14 +115,6 @@ def histogram(df: DataFrame, value, bins: int, by: Sequence[str] = (), count_out
     )
 
 
-def share_of_total(df: DataFrame, keys: Sequence[str], count_out: str = "rows", pct_out: str = "pct") -> DataFrame:
-    """Row count per key and its percentage of all rows (the total is a broadcast single row)."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_out))
-    total = df.agg(F.count(F.lit(1)).alias("__total"))
-    return counts.crossJoin(F.broadcast(total)).select(
-        *keys, count_out, (100.0 * F.col(count_out) / F.col("__total")).alias(pct_out)
-    )
-
 
 def latest_valid(df: DataFrame, t: str, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group, the latest ``t`` where ``value`` is non-null, that value, and the count of such rows."""

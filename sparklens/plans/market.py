@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import round_half_even, round_half_up, safe_ratio
 from ..functions.time import decade_label, parse_date
-from ..operators.relational import histogram, top_bottom_by
+from ..operators.clean import sentinel_to_null
+from ..operators.relational import histogram, latest_valid, top_bottom_by
 from ..operators.stats import correlation_matrix, newey_west_slope, ols_simple
 from ..sources import read_table, write_tables
 
@@ -46,12 +47,8 @@ def _running():
 
 def clean_index_monthly(index_monthly: DataFrame) -> DataFrame:
     """Month parsed (null if unparseable); an exact 0.0 becomes null in the eight sentinel columns."""
-    return index_monthly.select(
-        KEY,
-        parse_date("date", ["yyyy-MM-dd"]).alias("month"),
-        "sp500",
-        *[F.when(F.col(c) != 0.0, F.col(c)).alias(c) for c in SENTINEL_COLUMNS],
-    )
+    d = sentinel_to_null(index_monthly, SENTINEL_COLUMNS, 0.0)
+    return d.select(KEY, parse_date("date", ["yyyy-MM-dd"]).alias("month"), "sp500", *SENTINEL_COLUMNS)
 
 
 def vol_monthly_mean(vol_daily: DataFrame) -> DataFrame:
@@ -329,12 +326,8 @@ def latest_valid_values(monthly: DataFrame) -> DataFrame:
     long = monthly.select(
         KEY, "month", F.inline(F.array(*[F.struct(F.lit(m).alias("column_name"), F.col(m).cast("double").alias("value")) for m in MEASURES]))
     )
-    ok = F.col("value").isNotNull() & F.col("month").isNotNull()
-    return long.groupBy(KEY, "column_name").agg(
-        F.max(F.when(ok, F.col("month"))).alias("latest_month"),
-        F.max_by("value", F.when(ok, F.col("month"))).alias("latest_value"),
-        F.count_if(ok).alias("valid_months"),
-    )
+    d = latest_valid(long, "month", "value", [KEY, "column_name"])
+    return d.withColumnsRenamed({"latest_t": "latest_month", "valid_count": "valid_months"})
 
 
 def monthly_return_histogram(features: DataFrame, bins: int = 60) -> DataFrame:

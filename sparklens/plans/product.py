@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import case_label, round_half_even, round_half_up, safe_ratio
 from ..functions.text import title_case
-from ..functions.time import TIMESTAMP_FORMATS, calendar_parts, elapsed_days, parse_timestamp
+from ..functions.time import TIMESTAMP_FORMATS, calendar_parts, elapsed_days, format_date, parse_timestamp
 from ..operators import ml
-from ..operators.clean import dedupe_rows
+from ..operators.clean import dedupe_rows, fill_constant, null_out_of_range
 from ..operators.order import exact_median, roc_auc
 from ..operators.profile import cleaning_audit, column_totals, union_all
 from ..operators.relational import flag_membership
@@ -51,23 +51,23 @@ def _money(c):
 
 def clean_players(players: DataFrame) -> DataFrame:
     """Exact repeats dropped; platform title-cased; install time parsed; missing country/channel -> 'unknown'."""
-    d = dedupe_rows(players)
+    d = fill_constant(dedupe_rows(players), {"country": "unknown", "acquisition_channel": "unknown"})
     return d.select(
         "player_id",
         parse_timestamp("install_date", ISO_TIME).alias("install_date"),
         title_case("platform").alias("platform"),
-        F.coalesce("country", F.lit("unknown")).alias("country"),
-        F.coalesce("acquisition_channel", F.lit("unknown")).alias("acquisition_channel"),
+        "country",
+        "acquisition_channel",
     )
 
 
 def clean_sessions(sessions: DataFrame) -> DataFrame:
     """Exact repeats dropped; two time formats parsed; negative durations become null."""
-    d = dedupe_rows(sessions)
+    d = null_out_of_range(dedupe_rows(sessions), "duration_min", lo=0)
     return d.select(
         "player_id",
         "day_since_install",
-        F.when(F.col("duration_min") >= 0, F.col("duration_min")).alias("duration_min"),
+        "duration_min",
         parse_timestamp("session_time", TIMESTAMP_FORMATS).alias("session_time"),
     )
 
@@ -398,7 +398,7 @@ def daily_active_users(sessions: DataFrame) -> DataFrame:
 def player_activity_readout(sessions: DataFrame) -> DataFrame:
     """Mean and peak daily players, and the share of a period's players seen on a typical day, per month and overall."""
     seen = sessions.where(F.col("session_time").isNotNull()).select("player_id", F.to_date("session_time").alias("date")).distinct()
-    periods = F.explode(F.array(F.date_format("date", "yyyy-MM"), F.lit("ALL"))).alias("period")
+    periods = F.explode(F.array(format_date("date", "yyyy-MM"), F.lit("ALL"))).alias("period")
     daily = seen.groupBy("date").agg(F.count("player_id").alias("__dau")).select("date", "__dau", periods)
     days = daily.groupBy("period").agg(
         F.count(F.lit(1)).alias("active_days"), F.avg("__dau").alias("mean_dau"), F.max("__dau").alias("peak_dau"),

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import round_half_even, round_half_up, safe_ratio
 from ..functions.text import strip_text
-from ..functions.time import DATE_FORMATS, parse_date
+from ..functions.time import DATE_FORMATS, floor_time, parse_date
 from ..operators import ml
-from ..operators.clean import dedupe_by_key, drop_out_of_range, flag_missing, impute_group_median, impute_median
+from ..operators.clean import dedupe_by_key, drop_out_of_range, flag_missing, impute_group_median, impute_median, null_out_of_range
 from ..operators.common import join_null_safe
 from ..operators.order import top_share
 from ..operators.profile import cleaning_audit
@@ -76,7 +76,7 @@ def clean_calls(calls: DataFrame) -> DataFrame:
     )
     d = impute_group_median(d, "duration_min", ["call_type"])
     return d.select(
-        "call_id", "rep_id", "hcp_id", "call_date", F.trunc("call_date", "month").alias("call_month"), "call_type",
+        "call_id", "rep_id", "hcp_id", "call_date", floor_time("call_date", "month").alias("call_month"), "call_type",
         "duration_min",
     )
 
@@ -104,9 +104,7 @@ def clean_prescriptions(prescriptions: DataFrame) -> DataFrame:
 
 def clean_hcps(hcps: DataFrame) -> DataFrame:
     """Potential above 100 becomes null; ``potential_filled`` uses the global exact median."""
-    d = hcps.withColumn(
-        "potential_score", F.when(F.col("potential_score") <= POTENTIAL_MAX, F.col("potential_score"))
-    )
+    d = null_out_of_range(hcps, "potential_score", hi=POTENTIAL_MAX)
     d = impute_median(d, "potential_score", "potential_filled")
     return d.select("hcp_id", "hcp_name", "specialty", "region_id", "potential_score", "potential_filled", "decile")
 
