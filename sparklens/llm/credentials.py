@@ -11,8 +11,16 @@ from pyspark.sql import functions as F
 ASSIGN = r"""(?:(?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
-#: A run of 16 or more key characters with a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}"
+#: Padding belongs to a string only at its end: after any other "=" a new string starts, such as the value in NAME=VALUE.
+PADDING = r"(?:=+(?![A-Za-z0-9+/_=-]))?"
+_SLASHED = r"(?<![A-Za-z0-9+/])(?=[A-Za-z0-9]*[+/])(?=[A-Za-z+/]*[0-9])"
+#: Strings of 16 or more characters of one encoding with a digit among them.  A path can be read in several ways, the
+#: likeliest first: as one string with slashes, as parts between slashes, and as parts with slashes between hyphens.
+CANDIDATES = (
+    _SLASHED + r"(?<![_-])[A-Za-z0-9+/]{16,}+(?![_-])" + PADDING,
+    r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{16,}+" + PADDING,
+    _SLASHED + r"(?:(?<=[_-])[A-Za-z0-9+/]{16,}+|[A-Za-z0-9+/]{16,}+(?=[_-]))" + PADDING,
+)
 KINDS = ("assign", "access", "hex", "random")
 #: Encodings from the narrowest to the widest: the form of a string, and its characters in order.
 DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -93,10 +101,11 @@ def randomness(value: Column) -> Column:
 
 
 def _candidates(text: Column) -> Column:
-    """start, kind, end, band and p of every string that could be a key."""
-    found = _matches(text, CANDIDATE, 0, lambda at, match, _: F.struct(at.alias("start"), F.lit(3).alias("kind"), (at + F.length(match)).alias("end"), match.alias("value")))
+    """start, kind, end, reading, band and p of every string that could be a key; reading is a place in CANDIDATES."""
+    fields = lambda reading: lambda at, match, _: F.struct(at.alias("start"), F.lit(3).alias("kind"), (at + F.length(match)).alias("end"), F.lit(reading).alias("reading"), match.alias("value"))
+    found = F.concat(*[_matches(text, pattern, 0, fields(reading)) for reading, pattern in enumerate(CANDIDATES)])
     band = lambda x: sum((F.length(x["value"]) >= edge).cast("int") for edge in BANDS)
-    tested = F.transform(found, lambda x: F.struct(x["start"], x["kind"], x["end"], band(x).alias("band"), randomness(x["value"]).alias("p")))
+    tested = F.transform(found, lambda x: F.struct(x["start"], x["kind"], x["end"], x["reading"], band(x).alias("band"), randomness(x["value"]).alias("p")))
     return F.filter(tested, lambda x: x["p"].isNotNull())
 
 
@@ -126,19 +135,24 @@ def secret_spans(text: Column, levels: list[float]) -> Column:
     * access: a cloud access key of 16 or more characters
     * hex: 32 or more lower-case hexadecimal digits
 
-    A random string is one that ``levels`` does not dismiss and that no known
-    form overlaps.  A null text has no spans.
+    A random string is one that ``levels`` does not dismiss and that neither a
+    known form nor a random string of a likelier reading overlaps.  A null text
+    has no spans.
     """
     text = F.coalesce(text.cast("string"), F.lit(""))
     known = F.concat(_spans(text, ASSIGN, 0, 1, 8), _spans(text, ACCESS, 1), _spans(text, HEX, 2))
     level = F.array(*map(F.lit, levels))
     both = F.struct(known.alias("known"), _candidates(text).alias("tested"))
 
-    def join(x: Column) -> Column:
-        kept = F.filter(x["tested"], lambda c: (c["p"] > F.element_at(level, c["band"] + 1)) & ~F.exists(x["known"], lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])))
-        return F.array_sort(F.concat(x["known"], F.transform(kept, lambda c: F.struct(c["start"], c["kind"], c["end"]))))
+    def add(reading: int, x: Column) -> Column:
+        kept = F.filter(x["tested"], lambda c: (c["reading"] == reading) & (c["p"] > F.element_at(level, c["band"] + 1)) & ~F.exists(x["known"], lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])))
+        return F.struct(F.concat(x["known"], F.transform(kept, lambda c: F.struct(c["start"], c["kind"], c["end"]))).alias("known"), x["tested"].alias("tested"))
 
-    return F.transform(F.array(both), join)[0]
+    step = lambda reading: lambda x: add(reading, x)
+    found = F.array(both)
+    for reading in range(len(CANDIDATES)):
+        found = F.transform(found, step(reading))
+    return F.array_sort(found[0]["known"])
 
 
 def redact(text: Column, spans: Column, mark: str = "[REDACTED]") -> Column:
