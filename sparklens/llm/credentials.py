@@ -5,6 +5,8 @@ Everything here is Column expressions, so the scan stays inside the JVM.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,12 +15,12 @@ ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 #: Padding belongs to a string only at its end: after any other "=" a new string starts, such as the value in NAME=VALUE.
 PADDING = r"(?:=+(?![A-Za-z0-9+/_=-]))?"
-_SLASHED = r"(?<![A-Za-z0-9+/])(?=[A-Za-z0-9]*[+/])(?=[A-Za-z+/]*[0-9])"
-#: Strings of 16 or more characters of one encoding with a digit among them.  A path can be read in several ways, the
+_SLASHED = r"(?<![A-Za-z0-9+/])(?=[A-Za-z0-9]*[+/])"
+#: Strings of 16 or more characters of one encoding.  A path can be read in several ways, the
 #: likeliest first: as one string with slashes, as parts between slashes, and as parts with slashes between hyphens.
 CANDIDATES = (
     _SLASHED + r"(?<![_-])[A-Za-z0-9+/]{16,}+(?![_-])" + PADDING,
-    r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{16,}+" + PADDING,
+    r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{16,}+" + PADDING,
     _SLASHED + r"(?:(?<=[_-])[A-Za-z0-9+/]{16,}+|[A-Za-z0-9+/]{16,}+(?=[_-]))" + PADDING,
 )
 KINDS = ("assign", "access", "hex", "random")
@@ -28,12 +30,20 @@ ENCODINGS = (
     ("^[0-9]+$", None),
     ("^[0-9a-f]+$", DIGITS + LOWER[:6]),
     ("^[0-9A-F]+$", DIGITS + UPPER[:6]),
+    ("^[a-z]+$", LOWER),
+    ("^[A-Z]+$", UPPER),
+    ("^[A-Za-z]+$", UPPER + LOWER),
     ("^[A-Z2-7]+=*$", UPPER + DIGITS[2:8]),
     ("^[0-9a-z]+$", DIGITS + LOWER),
     ("^[0-9A-Z]+$", DIGITS + UPPER),
     ("^[0-9A-Za-z_-]+=*$", UPPER + LOWER + DIGITS + "-_"),
     ("^[0-9A-Za-z+/]+=*$", UPPER + LOWER + DIGITS + "+/"),
 )
+#: The 100 pairs of letters that are most common in English, French, German and Spanish words; 87 in 100 pairs there are among them.
+WORD_PAIRS = (
+    "a[acdeinrstu]|b[elo]|c[hio]|d[eio]|e[acdeilnorstuz]|g[ae]|h[aeiost]|i[acenot]|j[a]|k[e]|"
+    "l[aeily]|m[ei]|n[abcdeghilorst]|o[finrsu]|p[af]|q[u]|r[aert]|s[aceht]|t[aehiorz]|u[enx]|v[ei]|w[h]|z[u]"
+)
 #: Strings are compared with strings of like length: from 16, 24, 40 and 64 characters on.
 BANDS = (24, 40, 64)
 
@@ -61,6 +71,11 @@ def _spans(text: Column, pattern: str, kind: int, group: int = 0, least: int = 0
     return F.transform(F.filter(found, lambda x: x["size"] >= least), lambda x: F.struct(x["start"], x["kind"], x["end"]))
 
 
+def _word_pair_share(alphabet: str) -> float:
+    """The share of WORD_PAIRS, in any case, among all pairs of characters of ``alphabet``."""
+    return sum(bool(re.fullmatch(WORD_PAIRS, (a + b).lower())) for a in alphabet for b in alphabet) / max(1, len(alphabet) ** 2)
+
+
 def _tail(z: Column) -> Column:
     """The share of a normal distribution above ``z``, by a logistic curve."""
     return 1 / (1 + F.exp(F.least(F.lit(700.0), 1.5976 * z + 0.07056 * F.pow(z, 3))))
@@ -71,14 +86,16 @@ def randomness(value: Column) -> Column:
 
     Three tests are made on the places of the characters in the encoding's
     alphabet: chi-squared for even use of the alphabet, the number of runs above
-    and below its middle, and correlation between neighbours.  The smallest
-    p-value counts, multiplied by their number.
+    and below its middle, and correlation between neighbours.  A fourth tells
+    words by their many common pairs of letters, with Chernoff's bound.  The
+    smallest p-value counts, multiplied by their number.
     """
     alphabet = F.coalesce(*[F.when(value.rlike(form), F.lit(chars or "")) for form, chars in ENCODINGS], F.lit(""))
+    usual = F.element_at(F.create_map(*[F.lit(x) for _, chars in ENCODINGS for x in (chars or "", _word_pair_share(chars or ""))]), alphabet)
     body = F.rtrim(F.translate(value, "=", " "))
     codes = F.transform(F.split(body, ""), lambda c: F.position(c, alphabet).cast("double"))
     n, size = F.length(body).cast("double"), F.length(alphabet).cast("double")
-    state = F.struct(codes.alias("x"), n.alias("n"), size.alias("a"))
+    state = F.struct(codes.alias("x"), n.alias("n"), size.alias("a"), F.regexp_count(F.lower(body), F.lit(f"(?={WORD_PAIRS})")).cast("double").alias("common"), usual.alias("usual"))
 
     def battery(s: Column) -> Column:
         x, n, a = s["x"], s["n"], s["a"]
@@ -95,7 +112,10 @@ def randomness(value: Column) -> Column:
         mean = (a + 1) / 2
         lagged = total(F.transform(pairs, lambda p: (p["u"] - mean) * (p["v"] - mean)))
         serial = 2 * _tail(F.abs(lagged) / F.sqrt(n - 1) / ((a * a - 1) / 12))
-        return F.least(F.lit(1.0), 3 * F.least(chi, runs, serial))
+        share, usual = s["common"] / (n - 1), s["usual"]
+        rare = F.greatest(1 - share, F.lit(1e-9))
+        words = F.when(share > usual, F.exp(-(n - 1) * (share * F.log(share / usual) + rare * F.log(rare / (1 - usual))))).otherwise(1.0)
+        return F.least(F.lit(1.0), 4 * F.least(chi, runs, serial, words))
 
     return F.when(alphabet != "", F.transform(F.array(state), battery)[0])
 
