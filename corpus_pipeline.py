@@ -25,14 +25,15 @@ def _with_text(docs: DataFrame, text: Column) -> DataFrame:
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents whose text is clearly in one of the languages of the labelled ones.
 
-    Texts that are null or have no letter go.  Without any label, all others stay.
+    Texts that are null or have no letter go, and so do those whose words are far
+    less probable than in the labelled documents of the nearest language.  Without any label, all others stay.
     """
     keys = langid.vocabulary_keys()
     languages, shares = langid.fit_languages(docs, keys)
     if not languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     whole = docs.select(F.struct("*").alias("document"), "text")  # no column of the documents can clash with the result's
-    found = langid.identify(whole, keys, languages, shares, keep=["document"])
+    found = langid.identify(whole, keys, languages, shares, keep=["document"], usual=langid.usual_rates(docs, keys, languages))
     return found.where((F.col("lang_pred") != langid.UNKNOWN) & (F.col("score") >= 0.5)).select("document.*")
 
 

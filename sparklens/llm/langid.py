@@ -24,7 +24,12 @@ from .tokens import text_groups
 #: Pieces of up to 8 bytes fit a 64-bit key.  Longer words are scored in parts of WORD bytes.
 PIECE, WORD = 8, 32
 LETTER = regex.compile(r"\p{L}")
+#: Codes with digits, and all other characters than letters.
+NO_LETTERS = regex.compile(r"(?<![A-Za-z])[A-Za-z]*+[0-9][A-Za-z0-9]*|[^\p{L}\p{M}]+")
 UNKNOWN = "und"
+#: How far below its language's own documents a text may be: so many standard deviations, and a quarter of the
+#: probability per byte at least, as names, codes and quotations lower it too.
+DEVIATIONS, LEAST_GAP = 5, np.log(4)
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -112,41 +117,96 @@ class Lattice:
         return counts
 
 
-def fit_languages(docs: DataFrame, keys: np.ndarray, sample_docs: int = 400, rounds: int = 4) -> tuple[list[str], np.ndarray]:
-    """The languages of ``docs`` (doc_id, text, lang) and a piece probability for each, as columns.
+def _totals(texts: list[str], keys: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log-probability of each text in every language, and the bytes of its words."""
+    words, places, owners = distinct_words(texts)
+    total = np.zeros((len(texts), max(1, shares.shape[1])))
+    if len(words):
+        scores = np.concatenate([Lattice(words[at : at + 50_000], keys).scores(shares) for at in range(0, len(words), 50_000)])
+        for column in range(shares.shape[1]):
+            total[:, column] = np.bincount(owners, scores[places, column], len(texts))
+    return total, np.bincount(owners, (words != 0).sum(axis=1)[places], len(texts))
 
-    At most ``sample_docs`` documents of a language are learned from, picked by
-    a hash of their id.  Expectation and maximisation run in one task for each
-    language.  Rows without text or lang teach nothing.
-    """
+
+def _far_below(rates: np.ndarray, length: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    mean, between, within = usual.T
+    return (length == 0) | (rates < mean - np.maximum(LEAST_GAP, DEVIATIONS * np.sqrt(between + within / np.maximum(length, 1))))
+
+
+def _learn(texts: list[str], keys: np.ndarray, rounds: int) -> np.ndarray:
+    """The probability of each piece in ``texts``, as one column, by expectation and maximisation."""
+    words, places, _ = distinct_words(texts)
+    weights = np.bincount(places, minlength=len(words)).astype(float)
+    lattice, share = Lattice(words, keys), np.full((len(keys), 1), 1 / len(keys))
+    for _ in range(rounds):
+        counts = lattice.expected_counts(share, weights) + 0.01
+        share = (counts / counts.sum())[:, None]
+    return share
+
+
+def _sample(docs: DataFrame, sample_docs: int) -> DataFrame:
+    """lang and text of up to ``sample_docs`` documents of each language, picked by a hash of their id."""
     ids = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang")
     # Only ids whose hash lies in the lowest part, which holds about twice the sample, are ranked.
     sizes = ids.groupBy("lang").agg(F.count("*").alias("all"))
     ids = ids.join(F.broadcast(sizes), "lang").where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= (2 * sample_docs + 100) / F.col("all"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = ids.withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_docs).select("doc_id", "lang")
-    sample = docs.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").select("lang", "text")
+    return docs.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").select("lang", "text")
+
+
+def fit_languages(docs: DataFrame, keys: np.ndarray, sample_docs: int = 400, rounds: int = 4) -> tuple[list[str], np.ndarray]:
+    """The languages of ``docs`` (doc_id, text, lang) and a piece probability for each, as columns.
+
+    At most ``sample_docs`` documents of a language are learned from, picked by
+    a hash of their id.  Expectation and maximisation run in one task for each
+    language.  Rows without text or lang teach nothing.
+    """
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
-        words, places, _ = distinct_words([t for t in rows["text"] if t])
-        weights = np.bincount(places, minlength=len(words)).astype(float)
-        lattice, share = Lattice(words, keys), np.full((len(keys), 1), 1 / len(keys))
-        for _ in range(rounds):
-            counts = lattice.expected_counts(share, weights) + 0.01
-            share = (counts / counts.sum())[:, None]
+        share = _learn([t for t in rows["text"] if t], keys, rounds)
         return pd.DataFrame({"lang": [rows["lang"].iloc[0]], "share": [share[:, 0].astype("<f8").tobytes()]})
 
-    fitted = sample.groupBy("lang").applyInPandas(fit, "lang string, share binary").orderBy("lang").collect()
+    fitted = _sample(docs, sample_docs).groupBy("lang").applyInPandas(fit, "lang string, share binary").orderBy("lang").collect()
     return [r["lang"] for r in fitted], np.stack([np.frombuffer(r["share"], "<f8") for r in fitted], axis=1) if fitted else np.zeros((len(keys), 0))
 
 
-def identify(docs: DataFrame, keys: np.ndarray, languages: list[str], shares: np.ndarray, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def usual_rates(docs: DataFrame, keys: np.ndarray, languages: list[str], sample_docs: int = 400, rounds: int = 4) -> np.ndarray:
+    """What a language's own documents reach: a row for each of ``languages``.
+
+    It has the mean log-probability per byte of words without other characters than letters, its variance between documents,
+    and the variance that each byte adds within one.  Half of the documents that
+    ``fit_languages`` would take are measured after learning from the others.  A
+    language with fewer than four documents has no bound.
+    """
+
+    def measure(rows: pd.DataFrame) -> pd.DataFrame:
+        texts = sorted(NO_LETTERS.sub(" ", t) for t in rows["text"] if t and LETTER.search(t))
+        words, places, owners = distinct_words(texts[1::2])
+        found = [-np.inf, 0.0, 0.0]
+        if len(texts) >= 4:
+            size = (words != 0).sum(axis=1)[places]
+            scores = Lattice(words, keys).scores(_learn(texts[::2], keys, rounds))[places, 0]
+            rates = np.bincount(owners, scores) / np.bincount(owners, size)
+            found = [rates.mean(), rates.var(ddof=1), ((scores - rates.mean() * size) ** 2).sum() / size.sum()]
+        return pd.DataFrame([[rows["lang"].iloc[0], *map(float, found)]], columns=["lang", "mean", "between", "within"])
+
+    rates = {r["lang"]: r[1:] for r in _sample(docs, sample_docs).groupBy("lang").applyInPandas(measure, "lang string, mean double, between double, within double").collect()}
+    return np.array([rates[name] for name in languages]).reshape(-1, 3)
+
+
+def identify(docs: DataFrame, keys: np.ndarray, languages: list[str], shares: np.ndarray, keep: Sequence[str] = ("doc_id",), usual: np.ndarray | None = None) -> DataFrame:
     """The columns ``keep``, lang_pred and score of every row of ``docs``; only the column text is looked at.
 
     The score is the language's share of the probability of the whole text, all
     languages being equally likely beforehand.  A text that is null or has no
     letter is ``und`` with score 0, and so is every text if nothing was learned.
     Repeated rows and nulls in other columns are kept.
+
+    With the ``usual`` rates of the languages, a text is ``und`` with score 0 too
+    if its words are over DEVIATIONS standard deviations less probable than those
+    of its best language's own documents, and their bytes under a quarter as
+    probable, even without digits and signs.
     """
     shared = docs.sparkSession.sparkContext.broadcast((keys, shares))
 
@@ -154,13 +214,13 @@ def identify(docs: DataFrame, keys: np.ndarray, languages: list[str], shares: np
         keys, shares = shared.value
         for group in text_groups(batches):
             texts = [t if t and len(languages) and LETTER.search(t) else "" for t in group.column("text").to_pylist()]
-            words, places, owners = distinct_words(texts)
-            total = np.zeros((len(texts), max(1, len(languages))))
-            if len(words):
-                scores = np.concatenate([Lattice(words[at : at + 50_000], keys).scores(shares) for at in range(0, len(words), 50_000)])
-                for column in range(len(languages)):
-                    total[:, column] = np.bincount(owners, scores[places, column], len(texts))
+            total, length = _totals(texts, keys, shares)
             best = total.argmax(axis=1)
+            if usual is not None and len(languages):
+                low = np.flatnonzero(_far_below(total.max(axis=1) / np.maximum(length, 1), length, usual[best]))
+                letters, length = _totals([NO_LETTERS.sub(" ", texts[i]) for i in low], keys, shares)
+                for i in low[_far_below(letters.max(axis=1) / np.maximum(length, 1), length, usual[letters.argmax(axis=1)])]:
+                    texts[i] = ""
             score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
             names = [languages[b] if t else UNKNOWN for t, b in zip(texts, best)]
             yield pa.RecordBatch.from_arrays(
