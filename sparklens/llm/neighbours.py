@@ -16,6 +16,8 @@ from .vectors import matrix, nearest, one_per_id, usable
 NODES_PER_PART = 5_000
 EDGE = np.dtype([("node", "<i8"), ("other", "<i8"), ("score", "<f4")])
 PACKED = "part int, data binary"
+#: Packed rows, and how many of them were not there before.
+COUNTED = PACKED + ", changed long"
 
 
 def _letter(width: int) -> np.dtype:
@@ -58,6 +60,12 @@ def _best(edges: np.ndarray, size: int) -> np.ndarray:
     return edges[place < size]
 
 
+def _new(edges: np.ndarray, old: np.ndarray) -> int:
+    """How many of ``edges`` are not among ``old``."""
+    key = lambda e: e["node"].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + e["other"].astype(np.uint64)
+    return int((~np.isin(key(edges), key(old))).sum())
+
+
 def _groups(rows: np.ndarray):
     """The rows of each node, given rows in the order of their nodes."""
     first = np.flatnonzero(np.diff(rows["node"], prepend=rows["node"][:1] - 1)).tolist() if len(rows) else []
@@ -88,10 +96,18 @@ class Graph:
 
         return nodes.mapInPandas(pack, PACKED)
 
-    def _merge(self, tables: DataFrame, name: str) -> DataFrame:
+    def _merge(self, lists: DataFrame | None, found: DataFrame, name: str) -> DataFrame:
+        """The best of ``lists`` and ``found``, and how many are not in ``lists``."""
         size = self.size
-        keep = lambda rows: pd.DataFrame({"part": rows["part"].iloc[:1], "data": [_best(_read(rows, EDGE), size).tobytes()]})
-        return self.folder.save(tables.groupBy("part").applyInPandas(keep, PACKED), name)
+
+        def keep(rows: pd.DataFrame) -> pd.DataFrame:
+            best = _best(_read(rows, EDGE), size)
+            return pd.DataFrame({"part": rows["part"].iloc[:1], "data": [best.tobytes()], "changed": [_new(best, _read(rows[rows["old"]], EDGE))]})
+
+        tables = found.withColumn("old", F.lit(False))
+        if lists is not None:
+            tables = tables.union(lists.select("part", "data", F.lit(True)))
+        return self.folder.save(tables.groupBy("part").applyInPandas(keep, COUNTED), name)
 
     def start(self, trees: int, leaf: int) -> DataFrame:
         """First lists: all pairs within cells of vectors that lean to the same random directions, in several trees."""
@@ -127,7 +143,7 @@ class Graph:
         # A cell far over the intended size is cut by the order of its pieces, so that no task gets too much.
         before = F.sum("size").over(Window.partitionBy("tree", "cell").orderBy(F.xxhash64("data")).rowsBetween(Window.unboundedPreceding, -1))
         dealt = dealt.withColumn("cut", F.floor(F.coalesce(before, F.lit(0)) / (2 * leaf)))
-        return self._merge(dealt.groupBy("tree", "cell", "cut").applyInPandas(pairs, PACKED), "lists-0")
+        return self._merge(None, dealt.groupBy("tree", "cell", "cut").applyInPandas(pairs, PACKED), "lists-0")
 
     def letters(self, lists: DataFrame, name: str) -> DataFrame:
         """For every node, the vectors of its neighbours in both directions."""
@@ -152,6 +168,7 @@ class Graph:
             out["node"], out["other"], out["bound"], out["vector"] = both["other"], both["node"], bound[at], known["vector"][at]
             return _dealt(out, parts)
 
+        lists = lists.select("part", "data")
         both = lists.withColumn("own", F.lit(True)).union(lists.mapInPandas(turn, PACKED + ", own boolean"))
         sent = both.groupBy("part").cogroup(self.vectors.groupBy("part")).applyInPandas(write, PACKED)
         order = lambda rows: pd.DataFrame({"part": rows["part"].iloc[:1], "data": [(x := _read(rows, kind))[np.argsort(x["node"], kind="stable")].tobytes()]})
@@ -174,15 +191,26 @@ class Graph:
                     if out:
                         yield _dealt(np.concatenate(out), parts)
 
-        merged = self._merge(lists.union(letters.mapInPandas(introduce, PACKED)), f"lists-{turn}")
+        merged = self._merge(lists, letters.mapInPandas(introduce, PACKED), f"lists-{turn}")
         self.folder.drop(f"letters-{turn}")
+        self.folder.drop(f"lists-{turn - 1}")
         return merged
 
-    def search(self, lists: DataFrame, beam: int, hops: int) -> DataFrame:
+    def settle(self, lists: DataFrame, settled: float) -> DataFrame:
+        """Passes of NN-descent until one changes no more than the share ``settled`` of all list entries."""
+        turn, changed = 0, self.count * self.size
+        while changed > settled * self.count * self.size:
+            turn += 1
+            lists = self.descend(lists, turn)
+            changed = lists.agg(F.sum("changed")).first()[0]
+        return lists
+
+    def search(self, lists: DataFrame, beam: int, k: int) -> DataFrame:
         """node and other: the best nodes found from each query node on, which starts at its own neighbours.
 
         At every hop a query visits the best ``beam`` nodes that it has not been
-        to, and takes their neighbours into its list.
+        to, and takes their neighbours into its list.  The search ends when a hop
+        brings no query a new one among its best ``k``.
         """
         letters, parts, width, kind = self.letters(lists, "letters"), self.parts, self.width, _letter(self.width + 1)
         keep = 4 * beam
@@ -218,22 +246,25 @@ class Graph:
                 fresh = np.flatnonzero(~old["visited"][a:b])[:beam]
                 seen.update(zip(old["node"][a:b][old["visited"][a:b]].tolist(), old["other"][a:b][old["visited"][a:b]].tolist()))
                 seen.update(zip(old["node"][a:b][fresh].tolist(), old["other"][a:b][fresh].tolist()))
-            return _state(key[0], new, [pair in seen for pair in zip(new["node"].tolist(), new["other"].tolist())])
+            return _state(key[0], new, [pair in seen for pair in zip(new["node"].tolist(), new["other"].tolist())], _new(_best(new, k), _best(old, k)))
 
-        def _state(part: int, edges: np.ndarray, visited) -> pd.DataFrame:
+        def _state(part: int, edges: np.ndarray, visited, changed: int) -> pd.DataFrame:
             out = np.empty(len(edges), state)
             out["node"], out["other"], out["score"], out["visited"] = edges["node"], edges["other"], edges["score"], visited
-            return pd.DataFrame({"part": [part], "data": [out.tobytes()]})
+            return pd.DataFrame({"part": [part], "data": [out.tobytes()], "changed": [changed]})
 
         def begin(key, lists: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
             edges, own = _read(lists, EDGE), _read(vectors, kind)
-            return _state(key[0], edges[np.isin(edges["node"], own["node"][own["bound"] > 0])], False)
+            return _state(key[0], edges[np.isin(edges["node"], own["node"][own["bound"] > 0])], False, 1)
 
-        known = self.folder.save(lists.groupBy("part").cogroup(self.vectors.groupBy("part")).applyInPandas(begin, PACKED), "found-0")
-        for hop in range(1, hops + 1):
+        known = self.folder.save(lists.groupBy("part").cogroup(self.vectors.groupBy("part")).applyInPandas(begin, COUNTED), "found-0")
+        hop = 0
+        while known.agg(F.sum("changed")).first()[0]:
+            hop += 1
             asks = known.groupBy("part").cogroup(self.vectors.groupBy("part")).applyInPandas(ask, PACKED)
             found = asks.groupBy("part").cogroup(letters.groupBy("part")).applyInPandas(answer, PACKED)
-            known = self.folder.save(known.groupBy("part").cogroup(found.groupBy("part")).applyInPandas(join, PACKED), f"found-{hop}")
+            known = self.folder.save(known.groupBy("part").cogroup(found.groupBy("part")).applyInPandas(join, COUNTED), f"found-{hop}")
+            self.folder.drop(f"found-{hop - 1}")
 
         def unpack(batches):
             for rows in batches:
@@ -248,7 +279,7 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, list[slice]]:
     return values[first], [slice(a, b) for a, b in zip(first, [*first[1:], len(values)])]
 
 
-def approximate_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, size: int = 32, trees: int = 10, leaf: int = 4096, turns: int = 1, beam: int = 32, hops: int = 3) -> DataFrame:
+def approximate_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, size: int = 32, trees: int = 10, leaf: int = 4096, settled: float = 0.001, beam: int = 32) -> DataFrame:
     """query_id, rank, vec_id and score of about the ``k`` largest inner products of each query with all other vectors.
 
     ``vectors`` has vec_id and vector; ``is_query`` is a condition on vec_id.
@@ -260,7 +291,8 @@ def approximate_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, si
     Equal vectors are one node of the graph, which stands for their smallest
     ids; larger ones could not be among the ``k`` best.  Nodes have ``size``
     neighbours.  Lists begin with all pairs in cells of about ``leaf`` vectors in
-    ``trees`` random divisions and are improved in ``turns`` passes.
+    ``trees`` random divisions and are improved until a pass changes no more than
+    the share ``settled`` of them.  Searches go on until a hop improves none.
     """
     folder = WorkFolder(vectors.sparkSession, "neighbours")
     nonzero = F.exists("vector", lambda x: x != 0)
@@ -275,10 +307,8 @@ def approximate_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, si
     pairs = nodes.where("asked").select(F.col("vec_id").alias("node"), F.col("vec_id").alias("other"))
     if count > 1:
         graph = Graph(nodes, count, width, largest, folder, size)
-        lists = graph.start(trees, leaf)
-        for turn in range(1, turns + 1):
-            lists = graph.descend(lists, turn)
-        pairs = pairs.union(graph.search(lists, beam, hops)).distinct()
+        lists = graph.settle(graph.start(trees, leaf), settled)
+        pairs = pairs.union(graph.search(lists, beam, k + 1)).distinct()
     product = F.aggregate(F.zip_with("a", "b", lambda x, y: F.coalesce(x.cast("double") * y.cast("double"), F.lit(0.0))), F.lit(0.0), lambda acc, x: acc + x)
     scored = pairs.join(nodes.select(F.col("vec_id").alias("node"), F.col("vector").alias("a")), "node").join(nodes.select(F.col("vec_id").alias("other"), F.col("vector").alias("b")), "other")
     best = nearest(scored.select(F.col("node").alias("query_id"), F.col("other").alias("vec_id"), product.alias("score")), k + 1)

@@ -67,3 +67,13 @@ def test_recall_on_random_directions(spark):
         scores[r["query_id"]] = -9
         hits += len(set(np.argsort(-scores)[:10].tolist()) & set(r["ids"]))
     assert len(found) == 150 and hits >= 0.9 * 1500
+
+
+def test_poor_first_lists_are_improved_until_they_settle(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(6000, 12))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, vector array<double>")
+    found = approximate_neighbours(table, F.col("vec_id") % 40 == 0, k=10, size=10, trees=3, leaf=20, beam=4).groupBy("query_id").agg(F.collect_set("vec_id").alias("ids")).collect()
+    hits = sum(len(set(np.argsort(-(x @ x[r["query_id"]]))[1:11].tolist()) & set(r["ids"])) for r in found)
+    assert len(found) == 150 and hits >= 0.9 * 1500
