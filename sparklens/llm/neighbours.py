@@ -14,6 +14,8 @@ from .vectors import matrix, nearest, one_per_id, usable
 
 #: Nodes whose lists one task holds at a time.
 NODES_PER_PART = 5_000
+#: Very long vectors that every query is compared with.
+LONGEST = 1024
 EDGE = np.dtype([("node", "<i8"), ("other", "<i8"), ("score", "<f4")])
 PACKED = "part int, data binary"
 #: Packed rows, and how many of them were not there before.
@@ -21,8 +23,8 @@ COUNTED = PACKED + ", changed long"
 
 
 def _letter(width: int) -> np.dtype:
-    """What ``other`` tells ``node`` about itself: its vector, and the score that its last neighbour has."""
-    return np.dtype([("node", "<i8"), ("other", "<i8"), ("bound", "<f4"), ("vector", "<f2", (width,))])
+    """What ``other`` tells ``node`` about itself: its vector, what to multiply it by, and the score that its last neighbour has."""
+    return np.dtype([("node", "<i8"), ("other", "<i8"), ("bound", "<f4"), ("length", "<f4"), ("vector", "<f2", (width,))])
 
 
 def _part(nodes: np.ndarray, parts: int) -> np.ndarray:
@@ -75,21 +77,26 @@ def _groups(rows: np.ndarray):
 class Graph:
     """Lists of near neighbours for every node, in packed tables of the work folder."""
 
-    def __init__(self, nodes: DataFrame, count: int, width: int, square: float, folder: WorkFolder, size: int):
+    def __init__(self, nodes: DataFrame, count: int, width: int, scale: float, folder: WorkFolder, size: int):
         self.count, self.width, self.size, self.folder = count, width, size, folder
-        self.parts, self.longest = max(1, ceil(count / NODES_PER_PART)), max(square, 1e-300) ** 0.5
+        self.parts, self.scale = max(1, ceil(count / NODES_PER_PART)), scale
         self.vectors = folder.save(self._packed_vectors(nodes), "vectors")
 
     def _packed_vectors(self, nodes: DataFrame) -> DataFrame:
-        """Every node's vector with one more component, which brings all to length one; bound is 1 for queries."""
-        width, parts, longest, kind = self.width, self.parts, self.longest, _letter(self.width + 1)
+        """Every node's vector with one more component, which brings all to length one; bound is 1 for queries.
+
+        Vectors longer than ``scale`` are cut to it and keep the rest as their length.
+        """
+        width, parts, scale, kind = self.width, self.parts, self.scale, _letter(self.width + 1)
 
         def pack(batches):
             for rows in batches:
                 out = np.zeros(len(rows), kind)
                 out["node"] = out["other"] = rows["vec_id"]
                 out["bound"] = rows["asked"]
-                vectors = matrix(rows["vector"].tolist(), width) / longest
+                vectors = matrix(rows["vector"].tolist(), width) / scale
+                out["length"] = length = np.maximum(np.sqrt((vectors * vectors).sum(axis=1)), 1)
+                vectors /= length[:, None]
                 out["vector"][:, :width] = vectors
                 out["vector"][:, width] = np.sqrt(np.maximum(1 - (vectors * vectors).sum(axis=1), 0))
                 yield _dealt(out, parts)
@@ -145,8 +152,8 @@ class Graph:
         dealt = dealt.withColumn("cut", F.floor(F.coalesce(before, F.lit(0)) / (2 * leaf)))
         return self._merge(None, dealt.groupBy("tree", "cell", "cut").applyInPandas(pairs, PACKED), "lists-0")
 
-    def letters(self, lists: DataFrame, name: str) -> DataFrame:
-        """For every node, the vectors of its neighbours in both directions."""
+    def letters(self, lists: DataFrame, name: str, itself: bool = False) -> DataFrame:
+        """For every node, the vectors of its neighbours in both directions, and its own if ``itself``."""
         parts, size, kind = self.parts, self.size, _letter(self.width + 1)
 
         def turn(batches):
@@ -163,9 +170,11 @@ class Graph:
                 if b - a == size:
                     bound[np.searchsorted(known["node"], own["node"][a])] = own["score"][b - 1]
             both = _best(np.concatenate([own, back]), 3 * size)
+            if itself:
+                both = np.concatenate([both, _edges(known["node"], known["node"], np.zeros(len(known)))])
             at = np.searchsorted(known["node"], both["node"])
             out = np.empty(len(both), kind)
-            out["node"], out["other"], out["bound"], out["vector"] = both["other"], both["node"], bound[at], known["vector"][at]
+            out["node"], out["other"], out["bound"], out["length"], out["vector"] = both["other"], both["node"], bound[at], known["length"][at], known["vector"][at]
             return _dealt(out, parts)
 
         lists = lists.select("part", "data")
@@ -208,11 +217,11 @@ class Graph:
     def search(self, lists: DataFrame, beam: int, k: int) -> DataFrame:
         """node and other: the best nodes found from each query node on, which starts at its own neighbours.
 
-        At every hop a query visits the best ``beam`` nodes that it has not been
-        to, and takes their neighbours into its list.  The search ends when a hop
+        At the first hop a query visits all of these, and at every other the best
+        ``beam`` nodes that it has not been to, and takes their neighbours into its list.  The search ends when a hop
         brings no query a new one among its best ``k``.
         """
-        letters, parts, width, kind = self.letters(lists, "letters"), self.parts, self.width, _letter(self.width + 1)
+        letters, parts, width, kind = self.letters(lists, "letters", itself=True), self.parts, self.width, _letter(self.width + 1)
         keep = 4 * beam
         state = np.dtype([("node", "<i8"), ("other", "<i8"), ("score", "<f4"), ("visited", "?")])
 
@@ -220,7 +229,7 @@ class Graph:
             edges, own = _read(known, state), _read(vectors, kind)
             own = own[np.argsort(own["node"])]
             new = edges[~edges["visited"]]
-            new = new[np.isin(np.arange(len(new)), [i for a, b in _groups(new) for i in range(a, min(b, a + beam))])]
+            new = new[np.isin(np.arange(len(new)), [i for a, b in _groups(new) for i in range(a, min(b, a + visits))])]
             out = np.zeros(len(new), kind)
             out["node"], out["other"] = new["other"], new["node"]
             out["vector"] = own["vector"][np.searchsorted(own["node"], new["node"])]
@@ -233,7 +242,7 @@ class Graph:
             spans = {int(met["node"][a]): (a, b) for a, b in _groups(met)}
             for a, b in _groups(asks):
                 first, last = spans[int(asks["node"][a])]
-                scores = asks["vector"][a:b].astype(np.float32) @ met["vector"][first:last].astype(np.float32).T
+                scores = asks["vector"][a:b].astype(np.float32) @ met["vector"][first:last].astype(np.float32).T * met["length"][first:last]
                 out.append(_edges(np.repeat(asks["other"][a:b], last - first), np.tile(met["other"][first:last], b - a), scores.ravel()))
             found = np.concatenate(out) if out else np.zeros(0, EDGE)
             return _dealt(_best(found[found["node"] != found["other"]], keep), parts)
@@ -243,7 +252,7 @@ class Graph:
             new = _best(np.concatenate([_edges(old["node"], old["other"], old["score"]), _read(found, EDGE)]), keep)
             seen = set()
             for a, b in _groups(old):
-                fresh = np.flatnonzero(~old["visited"][a:b])[:beam]
+                fresh = np.flatnonzero(~old["visited"][a:b])[:visits]
                 seen.update(zip(old["node"][a:b][old["visited"][a:b]].tolist(), old["other"][a:b][old["visited"][a:b]].tolist()))
                 seen.update(zip(old["node"][a:b][fresh].tolist(), old["other"][a:b][fresh].tolist()))
             return _state(key[0], new, [pair in seen for pair in zip(new["node"].tolist(), new["other"].tolist())], _new(_best(new, k), _best(old, k)))
@@ -254,13 +263,15 @@ class Graph:
             return pd.DataFrame({"part": [part], "data": [out.tobytes()], "changed": [changed]})
 
         def begin(key, lists: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
-            edges, own = _read(lists, EDGE), _read(vectors, kind)
+            edges, own = _read(lists, EDGE).copy(), _read(vectors, kind)
+            edges["score"] -= 8  # below all others until the first hop scores them without the added component
             return _state(key[0], edges[np.isin(edges["node"], own["node"][own["bound"] > 0])], False, 1)
 
         known = self.folder.save(lists.groupBy("part").cogroup(self.vectors.groupBy("part")).applyInPandas(begin, COUNTED), "found-0")
         hop = 0
         while known.agg(F.sum("changed")).first()[0]:
             hop += 1
+            visits = beam if hop > 1 else max(beam, self.size)
             asks = known.groupBy("part").cogroup(self.vectors.groupBy("part")).applyInPandas(ask, PACKED)
             found = asks.groupBy("part").cogroup(letters.groupBy("part")).applyInPandas(answer, PACKED)
             known = self.folder.save(known.groupBy("part").cogroup(found.groupBy("part")).applyInPandas(join, COUNTED), f"found-{hop}")
@@ -279,6 +290,18 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, list[slice]]:
     return values[first], [slice(a, b) for a, b in zip(first, [*first[1:], len(values)])]
 
 
+def _best_of(queries: DataFrame, some: list, width: int, k: int) -> DataFrame:
+    """node and other: the ``k`` of ``some`` vectors with the largest products with each query."""
+    names, vectors = np.array([r["vec_id"] for r in some]), matrix([r["vector"] for r in some], width)
+
+    def compare(batches):
+        for rows in batches:
+            best = np.argsort(-(matrix(rows["vector"].tolist(), width) @ vectors.T), axis=1, kind="stable")[:, :k]
+            yield pd.DataFrame({"node": np.repeat(rows["vec_id"].to_numpy(), best.shape[1]), "other": names[best].ravel()})
+
+    return queries.select("vec_id", "vector").mapInPandas(compare, "node long, other long")
+
+
 def approximate_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, size: int = 32, trees: int = 10, leaf: int = 4096, settled: float = 0.001, beam: int = 32) -> DataFrame:
     """query_id, rank, vec_id and score of about the ``k`` largest inner products of each query with all other vectors.
 
@@ -289,7 +312,9 @@ def approximate_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, si
     ``one_per_id``.  A shorter vector has zeros at its end.
 
     Equal vectors are one node of the graph, which stands for their smallest
-    ids; larger ones could not be among the ``k`` best.  Nodes have ``size``
+    ids; larger ones could not be among the ``k`` best.  Vectors over twice the
+    median length are lined up by direction, and the LONGEST of them are compared
+    with every query, so that they neither hide the others nor get lost.  Nodes have ``size``
     neighbours.  Lists begin with all pairs in cells of about ``leaf`` vectors in
     ``trees`` random divisions and are improved until a pass changes no more than
     the share ``settled`` of them.  Searches go on until a hop improves none.
@@ -303,12 +328,17 @@ def approximate_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, si
     named = nodes.select(F.col("vec_id").alias("node"), "vector")
     queries = rows.where("query").select(F.col("vec_id").alias("query_id"), "vector").join(named, "vector").select("query_id", "node")
     square = F.aggregate("vector", F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double"))
-    count, width, largest = nodes.agg(F.count("*"), F.max(F.size("vector")), F.max(square)).first()
+    count, width, largest, median = nodes.agg(F.count("*"), F.max(F.size("vector")), F.max(square), F.percentile_approx(square, 0.5)).first()
     pairs = nodes.where("asked").select(F.col("vec_id").alias("node"), F.col("vec_id").alias("other"))
     if count > 1:
-        graph = Graph(nodes, count, width, largest, folder, size)
+        scale = max(min(largest, 4 * median), 1e-300) ** 0.5
+        graph = Graph(nodes, count, width, scale, folder, size)
         lists = graph.settle(graph.start(trees, leaf), settled)
-        pairs = pairs.union(graph.search(lists, beam, k + 1)).distinct()
+        pairs = pairs.union(graph.search(lists, beam, k + 1))
+        long = nodes.where(square > scale * scale * (1 + 1e-9)).orderBy(square.desc(), "vec_id").limit(LONGEST).select("vec_id", "vector").collect()
+        if long:
+            pairs = pairs.union(_best_of(nodes.where("asked"), long, width, k + 1))
+        pairs = pairs.distinct()
     product = F.aggregate(F.zip_with("a", "b", lambda x, y: F.coalesce(x.cast("double") * y.cast("double"), F.lit(0.0))), F.lit(0.0), lambda acc, x: acc + x)
     scored = pairs.join(nodes.select(F.col("vec_id").alias("node"), F.col("vector").alias("a")), "node").join(nodes.select(F.col("vec_id").alias("other"), F.col("vector").alias("b")), "other")
     best = nearest(scored.select(F.col("node").alias("query_id"), F.col("other").alias("vec_id"), product.alias("score")), k + 1)

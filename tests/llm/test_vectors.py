@@ -77,3 +77,19 @@ def test_poor_first_lists_are_improved_until_they_settle(spark):
     found = approximate_neighbours(table, F.col("vec_id") % 40 == 0, k=10, size=10, trees=3, leaf=20, beam=4).groupBy("query_id").agg(F.collect_set("vec_id").alias("ids")).collect()
     hits = sum(len(set(np.argsort(-(x @ x[r["query_id"]]))[1:11].tolist()) & set(r["ids"])) for r in found)
     assert len(found) == 150 and hits >= 0.9 * 1500
+
+
+def test_one_very_long_vector_hides_no_others(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(3000, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[1234] *= 10_000
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, vector array<double>")
+    found = approximate_neighbours(table, F.col("vec_id") % 20 == 0, k=10, leaf=500).groupBy("query_id").agg(F.collect_set("vec_id").alias("ids")).collect()
+    hits = 0
+    for r in found:
+        scores = x @ x[r["query_id"]]
+        scores[r["query_id"]] = -np.inf
+        hits += len(set(np.argsort(-scores)[:10].tolist()) & set(r["ids"]))
+        assert (1234 in r["ids"]) == (scores[1234] > 1)
+    assert len(found) == 150 and hits >= 0.97 * 1500
