@@ -12,6 +12,9 @@ Each module holds one operator over DataFrames of documents or vectors:
 * ``kneser_ney``    n-gram language model scored from memory-mapped hash arrays
 * ``neighbours``    approximate nearest neighbours over an NN-descent graph
 * ``pivot_index``   exact top-k search over a pivot-distance index
+* ``periodic_runs`` stretches that repeat one period of words, and texts without the repeats
+* ``spelling``      rare words that are one edit away from a frequent one
+* ``warc``          web archives, written with revisits and put together by capture
 
-``jobs`` has one ``(spark, tables_dir)`` function for each of them.
+``jobs`` has ``(spark, tables_dir)`` functions that apply them to whole tables.
 """
