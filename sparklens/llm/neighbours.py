@@ -13,7 +13,9 @@ from .store import WorkFolder
 from .vectors import matrix, nearest, one_per_id, usable
 
 #: Nodes whose lists one task holds at a time.
-NODES_PER_PART = 5_000
+NODES_PER_PART = 2_000
+#: Candidate edges that a task holds before it keeps the best of them and hands these on.
+CANDIDATES = 1_000_000
 #: Very long vectors that every query is compared with.
 LONGEST = 1024
 EDGE = np.dtype([("node", "<i8"), ("other", "<i8"), ("score", "<f4")])
@@ -185,20 +187,24 @@ class Graph:
 
     def descend(self, lists: DataFrame, turn: int) -> DataFrame:
         """One pass of NN-descent: a node's neighbours are introduced to each other, and keep whom they prefer to their last."""
-        letters, parts, kind = self.letters(lists, f"letters-{turn}"), self.parts, _letter(self.width + 1)
+        letters, parts, size, kind = self.letters(lists, f"letters-{turn}"), self.parts, self.size, _letter(self.width + 1)
 
         def introduce(batches):
             for rows in batches:
                 for data in rows["data"]:
-                    met, out = np.frombuffer(data, kind), []
+                    met, out, held = np.frombuffer(data, kind), [], 0
                     for a, b in _groups(met):
                         names, vectors = met["other"][a:b], met["vector"][a:b].astype(np.float32)
                         scores = vectors @ vectors.T
                         np.fill_diagonal(scores, -np.inf)
                         i, j = np.nonzero(scores > met["bound"][a:b, None])
                         out.append(_edges(names[i], names[j], scores[i, j]))
+                        held += len(i)
+                        if held > CANDIDATES:
+                            yield _dealt(_best(np.concatenate(out), size), parts)
+                            out, held = [], 0
                     if out:
-                        yield _dealt(np.concatenate(out), parts)
+                        yield _dealt(_best(np.concatenate(out), size), parts)
 
         merged = self._merge(lists, letters.mapInPandas(introduce, PACKED), f"lists-{turn}")
         self.folder.drop(f"letters-{turn}")
