@@ -13,9 +13,9 @@ from .store import WorkFolder
 from .vectors import matrix, nearest, one_per_id, usable
 
 #: Nodes whose lists one task holds at a time.
-NODES_PER_PART = 2_000
+NODES_PER_PART = 1_000
 #: Candidate edges that a task holds before it keeps the best of them and hands these on.
-CANDIDATES = 1_000_000
+CANDIDATES = 300_000
 #: Very long vectors that every query is compared with.
 LONGEST = 1024
 EDGE = np.dtype([("node", "<i8"), ("other", "<i8"), ("score", "<f4")])
@@ -171,7 +171,7 @@ class Graph:
             for a, b in _groups(own):
                 if b - a == size:
                     bound[np.searchsorted(known["node"], own["node"][a])] = own["score"][b - 1]
-            both = _best(np.concatenate([own, back]), 3 * size)
+            both = _best(np.concatenate([own, back]), (3 if itself else 2) * size)
             if itself:
                 both = np.concatenate([both, _edges(known["node"], known["node"], np.zeros(len(known)))])
             at = np.searchsorted(known["node"], both["node"])
