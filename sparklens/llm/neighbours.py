@@ -6,6 +6,7 @@ from math import ceil
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -135,17 +136,17 @@ class Graph:
                         for d in range(digits):
                             cell = cell * base + (vectors["vector"].astype(np.float32) @ directions[tree, d]).argmax(axis=1)
                         order = np.argsort(cell, kind="stable")
-                        for c, some in zip(*_runs(cell[order])):
-                            yield pd.DataFrame({"tree": [tree], "cell": [int(c)], "size": [len(order[some])], "data": [vectors[order[some]].tobytes()]})
+                        found, some = _runs(cell[order])
+                        yield pd.DataFrame({"tree": tree, "cell": found, "size": [len(order[x]) for x in some], "data": [vectors[order[x]].tobytes() for x in some]})
 
         def pairs(rows: pd.DataFrame) -> pd.DataFrame:
             found = np.frombuffer(b"".join(rows["data"]), kind)
             names, vectors, out = found["node"], found["vector"].astype(np.float32), []
-            for at in range(0, len(found), 1024):
-                scores = vectors[at : at + 1024] @ vectors.T
+            for at in range(0, len(found), 256):
+                scores = vectors[at : at + 256] @ vectors.T
                 scores[np.arange(len(scores)), np.arange(at, at + len(scores))] = -np.inf
                 best = np.argpartition(-scores, min(size, len(found) - 1) - 1, axis=1)[:, : min(size, len(found) - 1)] if len(found) > 1 else np.zeros((1, 0), int)
-                out.append(_edges(np.repeat(names[at : at + 1024], best.shape[1]), names[best].ravel(), np.take_along_axis(scores, best, 1).ravel()))
+                out.append(_edges(np.repeat(names[at : at + 256], best.shape[1]), names[best].ravel(), np.take_along_axis(scores, best, 1).ravel()))
             return _dealt(np.concatenate(out), parts)
 
         dealt = self.folder.save(self.vectors.mapInPandas(assign, "tree int, cell long, size long, data binary"), "cells")
@@ -189,10 +190,14 @@ class Graph:
         """One pass of NN-descent: a node's neighbours are introduced to each other, and keep whom they prefer to their last."""
         letters, parts, size, kind = self.letters(lists, f"letters-{turn}"), self.parts, self.size, _letter(self.width + 1)
 
+        def handed(found: list[np.ndarray]) -> pa.RecordBatch:
+            rows = _dealt(_best(np.concatenate(found), size), parts)
+            return pa.RecordBatch.from_arrays([pa.array(rows["part"], pa.int32()), pa.array(rows["data"], pa.binary())], names=["part", "data"])
+
         def introduce(batches):
             for rows in batches:
-                for data in rows["data"]:
-                    met, out, held = np.frombuffer(data, kind), [], 0
+                for data in rows.column("data"):  # read in place: these rows are the largest of all
+                    met, out, held = np.frombuffer(data.as_buffer(), kind), [], 0
                     for a, b in _groups(met):
                         names, vectors = met["other"][a:b], met["vector"][a:b].astype(np.float32)
                         scores = vectors @ vectors.T
@@ -201,12 +206,12 @@ class Graph:
                         out.append(_edges(names[i], names[j], scores[i, j]))
                         held += len(i)
                         if held > CANDIDATES:
-                            yield _dealt(_best(np.concatenate(out), size), parts)
+                            yield handed(out)
                             out, held = [], 0
                     if out:
-                        yield _dealt(_best(np.concatenate(out), size), parts)
+                        yield handed(out)
 
-        merged = self._merge(lists, letters.mapInPandas(introduce, PACKED), f"lists-{turn}")
+        merged = self._merge(lists, letters.mapInArrow(introduce, PACKED), f"lists-{turn}")
         self.folder.drop(f"letters-{turn}")
         self.folder.drop(f"lists-{turn - 1}")
         return merged
