@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from math import ceil
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .store import WorkFolder
@@ -296,6 +298,18 @@ class Graph:
         return known.mapInPandas(unpack, "node long, other long")
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, tasks hand packed rows to Python about 8 MB at a time, or one larger row."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, 8 << 20)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _runs(values: np.ndarray) -> tuple[np.ndarray, list[slice]]:
     first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, int)
     return values[first], [slice(a, b) for a, b in zip(first, [*first[1:], len(values)])]
@@ -343,9 +357,10 @@ def approximate_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, si
     pairs = nodes.where("asked").select(F.col("vec_id").alias("node"), F.col("vec_id").alias("other"))
     if count > 1:
         scale = max(min(largest, 4 * median), 1e-300) ** 0.5
-        graph = Graph(nodes, count, width, scale, folder, size)
-        lists = graph.settle(graph.start(trees, leaf), settled)
-        pairs = pairs.union(graph.search(lists, beam, k + 1))
+        with _small_batches(vectors.sparkSession):
+            graph = Graph(nodes, count, width, scale, folder, size)
+            lists = graph.settle(graph.start(trees, leaf), settled)
+            pairs = pairs.union(graph.search(lists, beam, k + 1))
         long = nodes.where(square > scale * scale * (1 + 1e-9)).orderBy(square.desc(), "vec_id").limit(LONGEST).select("vec_id", "vector").collect()
         if long:
             pairs = pairs.union(_best_of(nodes.where("asked"), long, width, k + 1))
