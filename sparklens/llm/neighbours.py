@@ -21,6 +21,8 @@ NODES_PER_PART = 1_000
 CANDIDATES = 300_000
 #: Very long vectors that every query is compared with.
 LONGEST = 1024
+#: Letters go to rows of about this size.
+ROW_BYTES = 4 << 20
 EDGE = np.dtype([("node", "<i8"), ("other", "<i8"), ("score", "<f4")])
 PACKED = "part int, data binary"
 #: Packed rows, and how many of them were not there before.
@@ -185,7 +187,14 @@ class Graph:
         lists = lists.select("part", "data")
         both = lists.withColumn("own", F.lit(True)).union(lists.mapInPandas(turn, PACKED + ", own boolean"))
         sent = both.groupBy("part").cogroup(self.vectors.groupBy("part")).applyInPandas(write, PACKED)
-        order = lambda rows: pd.DataFrame({"part": rows["part"].iloc[:1], "data": [(x := _read(rows, kind))[np.argsort(x["node"], kind="stable")].tobytes()]})
+
+        def order(rows: pd.DataFrame) -> pd.DataFrame:
+            found = _read(rows, kind)
+            found = found[np.argsort(found["node"], kind="stable")]
+            starts = np.array([a for a, _ in _groups(found)], np.int64)
+            cuts = [*starts[np.diff(starts * found.itemsize // ROW_BYTES, prepend=-1) > 0].tolist(), len(found)]  # a node's letters stay in one row
+            return pd.DataFrame({"part": rows["part"].iloc[0], "data": [found[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]})
+
         return self.folder.save(sent.groupBy("part").applyInPandas(order, PACKED), name)
 
     def descend(self, lists: DataFrame, turn: int) -> DataFrame:
