@@ -37,13 +37,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return out.drop(*[f"__r_{k}" for k in keys])
 
 
-
-def join_group_values(rows: DataFrame, values: DataFrame, by: Sequence[str], how: str = "inner", salts: int = 64) -> DataFrame:
+def join_group_values(rows: DataFrame, values: DataFrame, by: Sequence[str], how: str = "inner", salts: int | None = None) -> DataFrame:
     """Attach one row of ``values`` per group to the ``rows`` of that group, where null matches null.
 
     A few groups may hold all rows, so every group is spread over ``salts``
-    parts by a hash of its rows, and its values are copied to each part.
+    parts (by default Spark's number of shuffle partitions) by a hash of its
+    rows, and its values are copied to each part.
     """
+    salts = salts or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c, kind in rows.dtypes if not kind.startswith("map")]), F.lit(salts))
     copies = values.withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
     return join_null_safe(rows.withColumn("__salt", spread), copies, [*by, "__salt"], how).drop("__salt")

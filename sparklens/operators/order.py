@@ -82,28 +82,33 @@ def value_counts_ranked(df: DataFrame, value, by: Sequence[str] = (), weight=Non
     return running_totals(counts, "__value", {"__cum": "__n"}, by=by)
 
 
-def exact_median(df: DataFrame, value, by: Sequence[str] = (), out: str = "median") -> DataFrame:
+def exact_median(df: DataFrame, value, by: Sequence[str] = (), out: str = "median", accuracy: int = 100_000) -> DataFrame:
     """Exact median of the non-null ``value`` per group (mean of the two middle values for an even count).
 
-    Groups with no value have no row.
+    Groups with no value have no row.  The middle is found by selection, not by
+    ranking all rows: approximate quantiles give a narrow range around it, one
+    pass counts the values below the range and each value inside, and only the
+    latter (about ``10 / accuracy`` of a group's values) are put in order.
     """
     by = as_list(by)
-    ranked = value_counts_ranked(df, value, by)
-    totals = ranked.groupBy(*by).agg(F.sum("__n").alias("__total"))
-    r = join_group_values(ranked, totals, by) if by else ranked.crossJoin(F.broadcast(totals))
-    lo = F.floor((F.col("__total") - 1) / 2)
-    hi = F.floor(F.col("__total") / 2)
-    start = F.col("__cum") - F.col("__n")
-    r = r.where(((start <= lo) & (lo < F.col("__cum"))) | ((start <= hi) & (hi < F.col("__cum"))))
-    return r.groupBy(*by).agg(
-        (
-            (
-                F.max(F.when((start <= lo) & (lo < F.col("__cum")), F.col("__value"))).cast("double")
-                + F.max(F.when((start <= hi) & (hi < F.col("__cum")), F.col("__value"))).cast("double")
-            )
-            / 2.0
-        ).alias(out)
-    )
+    rows = df.select(*by, col(value).alias("__value")).where(F.col("__value").isNotNull())
+    margin = 5 / accuracy
+    near = rows.groupBy(*by).agg(F.percentile_approx("__value", [0.5 - margin, 0.5 + margin], accuracy).alias("__near"))
+    rows = join_group_values(rows, near, by) if by else rows.crossJoin(F.broadcast(near))
+    low, high = F.col("__near")[0], F.col("__near")[1]
+    inside = F.when(F.col("__value").between(low, high), F.col("__value"))
+    counts = rows.groupBy(*by, inside.alias("__inside")).agg(F.count(F.lit(1)).alias("__rows"), F.count_if(F.col("__value") <= high).alias("__n"))
+    # The row for values outside has a null and comes first; its __n are the values below the range.
+    group = Window.partitionBy(*by)
+    upto = group.orderBy(F.col("__inside").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("__cum", F.sum("__n").over(upto)).withColumn("__total", F.sum("__rows").over(group))
+
+    def at(place):
+        return F.max(F.when((F.col("__cum") - F.col("__n") <= place) & (place < F.col("__cum")), F.col("__inside"))).cast("double")
+
+    middle = (at(F.floor((F.col("__total") - 1) / 2)) + at(F.floor(F.col("__total") / 2))) / 2.0
+    found = ranked.groupBy(*by).agg(middle.alias(out), F.count(F.lit(1)).alias("__groups")).where("__groups > 0")
+    return found.select(*by, F.coalesce(out, F.raise_error(F.lit("the middle lies outside its range")).cast("double")).alias(out))
 
 
 def roc_auc(df: DataFrame, label, score, by: Sequence[str] = (), out: str = "auc") -> DataFrame:
