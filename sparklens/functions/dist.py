@@ -124,3 +124,13 @@ def t_p_value(t, df) -> Column:
     tc = F.col(t) if isinstance(t, str) else t
     dc = F.col(df) if isinstance(df, str) else df
     return _t_two_sided_udf(tc.cast("double"), dc.cast("double"))
+
+
+@F.pandas_udf(DoubleType())
+def _log_gamma_udf(x: pd.Series) -> pd.Series:
+    return pd.Series(_vec_lgamma(x.to_numpy(dtype=float)))
+
+
+def log_gamma(x) -> Column:
+    """Logarithm of the gamma function: ``log_gamma(n + 1)`` is that of n factorial."""
+    return _log_gamma_udf(F.col(x) if isinstance(x, str) else x)

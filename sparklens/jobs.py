@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from .operators import ml
 from .operators import profile as PR
+from .plans import journeys as J
 from .plans import lifetime as L
 from .plans import market as M
 from .plans import product as P
@@ -605,3 +606,35 @@ def valuation_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def valuation_bootstrap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confidence band for the effect of valuation on the next decade's return."""
     return M.valuation_bootstrap(M.forward_returns(_market(spark, tables_dir).features))
+
+
+def product_kpis_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline game measures for every mix of platform and acquisition channel, with subtotals."""
+    t = _product(spark, tables_dir)
+    return P.product_kpis_by_segment(t.players, t.sessions, t.matches, t.ledger, t.purchases)
+
+
+def rolling_active_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active players for each calendar date."""
+    return J.rolling_active_players(_product(spark, tables_dir).sessions)
+
+
+def wallet_deepest_fall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deepest fall of each player's wallet from an earlier peak."""
+    return J.wallet_deepest_fall(_product(spark, tables_dir).ledger)
+
+
+def onboarding_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players who install, play, return and pay in order, within a week from step to step."""
+    t = _product(spark, tables_dir)
+    return J.onboarding_sequence(t.players, t.sessions, t.matches, t.purchases)
+
+
+def item_balance_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gear balance verdicts per item and date that may be read every day."""
+    return J.item_balance_monitor(_product(spark, tables_dir).matches)
+
+
+def pooled_valuation_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One test of valuation as a forecast over all indices at once."""
+    return M.pooled_valuation_test(M.forward_returns(_market(spark, tables_dir).features))

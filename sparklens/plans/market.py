@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.dist import normal_p_value
 from ..functions.numeric import round_half_even, round_half_up, safe_ratio
 from ..functions.time import decade_label, parse_date
 from ..operators.clean import sentinel_to_null
@@ -36,7 +37,6 @@ SINCE_YEAR = 1928
 CORRELATION_START = "1990-01-01"
 
 
-
 def _by_month():
     return Window.partitionBy(KEY).orderBy("month")
 
@@ -156,6 +156,30 @@ def valuation_study(features: DataFrame, horizon: int = HORIZON) -> DataFrame:
     )
 
 
+def pooled_valuation_test(forward: DataFrame, lags: int = HORIZON) -> DataFrame:
+    """One regression of the forward return on valuation over all indices, each around its own means.
+
+    The error allows for windows that overlap (up to ``lags`` months) and for
+    shocks that indices share: scores are added up per month before their
+    covariances over time.  Only sums per month, one row each, are put in order.
+    """
+    index = Window.partitionBy(KEY)
+    d = forward.select(KEY, "month", *[(F.col(c) - F.avg(c).over(index)).alias(a) for c, a in (("cape", "x"), ("fwd_10y", "y"))])
+    months = d.groupBy("month").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("x") * F.col("x")).alias("xx"), F.sum(F.col("x") * F.col("y")).alias("xy"), F.sum(F.col("y") * F.col("y")).alias("yy"))
+    total = months.agg(F.count(F.lit(1)).alias("months"), *[F.sum(c).alias(c) for c in ("n", "xx", "xy", "yy")]).crossJoin(d.agg(F.count_distinct(KEY).alias("indices")))
+    total = total.withColumn("n", F.coalesce("n", F.lit(0)).cast("long")).withColumn("slope", F.when(F.col("n") >= 3, safe_ratio("xy", "xx")))
+    scores = months.select("month", "xx", "xy").crossJoin(F.broadcast(total.select("slope", "months")))
+    scores = scores.select(F.row_number().over(Window.orderBy("month")).cast("long").alias("place"), (F.col("xy") - F.col("slope") * F.col("xx")).alias("h"))
+    # With ``lags`` zeros at the end, squared sums over lags + 1 months hold every pair of months with its weight.
+    padding = total.select(F.explode(F.sequence(F.col("months") + 1, F.col("months") + lags)).alias("place"), F.lit(0.0).alias("h"))
+    near = F.sum("h").over(Window.orderBy("place").rowsBetween(-lags, 0))
+    spread = scores.unionByName(padding).select(near.alias("m")).agg((F.sum(F.col("m") * F.col("m")) / (lags + 1)).alias("spread"))
+    error = F.when(F.col("slope").isNotNull(), safe_ratio(F.sqrt("spread"), "xx"))
+    d = total.crossJoin(spread).withColumn("std_error", error)
+    r2 = F.when(F.col("n") >= 3, safe_ratio(F.col("xy") * F.col("xy"), F.col("xx") * F.col("yy")))
+    return d.select("indices", "months", "n", "slope", r2.alias("r2"), "std_error", normal_p_value(safe_ratio("slope", "std_error")).alias("p_value"))
+
+
 def valuation_backtest(monthly: DataFrame, horizon: int = HORIZON, least: int = 120) -> DataFrame:
     """Out-of-sample error of forecasts from valuation, against those from the mean outcome so far.
 

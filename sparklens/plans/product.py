@@ -20,6 +20,7 @@ from ..functions.numeric import case_label, round_half_even, round_half_up, safe
 from ..functions.text import title_case
 from ..functions.time import TIMESTAMP_FORMATS, calendar_parts, elapsed_days, format_date, parse_timestamp
 from ..operators import ml
+from ..operators.common import join_null_safe
 from ..operators.clean import dedupe_rows, fill_constant, null_out_of_range
 from ..operators.order import exact_median, roc_auc
 from ..operators.profile import cleaning_audit, column_totals, union_all
@@ -693,6 +694,55 @@ def product_kpis(dim_players: DataFrame, daily: DataFrame, balance: DataFrame) -
     return pay.crossJoin(ret).crossJoin(econ).crossJoin(op)
 
 
+def product_kpis_by_segment(players: DataFrame, sessions: DataFrame, matches: DataFrame, ledger: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The headline measures for each pair of platform and channel, each of them alone, and everything (null: all).
+
+    Facts are counted per player and day, or player and item, before they meet
+    the player's platform and channel, so a busy account brings few rows.  Every
+    slice then adds up its pairs' counts and forms daily ratios and verdicts from
+    these sums.  Facts of unknown players count in everything only.
+    """
+    pair = ["platform", "acquisition_channel"]
+    last = sessions.groupBy("player_id").agg(F.max("day_since_install").alias("__last"))
+    people = flag_membership(players.select("player_id", *pair), purchases, "player_id", "__payer").join(last, "player_id", "left")
+    stayed = lambda n: F.count_if(F.col("__last") >= n)
+    people = people.groupBy(*pair).agg(
+        F.count(F.lit(1)).alias("players"), F.sum("__payer").alias("__payers"), *[stayed(n).alias(f"__d{n}") for n in ROLLING_RETENTION_DAYS]
+    )
+
+    side = lambda name: F.sum(F.when(F.col("flow") == name, F.col("amount")))
+    coins = _timed_ledger(ledger).groupBy("player_id", F.to_date("txn_time").alias("date")).agg(side("source").alias("__source"), side("sink").alias("__sink"))
+    spend = purchases.where(F.col("purchase_time").isNotNull()).groupBy("player_id", F.to_date("purchase_time").alias("date")).agg(_money("usd_amount").alias("__usd"))
+    wins = matches.groupBy("player_id", F.col("item_equipped").alias("item_name")).agg(F.count(F.lit(1)).alias("matches"), F.sum("won").cast("long").alias("wins"))
+    facts = coins.unionByName(spend, allowMissingColumns=True).unionByName(wins, allowMissingColumns=True)
+    facts = facts.join(players.select("player_id", *pair, F.lit(True).alias("__known")), "player_id", "left")
+    sums = lambda df, *keys: df.groupBy(*keys, "date", "item_name").agg(*[F.sum(c).alias(c) for c in ("__source", "__sink", "__usd", "matches", "wins")])
+
+    def slices(df: DataFrame, known) -> DataFrame:
+        """Each row once for every slice that holds it."""
+        one = lambda *kept: F.struct(*[(F.col(c) if c in kept else F.lit(None).cast("string")).alias(f"__{c}") for c in pair])
+        held = F.when(known, F.array(one(*pair), one(pair[0]), one(pair[1]), one())).otherwise(F.array(one()))
+        return df.select("*", F.inline(held)).drop(*pair).withColumnsRenamed({f"__{c}": c for c in pair})
+
+    facts = sums(slices(sums(facts, *pair, "__known"), F.col("__known")), *pair)
+    recovery = F.when(F.col("__source") != 0, round_half_even(-F.coalesce("__sink", F.lit(0)) / F.col("__source") * 100, 1))
+    economy = facts.where(F.col("item_name").isNull()).groupBy(*pair).agg(
+        F.avg(recovery).alias("mean_daily_recovery_pct"), F.sum(round_half_even(F.col("__usd"), 2)).alias("revenue_usd")
+    )
+    # Verdicts don't depend on pick rates, so all matches of an item stand for those of all items.
+    items = _win_rates(facts.where(F.col("item_name").isNotNull()).withColumn("__all", F.col("matches")), (*pair, "item_name"))
+    strong = items.groupBy(*pair).agg(F.count_if(F.col("verdict") == OVERPOWERED).alias("overpowered_items"))
+
+    counts = ["players", "__payers", *[f"__d{n}" for n in ROLLING_RETENTION_DAYS]]
+    d = slices(people, F.lit(True)).groupBy(*pair).agg(*[F.sum(c).alias(c) for c in counts])
+    d = join_null_safe(join_null_safe(d, economy, pair, "left"), strong, pair, "left")
+    share = lambda c: F.col(c) / F.col("players") * 100
+    return d.select(
+        *pair, "players", share("__payers").alias("payer_pct"), share("__d1").alias("d1_pct"), share("__d7").alias("d7_pct"), "mean_daily_recovery_pct",
+        F.coalesce("revenue_usd", F.lit(0.0)).alias("revenue_usd"), F.coalesce("overpowered_items", F.lit(0)).cast("long").alias("overpowered_items"),
+    )
+
+
 # ---------------------------------------------------------------- job inputs
 
 
