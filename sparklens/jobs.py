@@ -278,7 +278,7 @@ def payer_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payer_odds_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Odds ratio per raw feature unit of the payer model."""
     _, model, names = P.payer_model(_product(spark, tables_dir).features)
-    return ml.odds_ratios(spark, model, names)
+    return ml.odds_ratios(model, names)
 
 
 def payer_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:

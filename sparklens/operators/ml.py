@@ -1,7 +1,7 @@
 """Machine learning as Spark jobs: scaling, k-means, silhouette, encoding, splits, logistic models.
 
-Only coefficients, cluster centres and category levels ever reach the
-driver; every pass over rows is a distributed job.
+Only coefficients and cluster centres ever reach the driver; every pass over
+rows is a distributed job.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -322,27 +322,34 @@ def silhouettes(labels: DataFrame, key: str, features: Sequence[str], segments:
     return {name: float(found[i]["s"]) if i in found and found[i]["others"] else None for i, name in enumerate(segments)}
 
 
-def one_hot(df: DataFrame, columns: Sequence[str], drop_first: bool = True) -> tuple[DataFrame, list[str], list[str]]:
-    """0/1 indicator per level of each categorical column, displayed as ``<column>_<level>``.
+def one_hot(df: DataFrame, columns: Sequence[str], numeric: Sequence[str] = ()) -> tuple[DataFrame, list[str], DataFrame]:
+    """Sparse 0/1 indicators for the levels of each categorical column, without the first in sorted order.
 
-    Levels are the sorted distinct non-null values (a small categorical
-    domain, gathered with one distinct aggregation); the first is dropped
-    when ``drop_first``.  Indicator columns get safe internal names, because
-    levels may hold any characters.  Returns the encoded DataFrame, the
-    internal column names and the display names, in the same order.
+    The levels are a table: column, level and position.  Rows look up their
+    position there and get one sparse vector per column, so neither the plan nor
+    the driver grows with the number of levels.  Null has no indicator.
+
+    Returns the encoded DataFrame, the feature columns (``numeric`` first), and
+    the name ``<column>_<level>`` of each position in the features put together.
     """
-    cols, names = [], []
-    exprs = {}
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("level")) for c in columns])
+    levels = df.select(F.inline(pairs)).where(F.col("level").isNotNull()).distinct()
+    # One short row per distinct level; the model holds a coefficient for each of them anyway.
+    place = F.row_number().over(Window.partitionBy("column").orderBy("level")) - 2
+    levels = levels.withColumn("position", place).where("position >= 0").checkpoint()
+    names = df.sparkSession.createDataFrame([*enumerate(numeric)], "position int, feature string")
+    used, offset = list(numeric), len(numeric)
     for c in columns:
-        levels = [r[0] for r in df.select(c).where(F.col(c).isNotNull()).distinct().orderBy(c).collect()]
-        if drop_first:
-            levels = levels[1:]
-        for lv in levels:
-            internal = f"__oh{len(cols)}"
-            exprs[internal] = F.coalesce((F.col(c) == F.lit(lv)).cast("double"), F.lit(0.0))
-            cols.append(internal)
-            names.append(f"{c}_{lv}")
-    return (df.withColumns(exprs) if exprs else df), cols, names
+        own = levels.where(F.col("column") == c)
+        known = own.select(F.col("level").alias("__level"), F.col("position").cast("double").alias("__found"))
+        df = df.join(known, F.col(c) == F.col("__level"), "left").withColumn("__at", F.coalesce("__found", F.lit(-1.0)))
+        sizes = known.select(F.col("__found").alias("__at")).unionByName(df.sparkSession.range(1).select(F.lit(0.0).alias("__at")))
+        encoder = OneHotEncoder(inputCol="__at", outputCol=f"__levels_{c}", handleInvalid="keep").fit(sizes)
+        df = encoder.transform(df).drop("__level", "__found", "__at")
+        names = names.unionByName(own.select((F.col("position") + offset).alias("position"), F.concat_ws("_", "column", "level").alias("feature")))
+        used.append(f"__levels_{c}")
+        offset += encoder.categorySizes[0]
+    return df, used, names
 
 
 def stratified_split(df: DataFrame, label: str, key: str, test: float = 0.3, seed: int = 42, out: str = "is_test") -> DataFrame:
@@ -402,10 +409,13 @@ def score_logistic(model, df: DataFrame, features: Sequence[str], threshold: flo
     ).drop("__features", "__prob", "__pred", "__raw")
 
 
-def odds_ratios(spark, model, names: Sequence[str]) -> DataFrame:
-    """Coefficient per raw feature unit and its odds ratio, ranked largest first (ties by name)."""
-    coefs = [float(v) for v in model.coefficients.toArray()]
-    rows = [(f, c, math.exp(c)) for f, c in zip(names, coefs)]
-    df = spark.createDataFrame(rows, "feature string, coefficient double, odds_ratio double")
-    w = Window.orderBy(F.col("odds_ratio").desc(), F.col("feature").asc())
+def odds_ratios(model, names: DataFrame) -> DataFrame:
+    """Coefficient per raw feature unit and its odds ratio, ranked largest first (ties by name).
+
+    ``names`` has the name of each position in the model's features, see :func:`one_hot`.
+    """
+    coefficients = [*enumerate(map(float, model.coefficients.toArray()))]
+    df = names.sparkSession.createDataFrame(coefficients, "position int, coefficient double").join(names, "position")
+    df = df.select("feature", "coefficient", F.exp("coefficient").alias("odds_ratio"))
+    w = Window.orderBy(F.col("odds_ratio").desc(), F.col("feature").asc())  # one row per feature of the model
     return df.withColumn("rank", F.row_number().over(w).cast("int"))

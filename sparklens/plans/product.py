@@ -26,6 +26,7 @@ from ..operators.order import exact_median, roc_auc
 from ..operators.profile import cleaning_audit, column_totals, union_all
 from ..operators.relational import flag_membership
 from ..operators.stats import accuracy, confusion_matrix, proportion_ztest, wilson_interval
+from ..session import shared_dir
 from ..sources import read_csv, read_table, write_tables
 
 ISO_TIME = ["yyyy-MM-dd HH:mm:ss"]
@@ -246,13 +247,26 @@ def daily_txn_type_pivot(ledger: DataFrame) -> DataFrame:
 
 
 def coin_flow_by_player_age(ledger: DataFrame, players: DataFrame) -> DataFrame:
-    """Coins minted and drained per week since install; entries of unknown players share one row."""
-    d = _timed_ledger(ledger).join(players.select("player_id", "install_date"), "player_id", "left")
-    flow = lambda side: F.coalesce(F.sum(F.when(F.col("flow") == side, F.col("amount"))), F.lit(0)).cast("long")
-    d = d.groupBy(F.floor(elapsed_days("install_date", "txn_time") / 7).alias("age_week")).agg(
-        F.count_distinct("player_id").alias("players"), flow("source").alias("faucet_coins"), flow("sink").alias("sink_coins"),
-        F.sum("amount").cast("long").alias("net_coins"),
-    )
+    """Coins minted and drained per week since install; entries of unknown players share one row.
+
+    The ledger is summed per player and hour before it meets installs.  A
+    player's weeks begin in the same hour of every week, and only entries of that
+    hour are compared one by one, by player and hour of the week.
+    """
+    hour_of_week = lambda time: F.floor(F.timestamp_diff("HOUR", F.lit("1970-01-01").cast("timestamp_ntz"), F.date_trunc("hour", time))) % 168
+    flow = lambda side: F.sum(F.when(F.col("flow") == side, F.col("amount"))).alias(side)
+    sums = [flow("source"), flow("sink"), F.sum("amount").alias("net")]
+    entries = _timed_ledger(ledger).select("player_id", "txn_time", "flow", "amount", hour_of_week(F.col("txn_time")).alias("__turn"))
+    installs = players.select("player_id", "install_date", hour_of_week(F.col("install_date")).alias("__install_turn"))
+    week = lambda time: F.floor(elapsed_days("install_date", time) / 7).alias("age_week")
+
+    hourly = entries.groupBy("player_id", F.date_trunc("hour", "txn_time").alias("__hour"), "__turn").agg(*sums).join(installs, "player_id", "left")
+    whole = hourly.where(~F.col("__turn").eqNullSafe(F.col("__install_turn"))).select("player_id", week("__hour"), "source", "sink", "net")
+    turning = entries.join(installs.withColumnRenamed("__install_turn", "__turn"), ["player_id", "__turn"])
+    turning = turning.groupBy("player_id", week("txn_time")).agg(*sums)
+    per = whole.unionByName(turning).groupBy("age_week", "player_id").agg(*[F.sum(c).alias(c) for c in ("source", "sink", "net")])
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    d = per.groupBy("age_week").agg(F.count("player_id").alias("players"), total("source").alias("faucet_coins"), total("sink").alias("sink_coins"), total("net").alias("net_coins"))
     return d.select("*", safe_ratio("net_coins", "players").alias("net_per_player"), safe_ratio(F.abs("sink_coins"), "faucet_coins").alias("recovery_ratio"))
 
 
@@ -572,15 +586,15 @@ def player_mix(players: DataFrame) -> DataFrame:
 def payer_model(features: DataFrame, seed: int = 42, test: float = 0.3):
     """Encode, split 70/30 per class (seeded), fit a class-balanced L2 logistic model, score held-out players.
 
-    Returns (scored held-out rows, fitted model, feature display names).
+    Returns (scored held-out rows, fitted model, names of its features by position).
+    The features and their split are written to the shared checkpoint folder, so they are computed once.
     """
-    enc, oh_cols, oh_names = ml.one_hot(features, ["platform", "acquisition_channel"])
-    cols = list(EARLY_FEATURES) + oh_cols
-    names = list(EARLY_FEATURES) + oh_names
-    enc = enc.withColumns({c: F.col(c).cast("double") for c in EARLY_FEATURES})
-    split = ml.stratified_split(enc, "is_payer", "player_id", test=test, seed=seed).persist()
-    model, _ = ml.fit_logistic(split.where(~F.col("is_test")), "is_payer", cols)
-    scored = ml.score_logistic(model, split.where(F.col("is_test")), cols)
+    shared_dir(features.sparkSession)
+    features = features.withColumns({c: F.col(c).cast("double") for c in EARLY_FEATURES}).checkpoint()
+    split = ml.stratified_split(features, "is_payer", "player_id", test=test, seed=seed).checkpoint()
+    encoded, cols, names = ml.one_hot(split, ["platform", "acquisition_channel"], EARLY_FEATURES)
+    model, _ = ml.fit_logistic(encoded.where(~F.col("is_test")), "is_payer", cols)
+    scored = ml.score_logistic(model, encoded.where(F.col("is_test")), cols)
     return scored.select("player_id", "is_payer", "probability", "predicted"), model, names
 
 

@@ -64,7 +64,10 @@ def test_payer_model_quality_and_laws(spark, tables):
     held_payers = ev["base_rate"] * size
     assert abs(held_payers - 0.3 * payers) <= 1
     assert abs((size - held_payers) - 0.3 * (n - payers)) <= 1
-    assert 0.0 <= ev["auc"] <= 1.0
+    scored = jobs.payer_model(spark, tables).toPandas()
+    yes, no = (scored.probability[scored.is_payer == c].to_numpy() for c in (1, 0))
+    pairs = (yes[:, None] > no).sum() + 0.5 * (yes[:, None] == no).sum()
+    assert math.isclose(ev["auc"], pairs / len(yes) / len(no), rel_tol=1e-9)
     odds = jobs.payer_odds_ratios(spark, tables).toPandas()
     assert ((odds["odds_ratio"] > 1) == (odds["coefficient"] > 0)).all()
     assert list(odds["rank"]) == sorted(odds["rank"]) or sorted(odds["rank"]) == list(range(1, len(odds) + 1))
@@ -119,6 +122,6 @@ def test_studies_write_their_marts(spark, tables):
         assert sorted(map(tuple, first)) == sorted(map(tuple, again))
         out = output_dir(spark, job, tables)
         for m in marts:
-            assert spark.read.parquet(f"{out}/{m}").count() >= 0
+            assert not spark.read.parquet(f"{out}/{m}").isEmpty(), m
     fact = spark.read.parquet(f"{output_dir(spark, 'sales_study', tables)}/fact_scripts")
     assert fact.count() == jobs.clean_prescriptions(spark, tables).count()

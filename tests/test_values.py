@@ -56,8 +56,8 @@ def test_cleaning_audits_count_repeats_and_gaps(run, sf001):
     players = _raw(sf001, "players").drop_duplicates()
     assert product["country_filled"] == players.country.isna().sum()
     assert product["negative_duration"] == (_raw(sf001, "sessions").drop_duplicates().duration_min < 0).sum()
-    sales = run("sales_cleaning_audit")
-    assert (_raw(sf001, "calls").call_id.duplicated().sum()) in set(sales[sales.columns[-1]])
+    sales = run("sales_cleaning_audit").set_index("rule")["rows_hit"]
+    assert sales["duplicate_calls"] == _raw(sf001, "calls").call_id.duplicated().sum()
 
 
 def test_early_signal_auc_over_all_pairs(run):
@@ -76,8 +76,7 @@ def test_regressions_of_scripts_on_calls(run):
     assert (simple.slope, simple.intercept) == pytest.approx((slope, intercept))
     x = np.column_stack([np.ones(len(d)), d.n_calls, d.potential_filled])
     beta = np.linalg.lstsq(x, d.total_scripts.to_numpy(float), rcond=None)[0]
-    found = run("calls_scripts_ols_controlled").select_dtypes("number").to_numpy().ravel()
-    assert np.isclose(found, beta[1]).any()
+    assert list(run("calls_scripts_ols_controlled").coefficient) == pytest.approx(list(beta))
 
 
 def test_doctor_dimension_carries_its_parts(run):
