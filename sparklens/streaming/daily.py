@@ -7,7 +7,7 @@ only the days that it touched, from all rows landed for them.  Nothing is kept
 in streaming state, however long the history grows.
 
 A batch has partitions of its own in the landed table, and a recomputed day
-replaces that day's partition of the output.  Both are the same when a batch is
+replaces that day's row of the output.  Both are the same when a batch is
 repeated after a failure, and the checkpoint makes a restarted query resume
 where it stopped.  Landed files must not change: the source reads each path once.
 """
@@ -73,22 +73,36 @@ def _replace(df: DataFrame, path: str, *partitions: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
 
 
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in df.dtypes)
+
+
 def run_upserting(rows: DataFrame, totals: Callable[[DataFrame], DataFrame], work_dir: str, available_now: bool = True) -> StreamingQuery:
     """Start a query that keeps ``totals`` of all streamed ``rows`` current per ``date``, in ``<work_dir>/table``.
 
     ``totals`` turns the distinct landed rows of whole days into one row per day.
+    A batch opens only the folders of the days it brings rows for, however long
+    the history is.  The totals of a month share one file.
     With ``available_now`` the query stops when it has caught up.
     """
-    landed, schema = f"{work_dir}/landed", StructType([*rows.schema.fields, StructField("batch", LongType())])
+    landed, table, schema = f"{work_dir}/landed", f"{work_dir}/table", StructType([*rows.schema.fields, StructField("batch", LongType())])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new = batch.distinct().withColumn("batch", F.lit(batch_id).cast("long"))
-        _replace(new.hint("rebalance", "date"), landed, "date", "batch")
-        stored = batch.sparkSession.read.schema(schema).parquet(landed)
-        # At most one value per calendar day; as literals they prune the partitions that are read.
-        days = [r["date"] for r in stored.where(F.col("batch") == batch_id).select("date").distinct().collect()]
-        if days:
-            _replace(totals(stored.where(F.col("date").isin(days)).drop("batch")), f"{work_dir}/table", "date")
+        spark = batch.sparkSession
+        days = [r["date"] for r in batch.select("date").distinct().collect()]  # at most one value per calendar day
+        if not days:
+            return
+        # Many days are dealt to the tasks whole, and few days are spread over all tasks.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        spread = F.pmod(F.xxhash64(*batch.columns), F.lit(-(-tasks // len(days))))
+        _replace(batch.distinct().withColumn("batch", F.lit(batch_id).cast("long")).repartition(tasks, "date", spread), landed, "date", "batch")
+        stored = spark.read.schema(schema).option("basePath", landed).parquet(*[f"{landed}/date={day}" for day in days])
+        fresh = totals(stored.drop("batch"))
+        months = sorted({f"{day:%Y-%m}" for day in days})
+        known = read_daily(spark, table, f"{_ddl(fresh)}, month string", [*fresh.columns, "month"]).where(F.col("month").isin(months) & ~F.col("date").isin(days))
+        # One row per date of these months, taken to the driver since their files are replaced.
+        lines = fresh.withColumn("month", F.date_format("date", "yyyy-MM")).unionByName(known)
+        _replace(spark.createDataFrame(lines.collect(), lines.schema).coalesce(1), table, "month")
 
     writer = rows.writeStream.option("checkpointLocation", f"{work_dir}/checkpoint").foreachBatch(apply)
     if available_now:
