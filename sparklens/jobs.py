@@ -132,6 +132,11 @@ def silhouette_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.silhouette_sweep(S.SalesTables(spark, tables_dir).features)
 
 
+def silhouette_sweep_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate mean silhouette for k = 2..6 with certain limits, in time proportional to the doctors."""
+    return S.silhouette_sweep_bounds(S.SalesTables(spark, tables_dir).features)
+
+
 def segment_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Named profiles of the four doctor segments."""
     return S.SalesTables(spark, tables_dir).profiles

@@ -322,6 +322,65 @@ def silhouettes(labels: DataFrame, key: str, features: Sequence[str], segments:
     return {name: float(found[i]["s"]) if i in found and found[i]["others"] else None for i, name in enumerate(segments)}
 
 
+def silhouette_bounds(labels: DataFrame, features: Sequence[str], segments: Sequence[str], balls: int = 4096) -> DataFrame:
+    """Mean silhouette of several labellings, approximately, with limits that hold for certain.
+
+    The points of a segment within one cell of a grid, whose lines follow the
+    points' quantiles, stand together at their mean.  A distance to such a ball is wrong by no more than the point's own distance from the mean, so
+    a ball's spread bounds the error of ``silhouette`` between ``low`` and
+    ``high``.  A grid has at most ``balls`` cells whatever the number of points, and
+    every point is compared with these only: the cost grows in proportion to the points.
+
+    One row per labelling; the values are null with fewer than two segments.  A lone member scores 0.
+    """
+    features, segments = list(features), list(segments)
+    points = labels.select(*[F.col(f).cast("double").alias(f"x{j}") for j, f in enumerate(features)], *[F.col(s).cast("int").alias(f"s{i}") for i, s in enumerate(segments)])
+    axes = range(len(features))
+    bins = max(1, int(balls ** (1 / len(features)) + 1e-9))
+    edges = points.agg(*[F.percentile_approx(f"x{j}", [i / bins for i in range(1, bins)] or [1.0]) for j in axes]).first()
+    cell = F.lit(0)
+    for j in axes:
+        for_axis = F.array(*[F.lit(e) for e in dict.fromkeys(edges[j] or [0.0])])
+        cell = cell * bins + F.size(F.filter(for_axis, lambda e: e < F.col(f"x{j}")))
+    each = F.explode(F.array(*[F.struct(F.lit(i).alias("which"), F.col(f"s{i}").alias("segment")) for i in range(len(segments))])).alias("label")
+    sums = [F.sum(f"x{j}") for j in axes] + [F.sum(F.col(f"x{j}") * F.col(f"x{j}")) for j in axes]
+    cells = points.select("*", cell.alias("cell"), each).groupBy("label.which", "label.segment", "cell").agg(F.count(F.lit(1)), *sums).collect()
+    grids = []
+    for i in range(len(segments)):
+        own = np.array([[float(v) for v in r[1:]] for r in cells if r[0] == i]).reshape(-1, 3 + 2 * len(features))
+        names, segment = np.unique(own[:, 0], return_inverse=True)
+        n, centre, square = own[:, 2], own[:, 3 : 3 + len(features)] / own[:, 2:3], own[:, 3 + len(features) :].sum(axis=1)
+        spread = np.sqrt(np.maximum(square / n - (centre * centre).sum(axis=1), 0))  # at least the mean distance from the centre
+        weight = np.zeros((len(own), len(names)))
+        weight[np.arange(len(own)), segment] = n
+        grids.append((names, centre, weight, weight.sum(axis=0), spread @ weight))
+
+    def score(a, b):
+        return np.divide(b - a, np.maximum(a, b), out=np.zeros(len(a)), where=np.maximum(a, b) > 0)
+
+    def compare(batches):
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                rows = batch.iloc[at : at + 256]
+                x = rows[[f"x{j}" for j in axes]].to_numpy()
+                for i, (names, centre, weight, size, error) in enumerate(grids):
+                    if len(names) < 2:
+                        continue
+                    own = np.searchsorted(names, rows[f"s{i}"].to_numpy())
+                    total = np.sqrt(((x[:, None, :] - centre[None]) ** 2).sum(axis=2)) @ weight
+                    line, others = np.arange(len(x)), np.maximum(size[own] - 1, 1)
+                    a, a_error = total[line, own] / others, error[own] / others
+                    mean, off = total / size, error / size
+                    mean[line, own] = np.inf
+                    b, b_low, b_high = mean.min(axis=1), np.maximum((mean - off).min(axis=1), 0), (mean + off).min(axis=1)
+                    found = [score(a, b), score(a + a_error, b_low), score(np.maximum(a - a_error, 0), b_high)]
+                    yield pd.DataFrame([[i, len(x), *(float(s[size[own] > 1].sum()) for s in found)]], columns=["which", "n", "s", "low", "high"])
+
+    per = points.mapInPandas(compare, "which int, n long, s double, low double, high double").groupBy("which").agg(*[(F.sum(c) / F.sum("n")).alias(c) for c in ("s", "low", "high")])
+    names = labels.sparkSession.createDataFrame([*enumerate(segments)], "which int, labelling string")
+    return names.join(per, "which", "left").select("labelling", F.col("s").alias("silhouette"), "low", "high")
+
+
 def one_hot(df: DataFrame, columns: Sequence[str], numeric: Sequence[str] = ()) -> tuple[DataFrame, list[str], DataFrame]:
     """Sparse 0/1 indicators for the levels of each categorical column, without the first in sorted order.
 

@@ -380,18 +380,30 @@ def hcp_segments(features: DataFrame, k: int = 4, starts: int = 10, seed: int =
     return labels.select("hcp_id", F.col("segment").cast("int").alias("segment"), "wcss")
 
 
+def _segmentations(features: DataFrame, ks, starts: int, seed: int) -> tuple[DataFrame, dict[int, str]]:
+    """The standardized doctors with the best segmentation for each k, and the column that holds it."""
+    fits = ml.kmeans_sweep(features, "hcp_id", list(FEATURES), list(ks), starts=starts, seed=seed)
+    names = {int(k): f"segment_{k}" for k in fits}
+    return features.withColumns({names[k]: ml.nearest_centre(list(FEATURES), info["centres"])[0] for k, (_, info) in fits.items()}), names
+
+
 def silhouette_sweep(features: DataFrame, ks=range(2, 7), starts: int = 10, seed: int = 42) -> DataFrame:
     """Mean Euclidean silhouette of the best segmentation for each k, and the best-separated k (smaller on ties)."""
-    spark = features.sparkSession
-    fits = ml.kmeans_sweep(features, "hcp_id", list(FEATURES), list(ks), starts=starts, seed=seed)
-    segments = {f"segment_{k}": ml.nearest_centre(list(FEATURES), info["centres"])[0] for k, (_, info) in fits.items()}
-    found = ml.silhouettes(features.withColumns(segments), "hcp_id", list(FEATURES), list(segments))
-    rows = [(int(k), found[f"segment_{k}"]) for k in fits]
-    df = spark.createDataFrame(rows, "k int, silhouette double")
+    labelled, names = _segmentations(features, ks, starts, seed)
+    found = ml.silhouettes(labelled, "hcp_id", list(FEATURES), list(names.values()))
+    rows = [(k, found[name]) for k, name in names.items()]
+    df = features.sparkSession.createDataFrame(rows, "k int, silhouette double")
     best = min((r for r in rows if r[1] is not None), key=lambda r: (-r[1], r[0]), default=min(rows))[0]
     return df.withColumn("is_best", F.col("k") == F.lit(best))
 
 
+def silhouette_sweep_bounds(features: DataFrame, ks=range(2, 7), starts: int = 10, seed: int = 42) -> DataFrame:
+    """The same for very many doctors: approximate silhouettes, each with limits that hold for certain."""
+    labelled, names = _segmentations(features, ks, starts, seed)
+    found = ml.silhouette_bounds(labelled, list(FEATURES), list(names.values()))
+    return found.select(F.regexp_extract("labelling", r"\d+", 0).cast("int").alias("k"), "silhouette", "low", "high")
+
+
 def segment_profiles(segments: DataFrame, rollup: DataFrame) -> DataFrame:
     """Size and rounded means per segment, and its name by the fixed precedence of rules."""
     d = segments.join(rollup, "hcp_id").withColumn("__spc", safe_ratio("total_scripts", "n_calls", 0.0))

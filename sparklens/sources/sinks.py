@@ -12,14 +12,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+CSV_FILE_ROWS = 500_000
+
 
 def write_tables(
     tables: Mapping[str, DataFrame], out_dir: str, fmt: str = "parquet"
 ) -> dict[str, str]:
     """Write each DataFrame to ``<out_dir>/<name>``, replacing what was there.
 
-    CSV output carries a header row, quotes with ``"`` and keeps outer spaces.  Returns the path
-    written for each table.
+    CSV output carries a header row, quotes with ``"`` and keeps outer spaces.  A file holds at most
+    ``CSV_FILE_ROWS`` rows, since texts with line breaks make one task read a whole file.
+    Returns the path written for each table.
     """
     paths = {}
     for name, df in tables.items():
@@ -27,7 +30,7 @@ def write_tables(
         writer = df.write.mode("overwrite").format(fmt)
         if fmt == "csv":
             writer = writer.option("header", True).option("escape", '"').option("quoteAll", True)
-            writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            writer = writer.option("maxRecordsPerFile", CSV_FILE_ROWS).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         writer.save(path)
         paths[name] = path
     return paths
