@@ -10,6 +10,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from .components import connected_components
 from .store import WorkFolder
@@ -34,16 +35,21 @@ def fingerprint(text: bytes, words: int) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes(), "big", signed=True)
 
 
-def fingerprints(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id and fingerprint (the 64 bits as a signed long) of every row; a text that is null or has no word gets 0."""
+def fingerprints(docs: DataFrame, words: int, whole: bool = False) -> DataFrame:
+    """doc_id and fingerprint (the 64 bits as a signed long) of every row; a text that is null or has no word gets 0.
+
+    With ``whole``, a column ``document`` carries the row itself.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in text_groups(batches):
             texts = group.column("text").cast(pa.binary()).to_pylist()
-            yield pa.RecordBatch.from_arrays([group.column("doc_id"), pa.array([fingerprint(t or b"", words) for t in texts], pa.int64())], names=["doc_id", "fingerprint"])
+            codes = pa.array([fingerprint(t or b"", words) for t in texts], pa.int64())
+            yield pa.RecordBatch.from_arrays([group.column("doc_id"), codes, *group.columns[2:]], names=["doc_id", "fingerprint", *group.schema.names[2:]])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, fingerprint long")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *([F.struct("*").alias("document")] if whole else []))
+    schema = StructType([StructField("doc_id", LongType()), StructField("fingerprint", LongType()), *rows.schema.fields[2:]])
+    return rows.mapInArrow(run, schema)
 
 
 class BKTree:
@@ -147,6 +153,14 @@ def _meeting_links(codes: DataFrame, max_distance: int) -> DataFrame:
     return spots.join(first, "spot").where("fingerprint <> a").select("a", F.col("fingerprint").alias("b")).distinct()
 
 
+def _groups(prints: DataFrame, folder: WorkFolder, max_distance: int) -> DataFrame:
+    """fingerprint, its smallest doc_id, and ``component``, which all fingerprints share that links connect."""
+    codes = folder.save(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "codes")
+    groups = connected_components(near_links(codes, folder, max_distance), folder)
+    codes = codes.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return folder.save(codes.select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")), "grouped")
+
+
 def near_duplicates(docs: DataFrame, words: int = 3, max_distance: int = 2) -> DataFrame:
     """doc_id, fingerprint (16 hex digits) and component_id for every row of ``docs`` (doc_id, text).
 
@@ -159,10 +173,21 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_distance: int = 2) -> D
     """
     folder = WorkFolder(docs.sparkSession, "simhash")
     prints = folder.save(fingerprints(docs, words), "fingerprints")
-    codes = folder.save(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "codes")
-    groups = connected_components(near_links(codes, folder, max_distance), folder)
-    codes = codes.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    codes = folder.save(codes.select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")), "grouped")
+    codes = _groups(prints, folder, max_distance)
     smallest = codes.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = codes.join(smallest, "component").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def one_of_each(docs: DataFrame, words: int = 3, max_distance: int = 2) -> DataFrame:
+    """One whole row of ``docs`` for each group of near copies, see ``near_duplicates``.
+
+    The row with the smallest doc_id stays; rows without one come last.  Groups
+    follow from texts alone: unlike texts stay even if they share an id or have
+    none.  All texts without a word are one group.  An empty table stays empty.
+    """
+    folder = WorkFolder(docs.sparkSession, "near-copies")
+    rows = folder.save(fingerprints(docs, words, whole=True), "rows")
+    groups = _groups(rows, folder, max_distance).select("fingerprint", "component")
+    first = F.min_by("document", F.struct(F.col("doc_id").isNull(), "doc_id", "fingerprint"))
+    return rows.join(groups, "fingerprint").groupBy("component").agg(first.alias("document")).select("document.*")
