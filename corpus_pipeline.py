@@ -44,10 +44,8 @@ def own_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies; those without an id go."""
-    groups = simhash.near_duplicates(docs, words=3, max_distance=2)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each group of near copies, the one with the smallest id if there is any."""
+    return simhash.one_of_each(docs, words=3, max_distance=2)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
