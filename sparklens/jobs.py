@@ -643,3 +643,8 @@ def item_balance_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pooled_valuation_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One test of valuation as a forecast over all indices at once."""
     return M.pooled_valuation_test(M.forward_returns(_market(spark, tables_dir).features))
+
+
+def savings_plan_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten years of equal monthly investments against one lump sum, from every start month."""
+    return M.savings_plan_backtest(M.total_return_index(_market(spark, tables_dir).monthly))

@@ -317,6 +317,24 @@ def total_return_index(monthly: DataFrame) -> DataFrame:
     return d.select(KEY, "month", "total_return", "total_index", "price_index", (F.col("total_index") / F.max("total_index").over(_running()) - 1).alias("drawdown"))
 
 
+def savings_plan_backtest(total_return: DataFrame, months: int = HORIZON) -> DataFrame:
+    """Value of equal monthly investments over ``months`` from every start, per unit paid in, beside one lump sum.
+
+    With ``bought`` as the units of the index that one payment a month has bought
+    before each row, the value after k payments is their difference times the index.
+    """
+    d = total_return.select(KEY, "month", F.col("total_index").alias("value"))
+    d = d.withColumn("bought", F.sum(1 / F.col("value")).over(_running()) - 1 / F.col("value"))
+    ahead = F.collect_list(F.struct("value", "bought")).over(_by_month().rowsBetween(0, months))
+    d = d.select(KEY, "month", "value", "bought", ahead.alias("ahead")).where(F.size("ahead") == months + 1)
+    later = F.slice("ahead", 2, months)
+    multiple = F.transform(later, lambda row, k: row["value"] * (row["bought"] - F.col("bought")) / (k + 1))
+    return d.select(
+        KEY, "month", multiple[months - 1].alias("plan_multiple"), (F.col("ahead")[months]["value"] / F.col("value")).alias("lump_multiple"),
+        F.array_min(multiple).alias("worst_multiple"),
+    )
+
+
 def underwater_periods(monthly: DataFrame) -> DataFrame:
     """Every unbroken run of months below the earlier real peak: depth, length and recovery."""
     d = monthly.where(F.col("month").isNotNull() & F.col("real_price").isNotNull()).select(KEY, "month", "real_price")
