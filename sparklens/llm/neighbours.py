@@ -18,7 +18,7 @@ from .vectors import matrix, nearest, one_per_id, usable
 #: Nodes whose lists one task holds at a time.
 NODES_PER_PART = 1_000
 #: Candidate edges that a task holds before it keeps the best of them and hands these on.
-CANDIDATES = 300_000
+CANDIDATES = 100_000
 #: Very long vectors that every query is compared with.
 LONGEST = 1024
 #: Letters go to rows of about this size.
@@ -115,7 +115,11 @@ class Graph:
         size = self.size
 
         def keep(rows: pd.DataFrame) -> pd.DataFrame:
-            best = _best(_read(rows, EDGE), size)
+            best, held = np.zeros(0, EDGE), []
+            for i, data in enumerate(rows["data"], 1):
+                held.append(np.frombuffer(data, EDGE))
+                if i == len(rows) or sum(map(len, held)) > CANDIDATES:
+                    best, held = _best(np.concatenate([best, *held]), size), []
             return pd.DataFrame({"part": rows["part"].iloc[:1], "data": [best.tobytes()], "changed": [_new(best, _read(rows[rows["old"]], EDGE))]})
 
         tables = found.withColumn("old", F.lit(False))
