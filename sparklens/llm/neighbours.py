@@ -16,7 +16,7 @@ from .store import WorkFolder
 from .vectors import matrix, nearest, one_per_id, usable
 
 #: Nodes whose lists one task holds at a time.
-NODES_PER_PART = 1_000
+NODES_PER_PART = 500
 #: Candidate edges that a task holds before it keeps the best of them and hands these on.
 CANDIDATES = 100_000
 #: Very long vectors that every query is compared with.
