@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -21,111 +22,148 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from .tokens import text_groups
 
-#: Pieces of up to 8 bytes fit a 64-bit key.  Longer words are scored in parts of WORD bytes.
-PIECE, WORD = 8, 32
+#: Words are scored in groups of about this many bytes.
+GROUP_BYTES = 500_000
 LETTER = regex.compile(r"\p{L}")
+SPACE = regex.compile(rb"[\x20\x09-\x0D]")
 #: Codes with digits, and all other characters than letters.
 NO_LETTERS = regex.compile(r"(?<![A-Za-z])[A-Za-z]*+[0-9][A-Za-z0-9]*|[^\p{L}\p{M}]+")
 UNKNOWN = "und"
+#: Occurrences added to each single byte; a sixteenth of it for each further byte of a piece.
+UNSEEN = 0.01
 #: How far below its language's own documents a text may be: so many standard deviations, and a quarter of the
 #: probability per byte at least, as names, codes and quotations lower it too.
 DEVIATIONS, LEAST_GAP = 5, np.log(4)
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
-def vocabulary_keys(path: str | None = None) -> np.ndarray:
-    """The sorted keys of all pieces of up to 8 bytes in a rank file, by default the one for many languages in TOKENIZER_DIR."""
+def _sizes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(len, words), np.int64, len(words))
+
+
+class Pieces(NamedTuple):
+    """A vocabulary as a tree of bytes: the pieces that begin alike share a path from the root, which is node 0."""
+
+    edges: np.ndarray  #: for node 1 and on, its parent times 256 plus the byte that leads to it, in ascending order
+    ids: np.ndarray  #: the number of the piece that ends at each node, or -1
+    sizes: np.ndarray  #: the bytes of each piece
+
+    @classmethod
+    def of(cls, pieces: Iterable[bytes]) -> Pieces:
+        """All ``pieces`` that can stand in a word, whatever their length, and every single byte."""
+        known = sorted({bytes([b]) for b in range(256)} | {p for p in pieces if p and not SPACE.search(p, 1)})
+        number = {p: i for i, p in enumerate(known)}
+        starts = sorted({p[:n] for p in known for n in range(1, len(p) + 1)}, key=lambda p: (len(p), p))
+        node = {b"": 0, **{p: i for i, p in enumerate(starts, 1)}}
+        return cls(np.array([node[p[:-1]] << 8 | p[-1] for p in starts]), np.array([-1, *[number.get(p, -1) for p in starts]], np.int32), _sizes(known))
+
+
+def vocabulary_keys(path: str | None = None) -> Pieces:
+    """All pieces in a rank file, by default the one for many languages in TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE), "rb") as f:
-        pieces = [base64.b64decode(line.split()[0]) for line in f if line.strip()]
-    return np.unique([int.from_bytes(p, "little") for p in pieces if len(p) <= PIECE and b"\0" not in p]).astype(np.uint64)
+        return Pieces.of(base64.b64decode(line.split()[0]) for line in f if line.strip())
 
 
-def distinct_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different words of ``texts`` as rows of zero-padded bytes, and for every word its row and its text.
+def distinct_words(texts: list[str]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The different words of ``texts``, and for every word its place among them and its text.
 
     Words are lower-cased and begin with a space, as in the vocabulary.
     """
     rows: dict[bytes, int] = {}
-    places, owners = [], []
+    places, owners = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for i, text in enumerate(texts):
-        words = text.lower().encode().replace(b"\0", b" ").split()
-        found = [rows.setdefault(w, len(rows)) for w in words]
+        found = [rows.setdefault(w, len(rows)) for w in text.lower().encode().split()]
         places.append(np.array(found, np.int64))
         owners.append(np.full(len(found), i, np.int64))
-    parts, part_row = [], []
-    for word, row in rows.items():
-        word = b" " + word
-        for at in range(0, len(word), WORD):
-            parts.append(word[at : at + WORD])
-            part_row.append(row)
-    if len(parts) > len(rows):  # long words: each part is a word of its own
-        extra = np.bincount(part_row, minlength=len(rows))
-        first = np.cumsum(extra) - extra
-        where, who = np.concatenate(places), np.concatenate(owners)
-        repeat = extra[where]
-        inner = np.arange(repeat.sum()) - np.repeat(np.cumsum(repeat) - repeat, repeat)
-        places, owners = [np.repeat(first[where], repeat) + inner], [np.repeat(who, repeat)]
-    matrix = np.array(parts, f"S{WORD}").view(np.uint8).reshape(-1, WORD) if parts else np.zeros((0, WORD), np.uint8)
-    return matrix, np.concatenate([*places, np.zeros(0, np.int64)]), np.concatenate([*owners, np.zeros(0, np.int64)])
+    return [b" " + w for w in rows], np.concatenate(places), np.concatenate(owners)
 
 
 class Lattice:
-    """Every piece that can stand in each of many words, for sums over their segmentations."""
-
-    def __init__(self, words: np.ndarray, keys: np.ndarray):
-        self.lengths = (words != 0).sum(axis=1)
-        self.order = np.argsort(-self.lengths, kind="stable")  # words that still go on come first
-        self.keys, words = keys, words[self.order].astype(np.uint64)
-        lengths = self.lengths[self.order]
-        self.steps: list[tuple[int, int, np.ndarray, np.ndarray]] = []
-        for end in range(1, int(lengths.max(initial=0)) + 1):
-            alive = int(np.searchsorted(-lengths, -end, "right"))
-            key = np.zeros(alive, np.uint64)
-            for size in range(1, min(PIECE, end) + 1):
-                key = (key << np.uint64(8)) | words[:alive, end - size]
-                piece = np.searchsorted(keys, key)
-                found = np.flatnonzero(keys[np.minimum(piece, len(keys) - 1)] == key)
-                if len(found):
-                    self.steps.append((end, size, found, piece[found]))
+    """Every piece that can stand in each of many words, for sums over their segmentations.
+
+    Where no piece reaches across a place, all segmentations are cut there.  The
+    parts between such places are summed side by side, byte by byte, and a word's
+    probability is the product of its parts'.
+    """
+
+    def __init__(self, words: list[bytes], keys: Pieces):
+        data = np.frombuffer(b"".join(words), np.uint8).astype(np.int64)
+        at, node, crossed = np.arange(len(data)), data + 1, np.zeros(len(data) + 1, np.int64)  # every byte is a piece
+        starts, ends, pieces, size = [], [], [], 1
+        while len(at):  # all places at once, one byte further each time
+            piece = keys.ids[node]
+            whole = np.flatnonzero(piece >= 0)
+            starts.append(at[whole])
+            ends.append(at[whole] + size)
+            pieces.append(piece[whole])
+            if size > 1:
+                crossed[starts[-1] + 1] += 1  # a place is met once for each size
+                crossed[ends[-1]] -= 1
+            on = np.flatnonzero(at + size < len(data))
+            key = node[on] << 8 | data[at[on] + size]
+            edge = np.minimum(np.searchsorted(keys.edges, key), len(keys.edges) - 1)
+            some = np.flatnonzero(keys.edges[edge] == key)
+            at, node, size = at[on[some]], edge[some] + 1, size + 1
+        start, end, piece = map(np.concatenate, (starts, ends, pieces)) if starts else [np.zeros(0, np.int64)] * 3
+        cuts = np.flatnonzero(np.cumsum(crossed[:-1]) == 0)  # where parts start
+        part = np.searchsorted(cuts, start, "right") - 1
+        depth = end - cuts[part]
+        order = np.lexsort((end, depth))
+        # Each part has a slot for every place in it, both of its ends included.
+        self.start, self.end, self.piece = (start + part)[order], (end + part)[order], piece[order]
+        self.steps = np.searchsorted(depth[order], np.arange(1, depth.max(initial=0) + 2))
+        self.slots = len(data) + len(cuts)
+        self.last = np.append(cuts[1:], len(data)) + np.arange(len(cuts))
+        lengths = _sizes(words)
+        self.first_part = np.searchsorted(cuts, np.cumsum(lengths) - lengths)
 
     def forward(self, probability: np.ndarray) -> np.ndarray:
-        """The probability of each word's first bytes, by their number; ``probability`` has a column per language."""
-        alpha = np.zeros((WORD + 1, len(self.order), probability.shape[1]))
-        alpha[0] = 1
-        for end, size, found, piece in self.steps:
-            alpha[end, found] += alpha[end - size, found] * probability[piece]
-        return alpha
+        """The log-probability of each part's first bytes, by slot; ``probability`` has a column per language."""
+        total = np.zeros((self.slots, probability.shape[1]))
+        for a, b in zip(self.steps, self.steps[1:]):
+            end = self.end[a:b]
+            first = np.flatnonzero(np.diff(end, prepend=-1))
+            before = total[end - 1]  # sums are taken relative to the place before, so that long words don't vanish
+            sums = np.add.reduceat(np.exp(total[self.start[a:b]] - before) * probability[self.piece[a:b]], first)
+            total[end[first]] = before[first] + np.log(sums)
+        return total
 
     def scores(self, probability: np.ndarray) -> np.ndarray:
-        """The logarithm of each word's probability, in the order of the words."""
-        alpha = self.forward(probability)
-        total = np.empty((len(self.order), probability.shape[1]))
-        total[self.order] = alpha[self.lengths[self.order], np.arange(len(self.order))]
-        return np.log(np.maximum(total, 1e-300))
+        """The logarithm of each word's probability."""
+        return np.add.reduceat(self.forward(probability)[self.last], self.first_part)
 
     def expected_counts(self, probability: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """How often each piece occurs over all segmentations, weighted by how likely they are; for one language."""
-        alpha, lengths = self.forward(probability)[:, :, 0], self.lengths[self.order]
-        beta = np.zeros_like(alpha)
-        beta[lengths, np.arange(len(lengths))] = 1
-        scale = weights[self.order] / np.maximum(alpha[lengths, np.arange(len(lengths))], 1e-300)
-        counts = np.zeros(len(probability))
-        for end, size, found, piece in reversed(self.steps):
-            after = beta[end, found] * probability[piece, 0]
-            counts += np.bincount(piece, alpha[end - size, found] * after * scale[found], len(counts))
-            beta[end - size, found] += after
-        return counts
-
-
-def _totals(texts: list[str], keys: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        total = self.forward(probability)[:, 0]
+        share = np.exp(total[self.start] - total[self.end]) * probability[self.piece, 0]
+        cut = np.zeros(self.slots)  # how often segmentations are cut at each slot
+        cut[self.last] = np.repeat(weights, np.diff(self.first_part, append=len(self.last)))
+        for a, b in zip(self.steps[-2::-1], self.steps[:0:-1]):
+            share[a:b] *= cut[self.end[a:b]]
+            cut[self.start[a:b]] += share[a:b]
+        return np.bincount(self.piece, share, len(probability))
+
+
+def _lattices(words: list[bytes], keys: Pieces) -> Iterator[tuple[slice, Lattice]]:
+    """Lattices of about GROUP_BYTES bytes, and which of the ``words`` each one holds."""
+    group = np.cumsum([len(w) for w in words]) // GROUP_BYTES
+    edges = [*np.flatnonzero(np.diff(group, prepend=-1)).tolist(), len(words)]
+    for a, b in zip(edges, edges[1:]):
+        yield slice(a, b), Lattice(words[a:b], keys)
+
+
+def _word_scores(words: list[bytes], keys: Pieces, shares: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.zeros((0, shares.shape[1])), *[lattice.scores(shares) for _, lattice in _lattices(words, keys)]])
+
+
+def _totals(texts: list[str], keys: Pieces, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The log-probability of each text in every language, and the bytes of its words."""
     words, places, owners = distinct_words(texts)
+    scores = _word_scores(words, keys, shares)
     total = np.zeros((len(texts), max(1, shares.shape[1])))
-    if len(words):
-        scores = np.concatenate([Lattice(words[at : at + 50_000], keys).scores(shares) for at in range(0, len(words), 50_000)])
-        for column in range(shares.shape[1]):
-            total[:, column] = np.bincount(owners, scores[places, column], len(texts))
-    return total, np.bincount(owners, (words != 0).sum(axis=1)[places], len(texts))
+    for column in range(shares.shape[1]):
+        total[:, column] = np.bincount(owners, scores[places, column], len(texts))
+    return total, np.bincount(owners, _sizes(words)[places], len(texts))
 
 
 def _far_below(rates: np.ndarray, length: np.ndarray, usual: np.ndarray) -> np.ndarray:
@@ -133,13 +171,14 @@ def _far_below(rates: np.ndarray, length: np.ndarray, usual: np.ndarray) -> np.n
     return (length == 0) | (rates < mean - np.maximum(LEAST_GAP, DEVIATIONS * np.sqrt(between + within / np.maximum(length, 1))))
 
 
-def _learn(texts: list[str], keys: np.ndarray, rounds: int) -> np.ndarray:
+def _learn(texts: list[str], keys: Pieces, rounds: int) -> np.ndarray:
     """The probability of each piece in ``texts``, as one column, by expectation and maximisation."""
     words, places, _ = distinct_words(texts)
     weights = np.bincount(places, minlength=len(words)).astype(float)
-    lattice, share = Lattice(words, keys), np.full((len(keys), 1), 1 / len(keys))
+    unseen = UNSEEN / 16.0 ** (keys.sizes - 1)  # long pieces of other languages must not make their words likely
+    lattices, share = list(_lattices(words, keys)), np.full((len(keys.sizes), 1), 1 / len(keys.sizes))
     for _ in range(rounds):
-        counts = lattice.expected_counts(share, weights) + 0.01
+        counts = sum((lattice.expected_counts(share, weights[some]) for some, lattice in lattices), unseen)
         share = (counts / counts.sum())[:, None]
     return share
 
@@ -155,7 +194,7 @@ def _sample(docs: DataFrame, sample_docs: int) -> DataFrame:
     return docs.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").select("lang", "text")
 
 
-def fit_languages(docs: DataFrame, keys: np.ndarray, sample_docs: int = 400, rounds: int = 4) -> tuple[list[str], np.ndarray]:
+def fit_languages(docs: DataFrame, keys: Pieces, sample_docs: int = 400, rounds: int = 4) -> tuple[list[str], np.ndarray]:
     """The languages of ``docs`` (doc_id, text, lang) and a piece probability for each, as columns.
 
     At most ``sample_docs`` documents of a language are learned from, picked by
@@ -168,10 +207,10 @@ def fit_languages(docs: DataFrame, keys: np.ndarray, sample_docs: int = 400, rou
         return pd.DataFrame({"lang": [rows["lang"].iloc[0]], "share": [share[:, 0].astype("<f8").tobytes()]})
 
     fitted = _sample(docs, sample_docs).groupBy("lang").applyInPandas(fit, "lang string, share binary").orderBy("lang").collect()
-    return [r["lang"] for r in fitted], np.stack([np.frombuffer(r["share"], "<f8") for r in fitted], axis=1) if fitted else np.zeros((len(keys), 0))
+    return [r["lang"] for r in fitted], np.stack([np.frombuffer(r["share"], "<f8") for r in fitted], axis=1) if fitted else np.zeros((len(keys.sizes), 0))
 
 
-def usual_rates(docs: DataFrame, keys: np.ndarray, languages: list[str], sample_docs: int = 400, rounds: int = 4) -> np.ndarray:
+def usual_rates(docs: DataFrame, keys: Pieces, languages: list[str], sample_docs: int = 400, rounds: int = 4) -> np.ndarray:
     """What a language's own documents reach: a row for each of ``languages``.
 
     It has the mean log-probability per byte of words without other characters than letters, its variance between documents,
@@ -185,8 +224,8 @@ def usual_rates(docs: DataFrame, keys: np.ndarray, languages: list[str], sample_
         words, places, owners = distinct_words(texts[1::2])
         found = [-np.inf, 0.0, 0.0]
         if len(texts) >= 4:
-            size = (words != 0).sum(axis=1)[places]
-            scores = Lattice(words, keys).scores(_learn(texts[::2], keys, rounds))[places, 0]
+            size = _sizes(words)[places]
+            scores = _word_scores(words, keys, _learn(texts[::2], keys, rounds))[places, 0]
             rates = np.bincount(owners, scores) / np.bincount(owners, size)
             found = [rates.mean(), rates.var(ddof=1), ((scores - rates.mean() * size) ** 2).sum() / size.sum()]
         return pd.DataFrame([[rows["lang"].iloc[0], *map(float, found)]], columns=["lang", "mean", "between", "within"])
@@ -195,7 +234,7 @@ def usual_rates(docs: DataFrame, keys: np.ndarray, languages: list[str], sample_
     return np.array([rates[name] for name in languages]).reshape(-1, 3)
 
 
-def identify(docs: DataFrame, keys: np.ndarray, languages: list[str], shares: np.ndarray, keep: Sequence[str] = ("doc_id",), usual: np.ndarray | None = None) -> DataFrame:
+def identify(docs: DataFrame, keys: Pieces, languages: list[str], shares: np.ndarray, keep: Sequence[str] = ("doc_id",), usual: np.ndarray | None = None) -> DataFrame:
     """The columns ``keep``, lang_pred and score of every row of ``docs``; only the column text is looked at.
 
     The score is the language's share of the probability of the whole text, all
