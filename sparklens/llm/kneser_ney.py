@@ -68,9 +68,15 @@ def _before(words: np.ndarray) -> np.ndarray:
     return np.concatenate([[END_HASH], words[:-1]]).astype(U64)
 
 
-def _pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Keys of pairs that sort by the first word's leading 24 bits, so that a shard holds all of its pairs."""
-    return (before & U64(0xFFFFFF << 40)) | (_mix(before * U64(3) + words) >> U64(24))
+def _lead(before: np.ndarray, words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """What decides on a pair's shard: its first word, or both words if the first is a ``frequent`` one."""
+    at = np.minimum(np.searchsorted(frequent, before), len(frequent) - 1)
+    return np.where(frequent[at] == before, before ^ words, before)
+
+
+def _pair_keys(before: np.ndarray, words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Keys of pairs that sort by shard."""
+    return (_lead(before, words, frequent) & U64(0xFFFFFF << 40)) | (_mix(before * U64(3) + words) >> U64(24))
 
 
 def _shard(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -120,17 +126,18 @@ class Model:
     pair_discounts: tuple[float, float, float]
     word_discounts: tuple[float, float, float]
     spare: float  # the share of the word level that goes to all words alike
+    frequent: np.ndarray  # first words whose pairs are spread over all shards
+    stored: frozenset[str]  # the shards that have any words or pairs
 
     def _find(self, name: str, keys: np.ndarray, fields: Iterable[str]) -> list[np.ndarray]:
         """The stored ``fields`` for sorted ``keys``; 0 where a key is not stored."""
         out = [np.zeros(len(keys)) for _ in fields]
         edges = np.searchsorted(_shard(keys, self.shards), np.arange(self.shards + 1))
         for shard in np.flatnonzero(np.diff(edges)).tolist():
-            some = slice(edges[shard], edges[shard + 1])
-            try:
-                stored = np.load(f"{self.path}/{name}-{shard}-key.npy", mmap_mode="r")
-            except FileNotFoundError:  # no training text has such a word
+            if f"{name}-{shard}" not in self.stored:  # no training text has such a word
                 continue
+            some = slice(edges[shard], edges[shard + 1])
+            stored = np.load(f"{self.path}/{name}-{shard}-key.npy", mmap_mode="r")
             at = np.minimum(np.searchsorted(stored, keys[some]), len(stored) - 1)
             hit = stored[at] == keys[some]
             for column, field in zip(out, fields):
@@ -144,7 +151,7 @@ class Model:
         lower = (preceding - _discount(preceding, self.word_discounts)) / max(self.pairs, 1) + self.spare / (self.words + 1)
         rest = np.where(count > 0, (np.stack([once, twice, more], axis=1) @ np.array(self.pair_discounts)) / np.maximum(count, 1), 1.0)
         first, second = place[: len(before)], place[len(before) :]
-        keys, at = np.unique(_pair_keys(before, words), return_inverse=True)
+        keys, at = np.unique(_pair_keys(before, words, self.frequent), return_inverse=True)
         (seen,) = self._find("pair", keys, ["count"])
         higher = (seen - _discount(seen, self.pair_discounts))[at] / np.maximum(count[first], 1)
         return higher + rest[first] * lower[second], count[second]
@@ -161,18 +168,42 @@ def _discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]
     return tuple(d if 0 < d < k else k / 2 for k, d in enumerate(found, 1))
 
 
+def frequent_words(docs: DataFrame, most: int) -> np.ndarray:
+    """Sorted hashes of up to ``most`` words of ``docs`` (text), with all that make up over 2 / ``most`` of the tokens.
+
+    A block of texts reports the words that make up over 1 / ``most`` of it.  So at
+    least half of such a word's occurrences are reported, and no more than
+    ``most`` words can have as many.  The end of a text is always among the result.
+    """
+
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in text_groups(batches):
+            words = word_hashes([t or b"" for t in group.column("text").cast(pa.binary()).to_pylist()])[0]
+            found, count = np.unique(words, return_counts=True)
+            often = count * most > len(words)
+            yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(count[often])], names=["word", "n"])
+
+    reported = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(report, "word long, n long")
+    top = reported.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most).collect()
+    return np.unique(np.array([r["word"] for r in top] + [END_HASH.view(np.int64)], np.int64).view(U64))
+
+
 def train(docs: DataFrame, shards: int | None = None) -> Model:
     """Count all word pairs of ``docs`` (text) and store them in the shared folder.
 
     A null text is an empty one, which has an end only; repeated rows count
     again.  Without rows, the model gives every word the same probability.
     ``shards`` should grow with the texts: a task holds the pairs of one shard.
-    By default it is Spark's number of shuffle partitions.
+    By default it is Spark's number of shuffle partitions.  Pairs that begin with
+    a frequent word are spread over all shards.
     """
     spark = docs.sparkSession
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = _mounted(WorkFolder(spark, "word-pairs").path)
     os.makedirs(path)
+    frequent = frequent_words(docs, 8 * shards)
+
+    names = [*FIELDS, "words", "b1", "b2", "b3", "b4"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
@@ -180,7 +211,10 @@ def train(docs: DataFrame, shards: int | None = None) -> Model:
         def dealt() -> pa.RecordBatch:
             words = np.concatenate(waiting)
             before, words, counts = _pairs(_before(words), words, np.ones(len(words), np.uint32))
-            edges = np.searchsorted(_shard(before, shards), np.arange(shards + 1))
+            to = _shard(_lead(before, words, frequent), shards)
+            order = np.argsort(to, kind="stable")
+            before, words, counts = before[order], words[order], counts[order]
+            edges = np.searchsorted(to[order], np.arange(shards + 1))
             rows = []
             for shard in np.flatnonzero(np.diff(edges)).tolist():
                 some = slice(edges[shard], edges[shard + 1])
@@ -201,7 +235,7 @@ def train(docs: DataFrame, shards: int | None = None) -> Model:
         before = np.repeat(joined("before", np.uint64), joined("sizes", np.uint32))
         before, words, counts = _pairs(before, joined("words", np.uint64), joined("counts", np.uint32).astype(np.uint64))
         shard = int(rows["shard"].iloc[0])
-        keys, stored = _sums(_pair_keys(before, words), counts)
+        keys, stored = _sums(_pair_keys(before, words, frequent), counts)
         _store(path, f"pair-{shard}-count", stored.astype(np.uint32 if stored.max() < 1 << 32 else np.uint64))
         _store(path, f"pair-{shard}-key", keys)
         one = np.ones(len(words), np.uint64)
@@ -216,8 +250,8 @@ def train(docs: DataFrame, shards: int | None = None) -> Model:
         out = []
         for to in np.flatnonzero(np.diff(edges)).tolist():
             some = slice(edges[to], edges[to + 1])
-            out.append((to, keys[some].tobytes(), *[c[some].tobytes() for c in columns]))
-        return pd.DataFrame(out, columns=["shard", "key", *FIELDS])
+            out.append((to, shard, keys[some].tobytes(), *[c[some].tobytes() for c in columns]))
+        return pd.DataFrame(out, columns=["shard", "pair_shard", "key", *FIELDS])
 
     def merge_words(rows: pd.DataFrame) -> pd.DataFrame:
         keys, *columns = _sums(*[np.frombuffer(b"".join(rows[c]), np.uint64) for c in ("key", *FIELDS)])
@@ -227,17 +261,19 @@ def train(docs: DataFrame, shards: int | None = None) -> Model:
         _store(path, f"word-{shard}-key", keys)
         before = columns[1]
         levels = [int((before == n).sum()) for n in (1, 2, 3, 4)]
-        return pd.DataFrame([[int(c.sum()) for c in columns] + [int((columns[0] > 0).sum()), *levels]], columns=[*FIELDS, "words", "b1", "b2", "b3", "b4"])
+        stored = [f"word-{shard}", *[f"pair-{p}" for p in rows["pair_shard"].unique()]]
+        return pd.DataFrame([[int(c.sum()) for c in columns] + [int((columns[0] > 0).sum()), *levels, stored]], columns=[*names, "stored"])
 
     pairs = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "shard int, before binary, sizes binary, words binary, counts binary")
-    words = pairs.groupBy("shard").applyInPandas(merge_pairs, "shard int, key binary, " + ", ".join(f"{f} binary" for f in FIELDS))
-    names = [*FIELDS, "words", "b1", "b2", "b3", "b4"]
-    totals = words.groupBy("shard").applyInPandas(merge_words, ", ".join(f"{n} long" for n in names))
-    t = {k: v or 0 for k, v in totals.agg(*[F.sum(n).alias(n) for n in names]).first().asDict().items()}
+    words = pairs.groupBy("shard").applyInPandas(merge_pairs, "shard int, pair_shard int, key binary, " + ", ".join(f"{f} binary" for f in FIELDS))
+    totals = words.groupBy("shard").applyInPandas(merge_words, ", ".join(f"{n} long" for n in names) + ", stored array<string>")
+    found = totals.agg(*[F.sum(n).alias(n) for n in names], F.array_distinct(F.flatten(F.collect_list("stored"))).alias("stored")).first().asDict()
+    stored = frozenset(found.pop("stored"))
+    t = {k: v or 0 for k, v in found.items()}
     word_discounts = _discounts(t["b1"], t["b2"], t["b3"], t["b4"])
     levels = (t["b1"], t["b2"], t["words"] - t["b1"] - t["b2"])
     spare = sum(d * n for d, n in zip(word_discounts, levels)) / t["before"] if t["before"] else 1.0
-    return Model(path, shards, t["count"], t["words"], t["before"], _discounts(t["once"], t["twice"], t["three"], t["four"]), word_discounts, spare)
+    return Model(path, shards, t["count"], t["words"], t["before"], _discounts(t["once"], t["twice"], t["three"], t["four"]), word_discounts, spare, frequent, stored)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
