@@ -190,10 +190,12 @@ def newey_west_slope(
     the p-value is two-sided normal.  With ``g_t = (x_t - mean x) * e_t`` and
     ``lags`` zero rows appended, the long-run variance equals the sum of
     squared sliding sums of ``g`` over ``lags + 1`` rows, divided by
-    ``lags + 1``: one windowed sum per group replaces the lag loop.
+    ``lags + 1``: one windowed sum per group replaces the lag loop.  Also keeps
+    r2 and the classical error and p-value of the same fit, as ols_std_error and ols_p_value.
     """
     by = as_list(by)
-    fit = ols_simple(df, y, x, by).select(*by, "n", "slope", "intercept", "sxx", "mean_x")
+    classical = [F.col(c).alias(f"ols_{c}") for c in ("std_error", "p_value")]
+    fit = ols_simple(df, y, x, by).select(*by, "n", "slope", "intercept", "r2", "sxx", "mean_x", *classical)
     d = df.select(*by, order, F.col(x).cast("double").alias("__x"), F.col(y).cast("double").alias("__y")).dropna(
         subset=["__x", "__y"]
     )
@@ -215,7 +217,7 @@ def newey_west_slope(
     lr = m.groupBy(*by).agg((F.sum(F.col("__m") * F.col("__m")) / F.lit(float(lags + 1))).alias("__s"))
     out = join_null_safe(fit, lr, by, "left")
     se = F.when((F.col("n") >= 3) & (F.col("sxx") > 0), F.sqrt(F.col("__s")) / F.col("sxx"))
-    out = out.select(*by, "n", "slope", "intercept", se.alias("std_error"))
+    out = out.select(*by, "n", "slope", "intercept", "r2", "ols_std_error", "ols_p_value", se.alias("std_error"))
     z = F.when(F.col("std_error") > 0, F.col("slope") / F.col("std_error"))
     return out.withColumn("z_value", z).withColumn("p_value", normal_p_value(F.col("z_value")))
 

@@ -130,17 +130,11 @@ def valuation_study(features: DataFrame, horizon: int = HORIZON) -> DataFrame:
     latest = features.groupBy(KEY).agg(F.max_by("cape", F.when(F.col("cape").isNotNull(), F.col("month"))).alias("__cape_now"))
     means = fr.groupBy(KEY).agg(F.avg("fwd_10y").alias("hist_mean"))
 
-    naive = ols_simple(fr, "fwd_10y", "cape", [KEY]).select(
-        KEY, F.lit("naive").alias("test"), "n", "slope", "intercept", "r2", "std_error", "p_value"
-    ).join(means, KEY, "left")
-
-    nw = newey_west_slope(fr, "fwd_10y", "cape", "month", [KEY], lags=horizon)
-    nw = nw.join(naive.select(KEY, "r2"), KEY).select(
-        KEY, F.lit("newey_west").alias("test"), "n",
-        F.when(F.col("n") >= 3, F.col("slope")).alias("slope"),
-        F.when(F.col("n") >= 3, F.col("intercept")).alias("intercept"),
-        "r2", "std_error", F.when(F.col("n") >= 3, F.col("p_value")).alias("p_value"),
-    ).join(means, KEY, "left")
+    # One fit gives two rows, with classical and with robust errors.
+    fit = newey_west_slope(fr, "fwd_10y", "cape", "month", [KEY], lags=horizon)
+    errors = {"naive": ("ols_std_error", "ols_p_value"), "newey_west": ("std_error", "p_value")}
+    tests = F.array(*[F.struct(F.lit(t).alias("test"), F.col(e).alias("std_error"), F.col(p).alias("p_value")) for t, (e, p) in errors.items()])
+    overlapping = fit.select(KEY, "n", "slope", "intercept", "r2", F.inline(tests)).join(means, KEY, "left")
 
     pos = F.row_number().over(_by_month()) - 1
     sparse = fr.withColumn("__pos", pos).where(F.col("__pos") % horizon == 0)
@@ -148,7 +142,7 @@ def valuation_study(features: DataFrame, horizon: int = HORIZON) -> DataFrame:
         KEY, F.lit("non_overlapping").alias("test"), "n", "slope", "intercept", "r2", "std_error", "p_value"
     ).join(sparse.groupBy(KEY).agg(F.avg("fwd_10y").alias("hist_mean")), KEY, "left")
 
-    out = naive.unionByName(nw).unionByName(non_overlap).join(latest, KEY, "left")
+    out = overlapping.unionByName(non_overlap).join(latest, KEY, "left")
     out = out.withColumn("r2", F.when(F.col("n") >= 3, F.col("r2")))
     return out.select(
         KEY, "test", "n", "slope", "intercept", "r2", "std_error", "p_value",
