@@ -256,70 +256,96 @@ def kmeans_segments(
     return kmeans_sweep(df, key, features, [k], starts, seed)[int(k)]
 
 
-def silhouette(labels: DataFrame, key: str, features: Sequence[str], segment: str, block_rows: int = 2000):
+#: Points of a block that are compared with another block at a time, so that their distances stay in the processor's cache.
+_STRIP_ROWS = 32
+#: Blocks that one task compares a block with.
+_BLOCKS_PER_GROUP = 8
+
+
+def silhouette(labels: DataFrame, key: str, features: Sequence[str], segment: str, block_rows: int = 8192):
     """Exact mean Euclidean silhouette of one labelling; see :func:`silhouettes`."""
     return silhouettes(labels, key, features, [segment], block_rows)[segment]
 
 
-def silhouettes(labels: DataFrame, key: str, features: Sequence[str], segments: Sequence[str], block_rows: int = 2000) -> dict:
+def silhouettes(labels: DataFrame, key: str, features: Sequence[str], segments: Sequence[str], block_rows: int = 8192) -> dict:
     """Exact mean Euclidean silhouette of several labellings of the same points (a lone member scores 0).
 
-    Points are hashed into blocks of about ``block_rows``; each task receives
-    one pair of blocks through a cogroup.  Every distance is computed once, for
-    both of its points and all labellings, and only sums per point, labelling
-    and segment are returned.  A labelling with fewer than two non-empty
-    segments has None.
+    Every pair of points is compared, so the work grows with their square.  It
+    is cut into equal pieces: points are hashed into blocks of about
+    ``block_rows``, packed into one row each, and a group holds one block and a
+    few others that it is compared with.  A group returns its points' summed
+    distances to every segment of all labellings as one row, and groups are spread
+    over as many tasks as there are groups, so more points mean more tasks, not
+    longer ones.  A labelling with fewer than two non-empty segments has None.
     """
     features, segments = list(features), list(segments)
-    pts = labels.select(
-        F.col(key).alias("__key"), *[F.col(s).cast("int").alias(f"__s{i}") for i, s in enumerate(segments)],
-        *[F.col(f).cast("double").alias(f"__x{j}") for j, f in enumerate(features)],
+    each = F.explode(F.array(*[F.struct(F.lit(i).alias("which"), F.col(s).cast("int").alias("segment")) for i, s in enumerate(segments)]))
+    sizes = sorted((r["which"], r["segment"], r["count"]) for r in labels.select(each.alias("l")).where("l.segment is not null").groupBy("l.which", "l.segment").count().collect())
+    columns = [[c for c, (which, _, _) in enumerate(sizes) if which == i] for i in range(len(segments))]
+    names, size = np.array([s for _, s, _ in sizes]), np.array([n for _, _, n in sizes], float)
+    if not sizes:
+        return dict.fromkeys(segments)
+    blocks = max(1, math.ceil(sum(n for which, _, n in sizes if which == 0) / block_rows))
+    turns, width = math.ceil(blocks / _BLOCKS_PER_GROUP), len(features) + len(segments)
+    points = labels.select(
+        F.pmod(F.xxhash64(F.col(key).cast("string"), *features), F.lit(blocks)).cast("int").alias("block"),
+        *[F.col(f).cast("double").alias(f"v{j}") for j, f in enumerate(features)],
+        *[F.col(s).cast("double").alias(f"v{len(features) + i}") for i, s in enumerate(segments)],
     )
-    blocks = max(1, math.ceil(pts.count() / block_rows))
-    pts = pts.withColumn("__blk", F.pmod(F.xxhash64(F.col("__key").cast("string")), F.lit(blocks)).cast("int"))
-    left = pts.withColumn("__lb", F.col("__blk")).withColumn("__rb", F.explode(F.sequence("__blk", F.lit(blocks - 1))))
-    right = pts.select(*[F.col(c).alias(c) for c in pts.columns]).withColumn("__rb", F.col("__blk")).withColumn("__lb", F.explode(F.sequence(F.lit(0), F.col("__blk"))))
-    key_type = labels.schema[key].dataType.simpleString()
 
-    def sums(points: pd.DataFrame, others: pd.DataFrame, dist: np.ndarray) -> list[pd.DataFrame]:
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"block": rows["block"].iloc[:1], "data": [rows[[f"v{j}" for j in range(width)]].to_numpy(dtype=float).tobytes()]})
+
+    def unpack(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The points' features, and a 1 for each of their segments."""
+        found = np.frombuffer(data).reshape(-1, width)
+        member = np.zeros((len(found), len(sizes)))
+        for i, own in enumerate(columns):
+            member[:, own] = found[:, len(features) + i, None] == names[own]
+        return found[:, : len(features)], member
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        own = rows["data"][rows["own"]]
+        if own.empty:  # no point fell into this block
+            return pd.DataFrame({"target": [], "data": [], "total": []})
+        own = own.iloc[0]
+        x, _ = unpack(own)
+        total = np.zeros((len(x), len(sizes)))
+        for data in rows["data"][~rows["own"]]:
+            others, member = unpack(data)
+            others = np.ascontiguousarray(others.T)
+            for at in range(0, len(x), _STRIP_ROWS):
+                some = x[at : at + _STRIP_ROWS]
+                square = np.zeros((len(some), others.shape[1]))
+                for j in range(len(features)):
+                    gap = some[:, j, None] - others[j]
+                    gap *= gap
+                    square += gap
+                total[at : at + _STRIP_ROWS] += np.sqrt(square, out=square) @ member
+        return pd.DataFrame({"target": rows["target"].iloc[:1], "data": [own], "total": [total.tobytes()]})
+
+    def score(rows: pd.DataFrame) -> pd.DataFrame:
+        _, member = unpack(rows["data"].iloc[0])
+        total = sum(np.frombuffer(t) for t in rows["total"]).reshape(member.shape)
         out = []
-        for i in range(len(segments)):
-            own, segs = points[f"__s{i}"].to_numpy(), others[f"__s{i}"].to_numpy()
-            for sv in np.unique(segs):
-                m = segs == sv
-                out.append(pd.DataFrame({"__key": points["__key"].to_numpy(), "which": i, "own": own, "seg": int(sv), "dsum": dist[:, m].sum(axis=1), "cnt": int(m.sum())}))
-        return out
-
-    def block_pair(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
-        if lp.empty or rp.empty:
-            return pd.DataFrame({c: [] for c in ("__key", "which", "own", "seg", "dsum", "cnt")})
-        a, b = (p[[f"__x{j}" for j in range(len(features))]].to_numpy(dtype=float) for p in (lp, rp))
-        dist = np.sqrt(((a[:, None, :] - b[None, :, :]) ** 2).sum(axis=2))
-        out = sums(lp, rp, dist)
-        if lp["__lb"].iloc[0] != lp["__rb"].iloc[0]:
-            out += sums(rp, lp, dist.T)
-        return pd.concat(out, ignore_index=True)
-
-    per = (
-        left.groupBy("__lb", "__rb")
-        .cogroup(right.groupBy("__lb", "__rb"))
-        .applyInPandas(block_pair, f"__key {key_type}, which int, own int, seg int, dsum double, cnt long")
-        .groupBy("__key", "which", "own", "seg").agg(F.sum("dsum").alias("dsum"), F.sum("cnt").alias("cnt"))
-    )
-    inside = F.col("seg") == F.col("own")
-    per_point = per.groupBy("__key", "which").agg(
-        F.max(F.when(inside, F.col("dsum"))).alias("__a_sum"),
-        F.max(F.when(inside, F.col("cnt"))).alias("__a_cnt"),
-        F.min(F.when(~inside, F.col("dsum") / F.col("cnt"))).alias("b"),
-    )
-    a = F.try_divide(F.col("__a_sum"), (F.col("__a_cnt") - 1).cast("double"))
-    s = (
-        F.when(F.col("__a_cnt") <= 1, F.lit(0.0))
-        .when(F.greatest(a, F.col("b")) > 0, (F.col("b") - a) / F.greatest(a, F.col("b")))
-        .otherwise(F.lit(0.0))
-    )
-    found = {r["which"]: r for r in per_point.groupBy("which").agg(F.avg(s).alias("s"), F.count("b").alias("others")).collect()}
-    return {name: float(found[i]["s"]) if i in found and found[i]["others"] else None for i, name in enumerate(segments)}
+        for i, own in enumerate(columns):
+            inside = member[:, own] > 0
+            mine = inside @ size[own]
+            a = (total[:, own] * inside).sum(axis=1) / np.maximum(mine - 1, 1)
+            b = np.where(inside, np.inf, total[:, own] / size[own]).min(axis=1)
+            most = np.maximum(a, b)
+            out.append((i, float(np.divide(b - a, most, out=np.zeros(len(a)), where=(mine > 1) & (most > 0) & np.isfinite(b)).sum())))
+        return pd.DataFrame(out, columns=["which", "s"])
+
+    # A block goes once to each of its own groups, and once to every block that is compared with it.
+    at = lambda target, turn, own: F.struct(target.cast("int").alias("target"), turn.cast("int").alias("turn"), F.lit(own).alias("own"))
+    itself = F.transform(F.sequence(F.lit(0), F.lit(turns - 1)), lambda t: at(F.col("block"), t, True))
+    others = F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), lambda b: at(b, F.floor(F.col("block") / _BLOCKS_PER_GROUP), False))
+    packed = points.groupBy("block").applyInPandas(pack, "block int, data binary")
+    sent = packed.select(F.explode(F.concat(itself, others)).alias("to"), "data").select("to.*", "data").repartition(blocks * turns, "target", "turn")
+    compared = sent.groupBy("target", "turn").applyInPandas(compare, "target int, data binary, total binary")
+    found = {r["which"]: r["s"] for r in compared.groupBy("target").applyInPandas(score, "which int, s double").groupBy("which").agg(F.sum("s").alias("s")).collect()}
+    return {name: float(found[i] / sum(size[columns[i]])) if len(columns[i]) > 1 else None for i, name in enumerate(segments)}
 
 
 def silhouette_bounds(labels: DataFrame, features: Sequence[str], segments: Sequence[str], balls: int = 4096) -> DataFrame:

@@ -134,3 +134,12 @@ def test_market_read_outs_by_hand(spark, sf001):
         assert np.allclose(got.total_index, growth) and (got.drawdown <= 0).all()
     ends = jobs.index_head_tail(spark, sf001).toPandas()
     assert ends.groupby(["index_code", "part"]).size().eq(3).all()
+
+
+def test_silhouettes_of_more_points_use_more_tasks(spark):
+    points = spark.range(400).select("id", (F.col("id") % 37).cast("double").alias("x"), (F.col("id") % 2).cast("int").alias("s"))
+    spark.sparkContext.setJobGroup("silhouettes", "silhouettes")
+    ml.silhouette(points, "id", ["x"], "s", block_rows=10)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("silhouettes") for s in tracker.getJobInfo(j).stageIds]
+    assert max(s.numTasks for s in stages if s) >= 40  # blocks of points
