@@ -20,6 +20,18 @@ def as_list(v) -> list:
     return list(v)
 
 
+def equal_rows_together(df: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
+    """``df`` dealt out so that equal rows lie in one task, for steps that group by all columns.
+
+    Few rows are copies, so grouping them before the exchange too would hold
+    nearly every row of an input split in memory and merge hardly any.
+    Rows are dealt out by ``by``, by default all columns without fractions: those
+    are rounded off before they are grouped, and would be dealt out again.
+    """
+    by = by or [f"`{c}`" for c, kind in df.dtypes if kind in ("string", "boolean", "date", "tinyint", "smallint", "int", "bigint") or kind.startswith(("timestamp", "decimal"))]
+    return df.repartition(*by) if by else df
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null matches null (group keys may be null).
 

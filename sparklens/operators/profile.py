@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ..functions.text import is_blank
-from .common import col
+from .common import col, equal_rows_together
 
 
 def table_shape(name: str, df: DataFrame) -> DataFrame:
@@ -37,17 +37,20 @@ def duplicate_count(df: DataFrame, key: str | None = None) -> DataFrame:
 
     Nulls compare equal.  ``duplicate_keys`` is null when no key is given.
     """
-    whole = df.groupBy(*df.columns).count().agg(F.sum(F.col("count") - 1).alias("duplicate_rows"))
-    if key is None:
-        keys = df.sparkSession.range(1).select(F.lit(None).cast("long").alias("duplicate_keys"))
-    else:
-        keys = df.groupBy(key).count().agg(F.sum(F.col("count") - 1).alias("duplicate_keys"))
-    return whole.crossJoin(keys).select(
-        F.coalesce("duplicate_rows", F.lit(0)).cast("long").alias("duplicate_rows"),
-        F.when(F.lit(key is not None), F.coalesce("duplicate_keys", F.lit(0))).cast("long").alias("duplicate_keys"),
+    found = distinct_rows(df, "__rows").select(F.lit(None).alias("__key") if key is None else F.col(key).alias("__key"), "__rows")
+    found = found.groupBy("__key").agg(F.sum("__rows").alias("__rows"), F.sum(F.col("__rows") - 1).alias("__repeats"))
+    repeated_keys = F.lit(None) if key is None else F.coalesce(F.sum(F.col("__rows") - 1), F.lit(0))
+    return found.agg(
+        F.coalesce(F.sum("__repeats"), F.lit(0)).cast("long").alias("duplicate_rows"),
+        repeated_keys.cast("long").alias("duplicate_keys"),
     )
 
 
+def distinct_rows(df: DataFrame, count: str) -> DataFrame:
+    """Every different row of ``df`` once (nulls equal), and in ``count`` how often it occurs."""
+    return equal_rows_together(df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count))
+
+
 def null_profile(name: str, df: DataFrame) -> DataFrame:
     """Per column: row count, true nulls, and blank strings (empty or only white space)."""
     string_cols = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}

@@ -13,6 +13,7 @@ from sparklens import jobs
 from sparklens.operators import ml
 from sparklens.operators.clean import impute_group_median
 from sparklens.operators.order import roc_auc, running_totals
+from sparklens.operators.profile import distinct_rows, duplicate_count
 from sparklens.operators.stats import correlation_matrix, ols
 from sparklens.plans import product as P
 
@@ -136,6 +137,10 @@ def test_market_read_outs_by_hand(spark, sf001):
     assert ends.groupby(["index_code", "part"]).size().eq(3).all()
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_silhouettes_of_more_points_use_more_tasks(spark):
     points = spark.range(400).select("id", (F.col("id") % 37).cast("double").alias("x"), (F.col("id") % 2).cast("int").alias("s"))
     spark.sparkContext.setJobGroup("silhouettes", "silhouettes")
@@ -143,3 +148,13 @@ def test_silhouettes_of_more_points_use_more_tasks(spark):
     tracker = spark.sparkContext.statusTracker()
     stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("silhouettes") for s in tracker.getJobInfo(j).stageIds]
     assert max(s.numTasks for s in stages if s) >= 40  # blocks of points
+
+
+def test_repeats_are_counted_after_equal_rows_meet(spark):
+    rows = [(1, "a", 0.0), (1, "a", -0.0), (1, "b", None), (1, "b", None), (None, None, None), (None, None, None), (2, "a", 1.0)]
+    df = spark.createDataFrame(rows, "k long, t string, x double")
+    found = duplicate_count(df, "k")
+    assert found.collect() == [(3, 4)]
+    assert duplicate_count(df).collect() == [(3, None)]
+    below = _plan(distinct_rows(df, "n")).split("Exchange")  # what comes before rows are dealt out holds none of them back
+    assert len(below) == 2 and "Aggregate" not in below[1]
