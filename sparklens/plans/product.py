@@ -23,7 +23,7 @@ from ..operators import ml
 from ..operators.common import join_null_safe
 from ..operators.clean import dedupe_rows, fill_constant, null_out_of_range
 from ..operators.order import exact_median, roc_auc
-from ..operators.profile import cleaning_audit, column_totals, union_all
+from ..operators.profile import cleaning_audit, column_totals, distinct_rows, union_all
 from ..operators.relational import flag_membership
 from ..operators.stats import accuracy, confusion_matrix, proportion_ztest, wilson_interval
 from ..session import shared_dir
@@ -112,32 +112,29 @@ def first_gear_rows(gear: DataFrame) -> DataFrame:
     return best.select("item_name", "g.slot", "g.is_premium", "g.base_price_soft", "g.design_power")
 
 
-def _repeats(df: DataFrame, name: str) -> DataFrame:
-    return df.groupBy(*df.columns).count().agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias(name))
-
-
 def product_cleaning_audit(players, sessions, matches, coin_txns, purchases, gear) -> DataFrame:
     """Rows touched by each telemetry cleaning rule, each counted after the earlier rules."""
-    p, s, m, pu = dedupe_rows(players), dedupe_rows(sessions), dedupe_rows(matches), dedupe_rows(purchases)
 
     def changed(c):
         return ~F.col(c).eqNullSafe(title_case(c))
 
+    def once(df, name, *counts):
+        """The rows beyond the first of each set of equal ones, and ``counts`` over the others."""
+        return distinct_rows(df, "__rows").agg(F.coalesce(F.sum(F.col("__rows") - 1), F.lit(0)).alias(name), *counts)
+
     parts = [
-        _repeats(players, "dup_players"),
-        _repeats(sessions, "dup_sessions"),
-        _repeats(matches, "dup_matches"),
-        _repeats(coin_txns, "dup_coin_txns"),
-        _repeats(purchases, "dup_purchases"),
+        once(coin_txns, "dup_coin_txns"),
         gear.groupBy("item_name").count().agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("dup_gear")),
-        p.agg(
+        once(
+            players, "dup_players",
             F.count_if(changed("platform")).alias("platform_respelled"),
             F.count_if(F.col("country").isNull()).alias("country_filled"),
             F.count_if(F.col("acquisition_channel").isNull()).alias("channel_filled"),
         ),
-        m.agg(F.count_if(changed("item_equipped")).alias("item_respelled")),
-        pu.agg(F.count_if(changed("item_name")).alias("bundle_respelled")),
-        s.agg(
+        once(matches, "dup_matches", F.count_if(changed("item_equipped")).alias("item_respelled")),
+        once(purchases, "dup_purchases", F.count_if(changed("item_name")).alias("bundle_respelled")),
+        once(
+            sessions, "dup_sessions",
             F.count_if(parse_timestamp("session_time", TIMESTAMP_FORMATS).isNull()).alias("session_time_unparsed"),
             F.count_if(F.col("duration_min") < 0).alias("negative_duration"),
         ),
