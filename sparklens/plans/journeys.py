@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.dist import log_gamma
 from ..functions.numeric import case_label, safe_ratio
 from ..operators.order import exact_median
-from .product import OVERPOWERED, UNDERPOWERED
+from .product import OVERPOWERED, UNDERPOWERED, with_hours
 
 AUDIENCES = {"dau": 1, "wau": 7, "mau": 28}
 ONBOARDING = ("Installed", "Played a match", "Returned", "Paid")
@@ -50,7 +50,7 @@ def wallet_deepest_fall(ledger: DataFrame) -> DataFrame:
     deepest fall, all relative to its start.  These sums are put in order per
     player, so entries are only ordered within an hour.
     """
-    d = ledger.where(F.col("txn_time").isNotNull()).select("player_id", "txn_id", "txn_time", "amount", F.date_trunc("hour", "txn_time").alias("hour"))
+    d = with_hours(ledger.where(F.col("txn_time").isNotNull())).select("player_id", "txn_id", "txn_time", "amount", "hour")
     entries = Window.partitionBy("player_id", "hour").orderBy("txn_time", "txn_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumn("balance", F.sum("amount").over(entries)).withColumn("peak", F.max("balance").over(entries))
     lowest = lambda value: F.min(F.struct(value.alias("value"), "txn_time", "txn_id", "balance"))

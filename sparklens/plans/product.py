@@ -83,12 +83,30 @@ def clean_matches(matches: DataFrame) -> DataFrame:
     )
 
 
+def _ledger(rows: DataFrame, *more: str) -> DataFrame:
+    return rows.select(
+        "txn_id", "player_id", parse_timestamp("txn_time", ISO_TIME).alias("txn_time"), "txn_type", "flow", "amount", *more
+    )
+
+
 def clean_coin_txns(coin_txns: DataFrame) -> DataFrame:
     """Exact repeats dropped; ledger time parsed (unparsed rows kept)."""
-    d = dedupe_rows(coin_txns)
-    return d.select(
-        "txn_id", "player_id", parse_timestamp("txn_time", ISO_TIME).alias("txn_time"), "txn_type", "flow", "amount"
-    )
+    return _ledger(dedupe_rows(coin_txns))
+
+
+def clean_coin_hours(coin_txns: DataFrame) -> DataFrame:
+    """The same ledger with each entry's hour, and all entries of a player's hour in one task.
+
+    Repeats have the same player and time, so they are dropped there, and steps
+    that work within a player's hour need no further exchange of the entries.
+    """
+    hours = coin_txns.withColumn("hour", F.date_trunc("hour", parse_timestamp("txn_time", ISO_TIME)))
+    return _ledger(dedupe_rows(hours, by=["player_id", "hour"]), "hour")
+
+
+def with_hours(ledger: DataFrame) -> DataFrame:
+    """``ledger`` with each entry's hour, as it is if it comes from ``clean_coin_hours``."""
+    return ledger if "hour" in ledger.columns else ledger.withColumn("hour", F.date_trunc("hour", "txn_time"))
 
 
 def clean_purchases(purchases: DataFrame) -> DataFrame:
@@ -200,23 +218,19 @@ def running_wallet_balance(ledger: DataFrame) -> DataFrame:
     give each chunk its opening balance through a window over the player's
     hours; the running sum then only has to be computed inside each chunk,
     so a hot account is spread over as many tasks as it has active hours.
+    The sums come before the join, which then finds the entries in order.
     """
-    d = _timed_ledger(ledger).select(
-        "txn_id", "player_id", "txn_time", "amount", F.date_trunc("hour", "txn_time").alias("__chunk")
-    )
-    chunks = d.groupBy("player_id", "__chunk").agg(F.sum("amount").alias("__total"))
-    before = Window.partitionBy("player_id").orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
-    opening = chunks.select("player_id", "__chunk", F.coalesce(F.sum("__total").over(before), F.lit(0)).alias("__open"))
-    j = d.join(opening, ["player_id", "__chunk"])
+    d = with_hours(_timed_ledger(ledger)).select("txn_id", "player_id", "txn_time", "amount", "hour")
+    chunks = d.groupBy("player_id", "hour").agg(F.sum("amount").alias("__total"))
+    before = Window.partitionBy("player_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    opening = chunks.select("player_id", "hour", F.coalesce(F.sum("__total").over(before), F.lit(0)).alias("__open"))
     within = (
-        Window.partitionBy("player_id", "__chunk")
+        Window.partitionBy("player_id", "hour")
         .orderBy("txn_time", "txn_id")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return j.select(
-        "txn_id", "player_id", "txn_time", "amount",
-        (F.col("__open") + F.sum("amount").over(within)).cast("long").alias("wallet_balance"),
-    )
+    j = d.withColumn("__sum", F.sum("amount").over(within)).join(opening, ["player_id", "hour"])
+    return j.select("txn_id", "player_id", "txn_time", "amount", (F.col("__open") + F.col("__sum")).cast("long").alias("wallet_balance"))
 
 
 def wallet_balance_summary(ledger: DataFrame, k: int = 8) -> DataFrame:
@@ -782,6 +796,10 @@ class ProductTables:
     def ledger(self):
         return clean_coin_txns(self.raw("coin_txns"))
 
+    @cached_property
+    def ledger_hours(self):
+        return clean_coin_hours(self.raw("coin_txns"))
+
     @cached_property
     def purchases(self):
         return clean_purchases(self.raw("purchases"))

@@ -158,3 +158,12 @@ def test_repeats_are_counted_after_equal_rows_meet(spark):
     assert duplicate_count(df).collect() == [(3, None)]
     below = _plan(distinct_rows(df, "n")).split("Exchange")  # what comes before rows are dealt out holds none of them back
     assert len(below) == 2 and "Aggregate" not in below[1]
+
+
+def test_wallet_balance_deals_entries_out_once(spark):
+    at = "2024-01-01 {}:00:00".format
+    rows = [(1, 7, at("10"), "quest_reward", "source", 5), (1, 7, at("10"), "quest_reward", "source", 5), (2, 7, at("10"), "repair", "sink", -2), (3, 7, at("12"), "repair", "sink", -1), (4, 8, "", "repair", "sink", -1)]
+    balance = P.running_wallet_balance(P.clean_coin_hours(spark.createDataFrame(rows, "txn_id long, player_id long, txn_time string, txn_type string, flow string, amount long")))
+    # The entries' own exchange stands in both branches and runs once; the other two carry hourly totals.
+    assert _plan(balance).count("Exchange hashpartitioning") == 4
+    assert sorted((r.txn_id, r.wallet_balance) for r in balance.collect()) == [(1, 5), (2, 3), (3, 2)]
