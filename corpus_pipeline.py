@@ -32,9 +32,11 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     languages, shares = langid.fit_languages(docs, keys)
     if not languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    whole = docs.select(F.struct("*").alias("document"), "text")  # no column of the documents can clash with the result's
-    found = langid.identify(whole, keys, languages, shares, keep=["document"], usual=langid.usual_rates(docs, keys, languages))
-    return found.where((F.col("lang_pred") != langid.UNKNOWN) & (F.col("score") >= 0.5)).select("document.*")
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])  # none of them can clash with the result's columns
+    whole = docs.select(others.alias("document"), "text")
+    found = langid.identify(whole, keys, languages, shares, keep=["document", "text"], usual=langid.usual_rates(docs, keys, languages))
+    known = found.where((F.col("lang_pred") != langid.UNKNOWN) & (F.col("score") >= 0.5))
+    return known.select(*["text" if c == "text" else F.col(f"document.`{c}`") for c in docs.columns])
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
